@@ -18,14 +18,20 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
-def parse(text: Column, data_type: DataType) -> Column:
-    """``text`` without its outer spaces as a value of ``data_type``; null if it is not one.
+def is_malformed(text: Column, data_type: DataType) -> Column:
+    """Whether ``text`` is neither blank nor, without its outer spaces, a value of ``data_type``.
 
     A cast alone accepts too much (``+2``, ``1e2``, ``4.999``, a date without a time), so a
     pattern checks the form and the cast then checks the range and the calendar.
     """
     bare = F.trim(text)
-    return F.when(bare.rlike(rf"\A{_form_of(data_type)}\z"), bare.try_cast(data_type))
+    has_form = bare.rlike(rf"\A{_form_of(data_type)}\z")
+    return ~is_blank(text) & (~has_form | bare.try_cast(data_type).isNull())
+
+
+def convert(text: Column, data_type: DataType) -> Column:
+    """The value of a text that is not malformed; null if it is blank."""
+    return F.when(~is_blank(text), F.trim(text).try_cast(data_type))
 
 
 def _form_of(data_type: DataType) -> str:

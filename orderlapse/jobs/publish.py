@@ -60,10 +60,15 @@ def describe_views(spark: SparkSession, names: Sequence[str] = REPORT_NAMES) ->
 
 
 def publish_reports(
-    sources: Sources, output: str, params: ReportParams = TODAY, names: Sequence[str] = REPORT_NAMES
+    sources: Sources,
+    output: str,
+    params: ReportParams = TODAY,
+    names: Sequence[str] = REPORT_NAMES,
+    database: str | None = None,
 ) -> DataFrame:
     """The daily run: check the sources, then store each report as ``<output>/<name>``.
 
+    With a ``database``, each finished report also appears in the catalog as ``<database>.<name>``.
     Returns each stored report's number of rows and total amount.
     """
     spark = sources.spark
@@ -75,6 +80,8 @@ def publish_reports(
     def store(name: str) -> DataFrame:
         table = ReplacedTable(spark, f"{output}/{name}")
         table.replace(reports[name])
+        if database:
+            table.expose(f"{database}.{name}")
         amount = total(AMOUNT_COLUMNS[name] or F.lit(None).cast(MONEY))
         return table.read().agg(
             F.lit(name).alias("report_name"), F.count("*").alias("row_count"), amount.alias("amount")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from orderlapse.functions.parsing import is_blank, parse
+from orderlapse.functions.parsing import convert, is_blank, is_malformed
 from orderlapse.sources.schemas import LINE_TYPES, REQUIRED_LINE_COLUMNS
 
 TYPED_COLUMNS = {name: kind for name, kind in LINE_TYPES.items() if kind != StringType()}
@@ -17,7 +17,7 @@ TYPED_COLUMNS = {name: kind for name, kind in LINE_TYPES.items() if kind != Stri
 
 def accepted_records(landing: DataFrame) -> DataFrame:
     """The records without a fault, typed; text columns are left as they came."""
-    typed = {name: parse(F.col(name), kind) for name, kind in TYPED_COLUMNS.items()}
+    typed = {name: convert(F.col(name), kind) for name, kind in TYPED_COLUMNS.items()}
     return landing.where(~reduce(or_, _fault_tests().values())).withColumns(typed)
 
 
@@ -48,6 +48,6 @@ def _fault_tests() -> dict[tuple[str, str], Column]:
     """For each column and fault that can occur, a test that is never null."""
     missing = {(name, "missing"): is_blank(F.col(name)) for name in REQUIRED_LINE_COLUMNS}
     return missing | {
-        (name, "malformed"): ~is_blank(F.col(name)) & parse(F.col(name), kind).isNull()
+        (name, "malformed"): is_malformed(F.col(name), kind)
         for name, kind in TYPED_COLUMNS.items()
     }

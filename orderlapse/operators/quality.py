@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlapse.functions.fingerprint import fingerprint
 from orderlapse.functions.money import or_zero, total_or_zero
 from orderlapse.operators.classify import cancelled_date
 from orderlapse.operators.fiscal import FISCAL_WEEK, with_fiscal
@@ -27,6 +28,7 @@ def audit_sources(items: DataFrame, headers: DataFrame, calendar: DataFrame) ->
         "items_cancelled_before_created": cancelled < created,
         "items_off_calendar": cancelled.isNotNull() & F.col("year").isNull(),
     }
+    copies = items.groupBy("line_id", *fingerprint(items.columns)).count()
     orphans = F.sum(F.when(F.col("headers") == 0, F.col("lines")))
     counts = _stack(
         [
@@ -34,7 +36,7 @@ def audit_sources(items: DataFrame, headers: DataFrame, calendar: DataFrame) ->
                 F.count("*").alias("items"),
                 *(F.count_if(test).alias(name) for name, test in item_tests.items()),
             ),
-            items.groupBy(*items.columns).count().agg(_surplus("count", "items_repeated_row")),
+            copies.agg(_surplus("count", "items_repeated_row")),
             items.groupBy("line_id").count().agg(_surplus("count", "items_repeated_key")),
             _rows_per_key(items, headers, "external_order_id").agg(
                 orphans.alias("items_unknown_order")

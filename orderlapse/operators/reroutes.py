@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderlapse import reasons
@@ -20,25 +20,26 @@ STORE_REJECTIONS = (reasons.HD_STORE, reasons.CC_STORE, reasons.CC_FREE)
 WALK_COLUMNS = ("shipment_id", "chain_status", "reached", "root_str_id", "hops")
 
 
-def shipments(headers: DataFrame) -> DataFrame:
+def shipments(headers: DataFrame, *more: Column) -> DataFrame:
     """One row per shipment with its ``str_id`` and ``parent_id``; the smallest, if rows differ."""
     return headers.groupBy("shipment_id").agg(
-        F.min("str_id").alias("str_id"), F.min(parent_shipment()).alias("parent_id")
+        F.min("str_id").alias("str_id"), F.min(parent_shipment()).alias("parent_id"), *more
     )
 
 
 def reroute_flows(headers: DataFrame) -> DataFrame:
     """How many shipments each store passed to each other; an unknown sender is null."""
-    links = shipments(headers)
+    links = shipments(headers.where(F.col("shipment_id").isNotNull()))
     # Counted per parent first, so that a parent with many children joins as a few rows.
     children = (
         links.where(F.col("parent_id").isNotNull())
         .groupBy("parent_id", F.col("str_id").alias("to_str_id"))
         .count()
     )
-    parents = links.select(
-        F.col("shipment_id").alias("parent_id"), F.col("str_id").alias("from_str_id")
-    )
+    # The store is never null. Naming the parent too keeps both uses of `links` alike, so that
+    # they share one scan and one shuffle.
+    sender = F.coalesce("str_id", "parent_id").alias("from_str_id")
+    parents = links.select(F.col("shipment_id").alias("parent_id"), sender)
     flows = (
         children.join(parents, "parent_id", "left")
         .groupBy("from_str_id", "to_str_id")
@@ -52,32 +53,17 @@ def reroute_chains(headers: DataFrame) -> DataFrame:
     """Trace every shipment through its parents, to any depth.
 
     A chain is ``rooted`` if it ends at a shipment without a parent, ``broken`` if it ends at one
-    whose parent is unknown, and a ``loop`` if it never ends.
-
-    This is pointer jumping: an open walk takes over the whole walk of the shipment it has
-    reached, which doubles its length, so a chain of n links needs about log2(n) passes. The open
-    walk nearest to an end always ends in the next pass; once a pass ends none, only loops remain.
+    whose parent is unknown, and a ``loop`` if it never ends. Only the few shipments that were
+    passed on are traced step by step; every shipment then takes its chain from its parent's.
     """
-    links = materialize(shipments(headers))
-    roots = links.where(F.col("parent_id").isNull()).select(
-        "shipment_id", F.lit(ROOTED), "shipment_id", "str_id", F.lit(0)
+    mentions = headers.select(parent_shipment().alias("shipment_id"), F.lit(True).alias("mention"))
+    links = materialize(
+        shipments(
+            headers.unionByName(mentions.dropna(), allowMissingColumns=True),
+            F.bool_or("mention").alias("was_passed_on"),
+        ).where(F.col("str_id").isNotNull())
     )
-    has_ended = F.col("chain_status").isNotNull()
-
-    walks, ended, still_open = _store_pass(_first_steps(links))
-    finished = [roots.toDF(*WALK_COLUMNS), walks.where(has_ended)]
-    targets = walks
-    while ended and still_open:
-        jumped, ended, still_open = _store_pass(_jump(walks.where(~has_ended), targets))
-        walks = jumped.select(*WALK_COLUMNS)
-        finished.append(walks.where(has_ended))
-        # A walk can only reach what another walk reached before it. So of the earlier passes'
-        # walks only those just taken over are still needed, and each pass reads less.
-        taken_over = jumped.where(has_ended).select("taken_over.*").distinct()
-        targets = walks.unionByName(taken_over)
-
-    loops = walks.where(~has_ended).select("shipment_id", F.lit(LOOP).alias("chain_status"))
-    chains = reduce(DataFrame.unionByName, finished).unionByName(loops, allowMissingColumns=True)
+    chains = _roots(links).unionByName(_extend(links, _trace(links.where("was_passed_on"))))
     return chains.withColumnRenamed("reached", "root_shipment_id")
 
 
@@ -100,19 +86,53 @@ def cost_by_origin_store(lines: DataFrame, chains: DataFrame) -> DataFrame:
     )
 
 
-def _first_steps(links: DataFrame) -> DataFrame:
-    """The walk of each shipment that has a parent, as far as that parent."""
+def _trace(links: DataFrame) -> DataFrame:
+    """The finished walk of each of ``links``, by pointer jumping.
+
+    An open walk takes over the whole walk of the shipment it has reached, which doubles its
+    length, so a chain of n links needs about log2(n) passes. The open walk nearest to an end
+    always ends in the next pass; once a pass ends none, only loops remain.
+    """
+    has_ended = F.col("chain_status").isNotNull()
+    walks, ended, still_open = _store_pass(_extend(links, _unstarted(links)))
+    finished = [_roots(links), walks.where(has_ended)]
+    targets = walks
+    while ended and still_open:
+        jumped, ended, still_open = _store_pass(_jump(walks.where(~has_ended), targets))
+        walks = jumped.select(*WALK_COLUMNS)
+        finished.append(walks.where(has_ended))
+        # A walk can only reach what another walk reached before it. So of the earlier passes'
+        # walks only those just taken over are still needed, and each pass reads less.
+        taken_over = jumped.where(has_ended).select("taken_over.*").distinct()
+        targets = walks.unionByName(taken_over)
+
+    loops = walks.where(~has_ended).select("shipment_id", F.lit(LOOP).alias("chain_status"))
+    return reduce(DataFrame.unionByName, finished).unionByName(loops, allowMissingColumns=True)
+
+
+def _unstarted(links: DataFrame) -> DataFrame:
+    """Each shipment's walk of no links, which is already the whole walk if it has no parent."""
+    status = F.when(F.col("parent_id").isNull(), ROOTED)
+    return links.select("shipment_id", status, "shipment_id", "str_id", F.lit(0)).toDF(*WALK_COLUMNS)
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return _unstarted(links.where(F.col("parent_id").isNull()))
+
+
+def _extend(links: DataFrame, parent_walks: DataFrame) -> DataFrame:
+    """For each shipment with a parent, that parent's walk made one link longer."""
     children = links.where(F.col("parent_id").isNotNull()).alias("child")
     is_parent = F.col("child.parent_id") == F.col("parent.shipment_id")
     is_known = F.col("parent.shipment_id").isNotNull()
-    steps = children.join(links.alias("parent"), is_parent, "left").select(
+    walks = children.join(parent_walks.alias("parent"), is_parent, "left").select(
         "child.shipment_id",
-        F.when(~is_known, BROKEN).when(F.col("parent.parent_id").isNull(), ROOTED),
-        F.coalesce("parent.shipment_id", "child.shipment_id"),
-        F.coalesce("parent.str_id", "child.str_id"),
-        is_known.cast("int"),
+        F.when(is_known, F.col("parent.chain_status")).otherwise(BROKEN),
+        F.when(is_known, F.col("parent.reached")).otherwise(F.col("child.shipment_id")),
+        F.when(is_known, F.col("parent.root_str_id")).otherwise(F.col("child.str_id")),
+        F.when(is_known, F.col("parent.hops") + 1).otherwise(0),
     )
-    return steps.toDF(*WALK_COLUMNS)
+    return walks.toDF(*WALK_COLUMNS)
 
 
 def _jump(open_walks: DataFrame, targets: DataFrame) -> DataFrame:

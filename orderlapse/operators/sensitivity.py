@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlapse.functions.bounds import in_bounds
+from orderlapse.functions.fingerprint import fingerprint
 from orderlapse.functions.money import line_cost, or_zero, total, total_or_zero
 from orderlapse.operators.classify import (
     cancelled_date,
@@ -38,19 +39,25 @@ def cost_counted_once(items: DataFrame, params: ReportParams = TODAY) -> DataFra
 
     A row is current if its line has no later load; identical current rows count as one.
     """
-    last_loads = items.groupBy("line_id").agg(
-        F.max("loaded_at").alias("loaded_at"), F.lit(True).alias("is_current")
+    last_loads = (
+        items.groupBy("line_id")
+        .agg(F.max("loaded_at").alias("loaded_at"), F.count("do_cancelled").alias("cancellations"))
+        .where(F.col("cancellations") > 0)
+        .withColumn("is_current", F.lit(True))
+    )
+    rows = (
+        items.where(meets_a_rule(params))
+        .groupBy(
+            "line_id",
+            "loaded_at",
+            cancelled_date(),
+            line_cost().alias("cost"),
+            rules_met(params).alias("times"),
+            *fingerprint(items.columns),
+        )
+        .agg(F.count("*").alias("copies"))
+        .join(last_loads, ["line_id", "loaded_at"], "left")
     )
-    distinct_rows = items.where(meets_a_rule(params)).groupBy(*items.columns).count()
-    rows = distinct_rows.select(
-        "line_id",
-        "loaded_at",
-        cancelled_date(),
-        line_cost().alias("cost"),
-        rules_met(params).alias("times"),
-        F.col("count").alias("copies"),
-    ).join(last_loads, ["line_id", "loaded_at"], "left")
-
     is_current, cost, times = F.col("is_current"), F.col("cost"), F.col("times")
     return rows.groupBy("cancelled_date").agg(
         total_or_zero(cost * (times * F.col("copies"))).alias("reported_cost"),

@@ -9,6 +9,10 @@ SQL_FILES = {file.stem: file for file in sorted(Path(__file__).parent.glob("*/*.
 
 
 def statement(name: str) -> str:
-    """The text of ``<name>.sql``, with each ``{{other}}`` replaced by that file as a subquery."""
-    text = SQL_FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{statement(other[1])})", text)
+    """The complete statement in ``<name>.sql``."""
+    return expand(SQL_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """``sql`` with each ``{{name}}`` replaced by the statement of that name as a subquery."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda name: f"(\n{statement(name[1])})", sql)

@@ -33,3 +33,6 @@ class FileSystem:
 
     def remove_folder(self, path: str) -> None:
         self._fs.delete(self._to_path(path), True)
+
+    def remove_at_exit(self, path: str) -> None:
+        self._fs.deleteOnExit(self._to_path(path))

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlapse.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,13 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for working data. Only a single-machine session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="orderlapse-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlapse-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,6 +34,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now, keep it in the shared folder and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` now and cut its lineage, keeping it until the application ends.
+
+    It is kept as Parquet, so later steps read only the columns they need and Spark plans their
+    joins on its true size.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "work")
+    frame.write.parquet(folder)
+    FileSystem(spark, folder).remove_at_exit(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -86,6 +86,11 @@ class ReplacedTable(StoredTable):
         if len(self._own_folders) > self.KEPT_VERSIONS:
             self._files.remove_folder(self._own_folders.pop(0))
 
+    def expose(self, view: str) -> None:
+        """Point a lasting catalog view at the current version, for readers that speak SQL."""
+        folder = list(self.versions().values())[-1].replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+
 
 class AppendedTable(StoredTable):
     """A table made of the rows of all its versions."""
