@@ -46,7 +46,7 @@ def peer_groups(profiles: DataFrame, groups: int = 4, starts: int = 4) -> DataFr
     """
     # A fixed order makes the seeded starts, and with them the groups, repeatable.
     stores = materialize(profiles.orderBy("str_id"))
-    if stores.isEmpty():
+    if stores.select(RATES).distinct().count() < 2:
         return stores.withColumn("cluster_id", F.lit(0))
     rates = VectorAssembler(inputCols=RATES, outputCol="rates").transform(stores)
     scaler = StandardScaler(inputCol="rates", outputCol="features", withMean=True)
