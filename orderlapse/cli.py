@@ -85,7 +85,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("table", choices=STREAMS)
     command.add_argument("--every", help="batch interval, e.g. '5 minutes'; default: catch up once")
     command = add("query", _query, stores=False)
-    command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    names = sorted(named_queries())
+    command.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
     command.add_argument("--save", help="a new folder to write the result to")
     command = add("sql", _sql, stores=False)
     command.add_argument("statement")

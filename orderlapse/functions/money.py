@@ -23,6 +23,15 @@ def total_or_zero(amount: Column | str) -> Column:
     return or_zero(total(amount))
 
 
+def line_measures(cost: Column | str = "cost") -> list[Column]:
+    """The usual summary of a group of lines: ``line_count``, ``order_count`` and ``cost``."""
+    return [
+        F.count("*").alias("line_count"),
+        F.count_distinct("external_order_id").alias("order_count"),
+        total(cost).alias("cost"),
+    ]
+
+
 def or_zero(value: Column | str) -> Column:
     """``value`` with null read as 0."""
     return F.coalesce(value, F.lit(0))

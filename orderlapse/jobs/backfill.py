@@ -6,13 +6,14 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from orderlapse.operators.snapshots import weekly_snapshots
 from orderlapse.params import TODAY, ReportParams
 from orderlapse.sources.stored import PartitionedTable
 from orderlapse.sources.tables import Sources
 
-SNAPSHOT_SCHEMA = (
+SNAPSHOT_COLUMNS = (
     "as_of date, year int, period int, week int, date_range string, cancelled_orders bigint, "
     "total_orders bigint, cancellation_amout decimal(38,2), fy_period_week string"
 )
@@ -29,9 +30,8 @@ def backfill_snapshots(
 
     Finished snapshots are skipped unless ``rebuild`` is set; those of other dates always stay.
     """
-    table = PartitionedTable(
-        sources.spark, f"{output}/weekly_snapshots", ["as_of"], SNAPSHOT_SCHEMA
-    )
+    schema = StructType.fromDDL(SNAPSHOT_COLUMNS)
+    table = PartitionedTable(sources.spark, f"{output}/weekly_snapshots", ["as_of"], schema)
     finished = table.partitions()
     due = [as_of for as_of in as_of_dates if rebuild or table.partition_name(as_of) not in finished]
     if due:

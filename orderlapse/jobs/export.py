@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlapse.functions.money import total
+from orderlapse.functions.money import line_measures
 from orderlapse.operators.classify import cancelled_lines
 from orderlapse.operators.fiscal import FISCAL_PERIOD, FISCAL_WEEK, with_fiscal
 from orderlapse.params import TODAY, ReportParams
@@ -32,7 +32,8 @@ def export_lines(
     """
     classified = cancelled_lines(sources.items, params)
     lines = with_fiscal(classified, sources.calendar).select(*classified.columns, *FISCAL_WEEK)
-    table = PartitionedTable(sources.spark, f"{output}/cancelled_lines", FISCAL_PERIOD, lines.schema)
+    path = f"{output}/cancelled_lines"
+    table = PartitionedTable(sources.spark, path, FISCAL_PERIOD, lines.schema)
     if periods is None:
         replaced = list(table.partitions())
     else:
@@ -47,9 +48,7 @@ def export_lines(
 def export_manifest(exported: DataFrame) -> DataFrame:
     """What each period's folder holds."""
     return exported.groupBy(*FISCAL_PERIOD).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("external_order_id").alias("order_count"),
-        total("cost").alias("cost"),
+        *line_measures(),
         F.min("cancelled_date").alias("first_date"),
         F.max("cancelled_date").alias("last_date"),
     )

@@ -17,5 +17,4 @@ def merge_changes(sources: Sources, output: str) -> DataFrame:
     """
     copy = ReplacedTable(sources.spark, f"{output}/{ITEMS}")
     before = copy.read() if copy.versions() else start_tracking(sources.items)
-    copy.replace(apply_changes(before, sources.changes))
-    return current_lines(copy.read())
+    return current_lines(copy.replace(apply_changes(before, sources.changes)))

@@ -79,20 +79,18 @@ def publish_reports(
 
     def store(name: str) -> DataFrame:
         table = ReplacedTable(spark, f"{output}/{name}")
-        table.replace(reports[name])
+        stored = table.replace(reports[name])
         if database:
             table.expose(f"{database}.{name}")
-        amount = total(AMOUNT_COLUMNS[name] or F.lit(None).cast(MONEY))
-        return table.read().agg(
-            F.lit(name).alias("report_name"), F.count("*").alias("row_count"), amount.alias("amount")
-        )
+        amount = total(AMOUNT_COLUMNS[name] or F.lit(None).cast(MONEY)).alias("amount")
+        return stored.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"), amount)
 
     return reduce(DataFrame.unionByName, run_together(spark, store, names))
 
 
-def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """The last finished version of a table that a job or a stream stored under ``output``."""
-    return ReplacedTable(spark, f"{output}/{name}").read()
+def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The last finished version of the table that is stored as ``<folder>/<name>``."""
+    return ReplacedTable(spark, f"{folder}/{name}").read()
 
 
 def reconcile_published(spark: SparkSession, output: str) -> DataFrame:

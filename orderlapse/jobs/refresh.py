@@ -21,19 +21,19 @@ RUN_FORMAT = "%Y%m%d"
 
 
 def refresh_main_report(sources: Sources, output: str, params: ReportParams = TODAY) -> DataFrame:
-    """Bring the stored main report up to ``as_of``, from the rows loaded since the last run.
+    """Bring the main report in ``<output>/incremental`` up to ``as_of``.
 
-    New rows are added to ``<output>/loaded_costs``, daily totals that also hold what lies beyond
-    the cutoff, so no source row is ever read twice. Late rows correct their own date and the
-    trailing means after it.
+    Only the rows loaded since the last run are taken. They are added to daily totals that also
+    hold what lies beyond the cutoff, so no source row is needed twice. Late rows correct their
+    own date and the trailing means after it.
 
     Both tables are versioned by the run's date, and the report is written last: its newest
     version is the record of the last finished run, and an unfinished run is never built upon.
     A run for that date or an earlier one changes nothing.
     """
     params = params.pinned(sources.spark)
-    report = ReplacedTable(sources.spark, f"{output}/cancelled_orders_main")
-    loaded = ReplacedTable(sources.spark, f"{output}/loaded_costs")
+    report = ReplacedTable(sources.spark, f"{output}/incremental/cancelled_orders_main")
+    loaded = ReplacedTable(sources.spark, f"{output}/incremental/loaded_costs")
     run, last_run = int(params.as_of.strftime(RUN_FORMAT)), report.latest_version()
     if last_run and last_run >= run:
         return report.read()
@@ -45,9 +45,8 @@ def refresh_main_report(sources: Sources, output: str, params: ReportParams = TO
     costs = lines.select("reported_from", *DAY_AND_REASON, "cost")
     if last_run:
         costs = costs.unionByName(loaded.read(before=last_run + 1))
-    loaded.replace(daily_cost_by_reason(costs, by=["reported_from"]), run)
+    totals = loaded.replace(daily_cost_by_reason(costs, by=["reported_from"]), run)
 
-    due = loaded.read(before=run + 1).where(F.col("reported_from") <= reporting_day(params))
+    due = totals.where(F.col("reported_from") <= reporting_day(params))
     rows = main_report(daily_cost_by_reason(due), sources.calendar, params)
-    report.replace(upsert(report.read(), rows, DAY_AND_REASON) if last_run else rows, run)
-    return report.read()
+    return report.replace(upsert(report.read(), rows, DAY_AND_REASON) if last_run else rows, run)

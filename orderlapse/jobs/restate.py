@@ -25,8 +25,7 @@ def update_calendar(sources: Sources, output: str) -> DataFrame:
     ReplacedTable(sources.spark, f"{output}/calendar_quarantine").replace(rejected)
     copy = ReplacedTable(sources.spark, f"{output}/{CALENDAR}")
     before = copy.read() if copy.versions() else sources.calendar
-    copy.replace(upsert(before, accepted, ["calendar_date"]))
-    return copy.read()
+    return copy.replace(upsert(before, accepted, ["calendar_date"]))
 
 
 def restate_weeks(sources: Sources, output: str, params: ReportParams = TODAY) -> DataFrame:
@@ -35,5 +34,4 @@ def restate_weeks(sources: Sources, output: str, params: ReportParams = TODAY) -
     cancellations = daily_cancellations(cancelled_lines(sources.items, params))
     figures = daily_figures(cancellations, sources.headers, params, [PACKED])
     report = ReplacedTable(sources.spark, f"{output}/cancelled_orders_week")
-    report.replace(week_report(figures, calendar))
-    return report.read()
+    return report.replace(week_report(figures, calendar))

@@ -17,5 +17,4 @@ def store_order_sketches(sources: Sources, output: str, params: ReportParams = T
     Distinct orders for any span of days can then be estimated without reading a line.
     """
     table = ReplacedTable(sources.spark, f"{output}/order_sketches")
-    table.replace(daily_order_sketches(cancelled_lines(sources.items, params)))
-    return table.read()
+    return table.replace(daily_order_sketches(cancelled_lines(sources.items, params)))

@@ -22,13 +22,15 @@ CONDITIONS = ["month", "weekday", "load"]
 def store_days(items: DataFrame, headers: DataFrame, params: ReportParams = TODAY) -> DataFrame:
     """Per ordinary store and day: the shipments it was given, and those it went on to reject.
 
-    Rejected lines are booked on the rejection stores; the store that gave up is the one that
-    held their parent shipment.
+    A store rejects a shipment by passing all or part of it on, to another store or to a rejection
+    store. ``rejected_cost`` is the cost of the lines that were cancelled as the direct result.
     """
+    parent = parent_shipment().alias("shipment_id")
+    lost_lines = items.where(is_rejected(params)).select(parent, line_cost().alias("cost"))
     rejections = (
-        items.where(is_rejected(params) & parent_shipment().isNotNull())
-        .groupBy(F.col("parent_shipment_id").alias("shipment_id"))
-        .agg(total_or_zero(line_cost()).alias("rejected_cost"))
+        lost_lines.unionByName(headers.select(parent), allowMissingColumns=True)
+        .groupBy("shipment_id")
+        .agg(total_or_zero("cost").alias("rejected_cost"))
     )
     given = (
         headers.where(~F.col("str_id").isin(*params.rejection_stores))

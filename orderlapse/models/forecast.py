@@ -17,9 +17,7 @@ SEASON_PRIOR_DAYS = 70
 LEVEL_DAYS = 56
 
 
-def forecast_costs(
-    lines: DataFrame, params: ReportParams = TODAY, horizon: int = 28
-) -> DataFrame:
+def forecast_costs(lines: DataFrame, params: ReportParams = TODAY, horizon: int = 28) -> DataFrame:
     """Forecast the last ``horizon`` days before ``as_of`` from the days before them.
 
     Beside the forecast stand the actual cost and the short trailing mean that it has to beat. To

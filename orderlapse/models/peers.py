@@ -17,7 +17,7 @@ MAX_ITERATIONS = 1000
 
 
 def store_profiles(items: DataFrame, headers: DataFrame, params: ReportParams = TODAY) -> DataFrame:
-    """Per ordinary store, its shipments and the shares unpacked, packed same day and uncollected."""
+    """Each ordinary store's shipments, and the shares unpacked, packed same day and uncollected."""
     shipments = (
         headers.where(~F.col("str_id").isin(*params.rejection_stores))
         .groupBy("shipment_id", "str_id")
@@ -53,7 +53,8 @@ def peer_groups(profiles: DataFrame, groups: int = 4, starts: int = 4) -> DataFr
     points = scaler.fit(rates).transform(rates)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS).fit(points)
+        kmeans = KMeans(k=groups, initSteps=groups, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS)
+        return kmeans.fit(points)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in model.summary.clusterSizes)

@@ -68,7 +68,7 @@ def non_collection_risk(
     """Learn from the collection shipments created before ``train_before`` and score the later ones.
 
     The basket gives a first estimate. Each store then shifts it by how its past losses compare
-    with what its baskets predicted; a store with little or no history shifts it little or not at all.
+    with what its baskets predicted; the less history it has, the less it shifts.
     """
     put_out = items.where(
         (F.col("quantity_ready_to_collect") > 0) & ~F.col("str_id").isin(*params.rejection_stores)

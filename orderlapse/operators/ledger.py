@@ -58,6 +58,11 @@ def correcting_entries(ledger: DataFrame, changes: DataFrame, params: ReportPara
     return judged.where(is_newer).drop("booked_id")
 
 
+def carried_forward(ledger: DataFrame) -> DataFrame:
+    """The same ledger with each line's entries for a date and reason netted into one."""
+    return _add_up(ledger, ENTRY_KEY, F.max("change_id").alias("change_id"))
+
+
 def balances(entries: DataFrame) -> DataFrame:
     """Entries, or earlier balances, summed per date and reason; emptied pairs are left out."""
     sums = _add_up(entries, DAY_AND_REASON).where(F.col("line_count") > 0)

@@ -114,6 +114,28 @@ def year_over_year(weeks: DataFrame) -> DataFrame:
     return compared.withColumn("amount_change", ratio(change, "cancellation_amout_ly"))
 
 
+def amount_bridge(compared: DataFrame) -> DataFrame:
+    """Why a week's cancelled amount differs from last year's, given the rows of ``year_over_year``.
+
+    The amount is packed orders, times the share of them cancelled, times the amount per cancelled
+    order. Moving these from last year's value to this year's in turn gives three effects that add
+    up to the change. Weeks that lack a figure in either year are left out.
+    """
+    packed, packed_ly = F.col("total_orders"), F.col("total_orders_ly")
+    amount, amount_ly = F.col("cancellation_amout"), F.col("cancellation_amout_ly")
+    at_new_volume = amount_ly * ratio(packed, packed_ly)
+    at_new_share = amount_ly * ratio("cancelled_orders", "cancelled_orders_ly")
+    return compared.select(
+        "year",
+        "week",
+        amount_ly.alias("amount_ly"),
+        (at_new_volume - amount_ly).alias("volume_effect"),
+        (at_new_share - at_new_volume).alias("share_effect"),
+        (amount - at_new_share).alias("value_effect"),
+        amount.alias("amount"),
+    ).dropna()
+
+
 def cost_development(
     items: DataFrame, calendar: DataFrame, params: ReportParams = TODAY
 ) -> DataFrame:

@@ -52,7 +52,8 @@ def audit_sources(items: DataFrame, headers: DataFrame, calendar: DataFrame) ->
     )
     one_row = counts.agg(*(or_zero(F.sum(name)).alias(name) for name in counts.columns))
     checks = one_row.unpivot(["items", "orders"], None, "check_name", "failed_rows")
-    rows = F.when(F.col("check_name").startswith("items"), F.col("items")).otherwise(F.col("orders"))
+    is_about_items = F.col("check_name").startswith("items")
+    rows = F.when(is_about_items, F.col("items")).otherwise(F.col("orders"))
     return checks.select("check_name", rows.alias("total_rows"), "failed_rows")
 
 

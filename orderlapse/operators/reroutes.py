@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderlapse import reasons
-from orderlapse.functions.money import ratio, total
-from orderlapse.operators.classify import parent_shipment
+from orderlapse.functions.bounds import in_bounds
+from orderlapse.functions.money import line_cost, ratio, total, total_or_zero
+from orderlapse.operators.classify import is_rejected, parent_shipment
+from orderlapse.params import TODAY, ReportParams
 from orderlapse.sources.scratch import materialize
 
 ROOTED, BROKEN, LOOP = "rooted", "broken", "loop"
@@ -86,6 +88,34 @@ def cost_by_origin_store(lines: DataFrame, chains: DataFrame) -> DataFrame:
     )
 
 
+def rejections_by_hops(
+    items: DataFrame, chains: DataFrame, params: ReportParams = TODAY
+) -> DataFrame:
+    """Whether passing a shipment on once more still saves it.
+
+    Per number of times that a line's shipment was passed on (null if that is unknown): the lines
+    created within the bounds, their value, and how much of both ended in a rejection.
+    """
+    rejected = is_rejected(params)
+    measures = {
+        "line_count": F.count("*"),
+        "rejected_lines": F.count_if(rejected),
+        "ordered_value": total_or_zero(line_cost()),
+        "rejected_cost": total_or_zero(F.when(rejected, line_cost())),
+    }
+    per_shipment = (
+        items.where(in_bounds(F.col("do_created"), params))
+        .groupBy("shipment_id")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+    return (
+        per_shipment.join(chains, "shipment_id", "left")
+        .groupBy("hops")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .withColumn("rejection_rate", ratio("rejected_lines", "line_count"))
+    )
+
+
 def _trace(links: DataFrame) -> DataFrame:
     """The finished walk of each of ``links``, by pointer jumping.
 
@@ -113,7 +143,8 @@ def _trace(links: DataFrame) -> DataFrame:
 def _unstarted(links: DataFrame) -> DataFrame:
     """Each shipment's walk of no links, which is already the whole walk if it has no parent."""
     status = F.when(F.col("parent_id").isNull(), ROOTED)
-    return links.select("shipment_id", status, "shipment_id", "str_id", F.lit(0)).toDF(*WALK_COLUMNS)
+    walks = links.select("shipment_id", status, "shipment_id", "str_id", F.lit(0))
+    return walks.toDF(*WALK_COLUMNS)
 
 
 def _roots(links: DataFrame) -> DataFrame:

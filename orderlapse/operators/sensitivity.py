@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlapse.functions.bounds import in_bounds
+from orderlapse.functions.bounds import before_cutoff, in_bounds
 from orderlapse.functions.fingerprint import fingerprint
-from orderlapse.functions.money import line_cost, or_zero, total, total_or_zero
+from orderlapse.functions.money import line_cost, line_measures, or_zero, total_or_zero
 from orderlapse.operators.classify import (
+    CANCELLED_REMARK,
+    CANCELLED_STATUS,
     cancelled_date,
     cancelled_lines,
     is_rejected,
+    line_reasons,
     meets_a_rule,
     minutes_to_create,
     parent_shipment,
@@ -20,6 +23,9 @@ from orderlapse.operators.classify import (
 from orderlapse.operators.daily import DAY_AND_REASON
 from orderlapse.params import MINUTE_MODES, TODAY, ReportParams
 
+# Space, tab, line breaks and the no-break space.
+PADDING = " \t\r\n\u00a0"
+
 
 def late_restatements(items: DataFrame, params: ReportParams = TODAY) -> DataFrame:
     """Daily costs that changed after the next day's report, because rows were loaded late."""
@@ -76,11 +82,39 @@ def unclassified_cancellations(items: DataFrame, params: ReportParams = TODAY) -
         .otherwise("not_ready")
     )
     missed = items.where(in_bounds(F.col("do_cancelled"), params) & (rules_met(params) == 0))
-    return missed.groupBy(cancelled_date(), cause.alias("cause")).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("external_order_id").alias("order_count"),
-        total(line_cost()).alias("cost"),
+    return missed.groupBy(cancelled_date(), cause.alias("cause")).agg(*line_measures(line_cost()))
+
+
+def spelling_effects(items: DataFrame, params: ReportParams = TODAY) -> DataFrame:
+    """The lines whose reason would differ if their text were tidy, per pair of reasons.
+
+    The rules match text exactly, apart from outer spaces on statuses and remarks. Tidying also
+    removes tabs and no-break spaces, ignores case, and drops padding and leading zeros from store
+    and parent ids. A null reason means that the rule does not catch the line.
+    """
+
+    def bare(name: str) -> Column:
+        return F.btrim(F.col(name), F.lit(PADDING))
+
+    def respelled(name: str, word: str) -> Column:
+        return F.when(F.lower(bare(name)) == word.lower(), word)
+
+    tidy = {
+        "str_id": F.ltrim(bare("str_id"), F.lit("0")),
+        "parent_shipment_id": F.nullif(F.ltrim(bare("parent_shipment_id"), F.lit("0")), F.lit("")),
+        "ship_status": respelled("ship_status", CANCELLED_STATUS),
+        "modification_description": respelled("modification_description", CANCELLED_REMARK),
+    }
+    reasons, pair = F.array(*line_reasons(params)), ("reported_reason", "tidy_reason")
+    verdicts = (
+        items.where(before_cutoff(F.col("do_cancelled"), params))
+        .withColumn("reported_reason", reasons)
+        .withColumns(tidy)
+        .withColumn("tidy_reason", reasons)
+        .select("external_order_id", line_cost().alias("cost"), F.inline_outer(F.arrays_zip(*pair)))
     )
+    differing = verdicts.where(~F.equal_null(*map(F.col, pair)))
+    return differing.groupBy(*pair).agg(*line_measures())
 
 
 def threshold_sweep(

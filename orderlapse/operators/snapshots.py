@@ -43,9 +43,8 @@ def weekly_snapshots(
         .groupBy(F.col("day").alias(day), order)
         .agg(first_reporting_day(F.min("time")).alias("booked_on"), F.lit(1).alias("packed_orders"))
     )
-    sums = [
-        F.sum(name).alias(name) for name in ("cancelled_orders", "cancelled_amount", "packed_orders")
-    ]
+    measures = ("cancelled_orders", "cancelled_amount", "packed_orders")
+    sums = [F.sum(name).alias(name) for name in measures]
     bookings = (
         cancelled.unionByName(packed, allowMissingColumns=True).groupBy(day, "booked_on").agg(*sums)
     )

@@ -5,7 +5,8 @@ WITH weekly_orders AS (
     GROUP BY ALL
 )
 SELECT year, period, week,
-       (row_number() OVER (fiscal_week ORDER BY cost DESC, external_order_id))::INTEGER AS cost_rank,
+       (row_number() OVER (fiscal_week ORDER BY cost DESC, external_order_id))::INTEGER
+           AS cost_rank,
        external_order_id, line_count, cost,
        cost::DOUBLE / nullif(sum(cost) OVER fiscal_week, 0) AS week_share
 FROM weekly_orders

@@ -56,7 +56,7 @@ def store_day_anomalies(
 def cancellation_level_shifts(
     spark: SparkSession, folder: str, params: ReportParams = PINNED
 ) -> DataFrame:
-    """The spans between the dates on which a reason's level of cancelled orders changed for good."""
+    """The spans between lasting changes in a reason's level of cancelled orders."""
     tables = Sources.in_folder(spark, folder)
     return shifts.level_shifts(cancelled_lines(tables.items, params), params)
 

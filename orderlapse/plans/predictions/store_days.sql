@@ -3,11 +3,14 @@ WITH given AS (
     FROM store_orders
     WHERE str_id NOT IN ('9999', '9996')
     GROUP BY ALL
-)
+),
+passed_on AS (SELECT parent_shipment_id FROM store_orders WHERE parent_shipment_id <> '0')
 SELECT given.str_id,
        given_at::DATE AS store_date,
        count(DISTINCT given.shipment_id) AS shipments,
-       count(DISTINCT parent_shipment_id) AS rejections,
+       count(DISTINCT given.shipment_id)
+           FILTER (line_id IS NOT NULL OR given.shipment_id IN (SELECT * FROM passed_on))
+           AS rejections,
        coalesce(sum(cost), 0) AS rejected_cost
 FROM given
 LEFT JOIN {{reported_lines}}

@@ -58,3 +58,11 @@ def upfront_threshold_sweep(
     """How the upfront and store split moves with the limit and the way minutes are counted."""
     tables = Sources.in_folder(spark, folder)
     return sensitivity.threshold_sweep(tables.items, params)
+
+
+def reasons_changed_by_spelling(
+    spark: SparkSession, folder: str, params: ReportParams = PINNED
+) -> DataFrame:
+    """The cost that stray spaces, case and leading zeros put under another reason, or none."""
+    tables = Sources.in_folder(spark, folder)
+    return sensitivity.spelling_effects(tables.items, params)

@@ -1,10 +1,13 @@
-WITH settings AS (
-    SELECT minutes::INTEGER AS threshold_minutes, unnest(['boundary', 'elapsed']) AS minute_mode
-    FROM generate_series(5, 120, 5) AS limits(minutes)
-),
-deliveries AS (
+-- Tries every line under every setting. One empty row keeps the settings when there are no lines.
+WITH deliveries AS (
     SELECT * FROM {{reported_lines}}
     WHERE str_id = '9999' AND return_reason <> 'Ready to Collect Order Not Collected'
+    UNION ALL BY NAME
+    SELECT NULL AS line_id
+),
+trials AS (
+    SELECT *, unnest(generate_series(5, 120, 5))::INTEGER AS threshold_minutes
+    FROM (SELECT *, unnest(['boundary', 'elapsed']) AS minute_mode FROM deliveries)
 ),
 judged AS (
     SELECT *,
@@ -12,8 +15,7 @@ judged AS (
             AND if(minute_mode = 'boundary',
                    minutes_to_create < threshold_minutes,
                    do_created < order_date + to_minutes(threshold_minutes))) IS TRUE AS upfront
-    FROM settings
-    LEFT JOIN deliveries ON TRUE
+    FROM trials
 )
 SELECT threshold_minutes, minute_mode,
        count(line_id) FILTER (upfront) AS upfront_lines,

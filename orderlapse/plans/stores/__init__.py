@@ -62,3 +62,12 @@ def rejection_cost_by_origin_store(
     tables = Sources.in_folder(spark, folder)
     chains = reroutes.reroute_chains(tables.headers)
     return reroutes.cost_by_origin_store(cancelled_lines(tables.items, params), chains)
+
+
+def rejection_rate_by_hops(
+    spark: SparkSession, folder: str, params: ReportParams = PINNED
+) -> DataFrame:
+    """The share of lines that end in a rejection, by how often their shipment was passed on."""
+    tables = Sources.in_folder(spark, folder)
+    chains = reroutes.reroute_chains(tables.headers)
+    return reroutes.rejections_by_hops(tables.items, chains, params)

@@ -66,3 +66,10 @@ def cancellation_development(
     """How the cancelled cost of each week's orders builds up day by day."""
     tables = Sources.in_folder(spark, folder)
     return periods.cost_development(tables.items, tables.calendar, params)
+
+
+def weekly_amount_bridge(
+    spark: SparkSession, folder: str, params: ReportParams = PINNED
+) -> DataFrame:
+    """Each week's change on last year, split into volume, share cancelled and order value."""
+    return periods.amount_bridge(year_over_year_aligned(spark, folder, params))

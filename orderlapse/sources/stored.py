@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlapse.sources.filesystem import FileSystem
@@ -21,17 +22,16 @@ from orderlapse.sources.filesystem import FileSystem
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Schema = StructType | str | None
-
 
 class StoredTable:
     """Numbered Parquet writes under ``path``. With a ``schema``, an unwritten table is empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = schema
         self._files = FileSystem(spark, path)
+        self._written: dict[str, int] = {}
 
     def versions(self, before: int | None = None) -> dict[int, str]:
         """The folder of each finished version below ``before``, oldest first."""
@@ -39,52 +39,55 @@ class StoredTable:
         numbered = sorted((int(name[1:].split("-")[0]), name) for name in names)
         return {n: f"{self.path}/{name}" for n, name in numbered if before is None or n < before}
 
-    def latest_version(self) -> int | None:
-        """The number of the newest finished version, if there is one."""
-        return max(self.versions(), default=None)
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The number of the newest finished version below ``before``, if there is one."""
+        return max(self.versions(before), default=None)
+
+    def discard_own_versions(self, before: int) -> None:
+        """Remove the versions below ``before`` that this very object wrote, and no others."""
+        for folder in [folder for folder, version in self._written.items() if version < before]:
+            self._files.remove_folder(folder)
+            del self._written[folder]
 
     def _new_folder(self, version: int | None = None) -> str:
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        return f"{self.path}/v{version:08d}-{time.time_ns()}-{uuid.uuid4().hex[:6]}"
+        folder = f"{self.path}/v{version:08d}-{time.time_ns()}-{uuid.uuid4().hex[:6]}"
+        self._written[folder] = version
+        return folder
 
     def _write(self, frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(folder, mode="append")
         self.schema = frame.schema
 
-    def _read(self, folders: Sequence[str], **options: str) -> DataFrame:
+    def _read(
+        self, folders: Sequence[str], schema: StructType | None = None, **options: str
+    ) -> DataFrame:
+        schema = schema or self.schema
         reader = self.spark.read.options(**options)
-        if folders and self.schema:
-            return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
+        if folders and schema:
+            return reader.schema(schema).parquet(*folders).select(*schema.names)
         if folders:
             return reader.parquet(*folders)
-        if self.schema:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+        if schema:
+            # The filter shows the optimizer that there are no rows, so joins with them vanish.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
         raise FileNotFoundError(f"no finished table at {self.path}")
 
 
 class ReplacedTable(StoredTable):
     """A table whose newest version holds all of its rows."""
 
-    # A stream writes a version per batch. This many of them stay, for readers still at work.
-    KEPT_VERSIONS = 10
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema = None) -> None:
-        super().__init__(spark, path, schema)
-        self._own_folders: list[str] = []
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a given version."""
-        return self._read(list(self.versions(before).values())[-1:])
+    def read(self, before: int | None = None, schema: StructType | None = None) -> DataFrame:
+        """The table as it is now or was before some version, optionally only some columns of it."""
+        return self._read(list(self.versions(before).values())[-1:], schema)
 
-    def replace(self, frame: DataFrame, version: int | None = None) -> None:
-        """Make ``frame`` the table. Only versions that this very object wrote are ever removed."""
+    def replace(self, frame: DataFrame, version: int | None = None) -> DataFrame:
+        """Make ``frame`` the table and return it as stored."""
         folder = self._new_folder(version)
         self._write(frame, folder)
-        self._own_folders.append(folder)
-        if len(self._own_folders) > self.KEPT_VERSIONS:
-            self._files.remove_folder(self._own_folders.pop(0))
+        return self._read([folder])
 
     def expose(self, view: str) -> None:
         """Point a lasting catalog view at the current version, for readers that speak SQL."""
@@ -95,9 +98,9 @@ class ReplacedTable(StoredTable):
 class AppendedTable(StoredTable):
     """A table made of the rows of all its versions."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a given version."""
-        return self._read(list(self.versions(before).values()))
+    def read(self, after: int = -1, before: int | None = None) -> DataFrame:
+        """The whole table, or what the versions strictly between two numbers added."""
+        return self._read([folder for n, folder in self.versions(before).items() if n > after])
 
     def append(self, frame: DataFrame, version: int | None = None) -> DataFrame:
         """Add all rows of ``frame`` at once and return them as stored."""
@@ -110,7 +113,7 @@ class PartitionedTable(StoredTable):
     """A table with one folder per value of ``keys``, each taken from its newest version."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: Schema = None
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = keys
@@ -140,7 +143,7 @@ class PartitionedTable(StoredTable):
         return reduce(DataFrame.unionByName, parts) if parts else self._read([])
 
     def replace_partitions(self, frame: DataFrame, also: Iterable[str] = ()) -> None:
-        """Replace the partitions in ``frame``, and those named in ``also`` even if it lacks them."""
+        """Replace the partitions in ``frame``, and empty those named in ``also`` that it lacks."""
         folder = self._new_folder()
         for name in also:
             self._files.make_folder(f"{folder}/{name}")

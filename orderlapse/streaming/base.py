@@ -9,13 +9,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlapse.params import TODAY, ReportParams
-from orderlapse.sources.stored import ReplacedTable, Schema
+from orderlapse.sources.stored import ReplacedTable
 from orderlapse.sources.tables import Sources
 
 STATE_SETTINGS = {
@@ -25,38 +28,41 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# How many replaced versions of a table stay, for readers that are still at work on them.
+SPARE_VERSIONS = 10
 
 
+@dataclass
 class StreamJob(ABC):
-    """A stream from the sources into the table ``<output>/<table_name>``.
+    """A stream from the sources into the table ``<output>/live/<table_name>``.
 
     Starting it again with the same ``output`` resumes it, losing and repeating nothing. A stream
     sees each row only once, so a cutoff that moves with the date would lose today's rows for
     good: without a fixed ``as_of`` there is no cutoff.
     """
 
-    table_name: str
-
-    def __init__(
-        self,
-        sources: Sources,
-        output: str,
-        params: ReportParams = TODAY,
-        files_per_batch: int = 1000,
-    ) -> None:
-        self.spark = sources.spark
-        self.sources = sources
-        self.output = output
-        self.params = params if params.as_of else params.without_cutoff()
-        self.files_per_batch = files_per_batch
+    table_name: ClassVar[str]
+
+    sources: Sources
+    output: str
+    params: ReportParams = TODAY
+    files_per_batch: int = 1000
+
+    def __post_init__(self) -> None:
+        if not self.params.as_of:
+            self.params = self.params.without_cutoff()
+
+    @property
+    def path(self) -> str:
+        """Where the table is; its checkpoint and working tables lie beside it."""
+        return f"{self.output}/live/{self.table_name}"
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"5 minutes"``, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = f"{self.output}/{self.table_name}_checkpoint"
-        writer = self._writer().option("checkpointLocation", checkpoint).trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
-            return writer.start()
+        writer = self._writer().option("checkpointLocation", f"{self.path}_checkpoint")
+        with _defaults(self.sources.spark, STATE_SETTINGS):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Work off all that has arrived, stop, and return the table."""
@@ -83,12 +89,10 @@ class AppendJob(StreamJob):
     """A job whose rows are final; Spark's file sink adds each exactly once."""
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self._rows().schema)
-        return reader.parquet(f"{self.output}/{self.table_name}")
+        return self.sources.spark.read.schema(self._rows().schema).parquet(self.path)
 
     def _writer(self) -> DataStreamWriter:
-        writer = self._rows().writeStream.format("parquet")
-        return writer.option("path", f"{self.output}/{self.table_name}")
+        return self._rows().writeStream.format("parquet").option("path", self.path)
 
 
 class UpsertJob(StreamJob):
@@ -98,39 +102,44 @@ class UpsertJob(StreamJob):
     is repeated after a stop has the same effect as one run once.
     """
 
-    def __init__(self, *args, **kwargs) -> None:
-        super().__init__(*args, **kwargs)
-        self._tables: dict[str, ReplacedTable] = {}
-
     def read(self) -> DataFrame:
-        return self._table().read()
+        return self._table.read()
 
     @abstractmethod
     def _apply(self, batch: DataFrame, version: int) -> None:
         """Merge the rows that a batch added or changed into the stored tables."""
 
+    @cached_property
+    def _table(self) -> ReplacedTable:
+        return ReplacedTable(self.sources.spark, self.path)
+
+    @cached_property
+    def _detail(self) -> ReplacedTable:
+        """For a job whose table is derived from finer rows, those rows."""
+        return ReplacedTable(self.sources.spark, f"{self.path}_detail")
+
     def _writer(self) -> DataStreamWriter:
-        writer = self._rows().writeStream.outputMode("update")
-        # Version 0 is left free for what a table holds before the first batch.
-        return writer.foreachBatch(lambda batch, batch_id: self._apply(batch, batch_id + 1))
+        return self._rows().writeStream.outputMode("update").foreachBatch(self._run_batch)
 
-    def _table(self, suffix: str = "", schema: Schema = None) -> ReplacedTable:
-        """The job's table or, with a suffix to its name, a working table beside it."""
-        path = f"{self.output}/{self.table_name}{suffix}"
-        return self._tables.setdefault(suffix, ReplacedTable(self.spark, path, schema))
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Version 0 is left free for what a table holds before the first batch.
+        version = batch_id + 1
+        self._apply(batch, version)
+        for table in (self._table, self._detail):
+            table.discard_own_versions(before=version - SPARE_VERSIONS)
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once, in the batch that first brings it.
 
     Unlike its batch form, streaming ``dropDuplicates`` combines nothing before its shuffle, and
-    all copies of a hot row would meet in one task. So copies are first collapsed where they are read.
+    all copies of a hot row would meet in one task. So copies are collapsed as they are read.
     """
 
     def collapse(batches):
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     return stream.mapInArrow(collapse, stream.schema).dropDuplicates()
 

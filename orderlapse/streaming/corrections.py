@@ -2,45 +2,62 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlapse.operators.ledger import balances, correcting_entries, opening_entries
+from orderlapse.operators import ledger
 from orderlapse.sources.schemas import CHANGES
-from orderlapse.sources.stored import AppendedTable
+from orderlapse.sources.stored import AppendedTable, ReplacedTable
 from orderlapse.streaming.base import UpsertJob
 
 
+@dataclass
 class CorrectedCostStream(UpsertJob):
     """Lines and cost per date and reason, following corrections, reinstatements and deletions.
 
     The line table is read once, at the first start. After that a batch looks up its own lines in
-    a narrow ledger (see :mod:`orderlapse.operators.ledger`), appends to it, and moves the totals
-    by what it appended.
+    a narrow ledger (see :mod:`orderlapse.operators.ledger`), appends its entries to the ledger's
+    journal, and moves the totals by them. Every ``journal_batches`` batches the journal's many
+    small files are carried forward into new opening entries.
     """
 
     table_name = "corrected_daily_cost"
 
+    journal_batches: int = 200
+
     def start(self, every: str | None = None) -> StreamingQuery:
-        if not self._table().versions():
-            opening = self._ledger.append(opening_entries(self.sources.items, self.params), 0)
-            self._table().replace(balances(opening), 0)
+        if not self._table.versions():
+            entries = ledger.opening_entries(self.sources.items, self.params)
+            self._table.replace(ledger.balances(self._opening.replace(entries, 0)), 0)
         return super().start(every)
 
     def read(self) -> DataFrame:
         return super().read().drop("priced_lines")
 
     @cached_property
-    def _ledger(self) -> AppendedTable:
-        return AppendedTable(self.spark, f"{self.output}/{self.table_name}_ledger")
+    def _opening(self) -> ReplacedTable:
+        return ReplacedTable(self.sources.spark, f"{self.path}_opening")
+
+    @cached_property
+    def _journal(self) -> AppendedTable:
+        schema = self._opening.read().schema
+        return AppendedTable(self.sources.spark, f"{self.path}_journal", schema)
 
     def _rows(self) -> DataFrame:
         return self._stream(CHANGES)
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        entries = correcting_entries(self._ledger.read(before=version), batch, self.params)
-        booked = self._ledger.append(entries, version)
-        before = self._table().read(before=version)
-        self._table().replace(balances(before.union(booked.select(before.columns))), version)
+        opened = self._opening.latest_version(before=version)
+        booked = self._opening.read(before=version).unionByName(self._journal.read(opened, version))
+        added = self._journal.append(ledger.correcting_entries(booked, batch, self.params), version)
+
+        totals = self._table.read(before=version)
+        self._table.replace(ledger.balances(totals.union(added.select(totals.columns))), version)
+
+        if version - opened >= self.journal_batches:
+            self._opening.replace(ledger.carried_forward(booked.unionByName(added)), version)
+        self._opening.discard_own_versions(before=opened)
+        self._journal.discard_own_versions(before=opened + 1)

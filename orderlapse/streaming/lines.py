@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ class CancelledLinesStream(AppendJob):
         return cancelled_lines(self._stream(ITEMS), self.params)
 
 
+@dataclass
 class CancelledAfterPackingStream(AppendJob):
     """Flags lines cancelled ``within`` some time after their shipment was packed.
 
@@ -33,18 +35,14 @@ class CancelledAfterPackingStream(AppendJob):
 
     table_name = "cancelled_after_packing"
 
-    def __init__(self, *args, within: timedelta = timedelta(days=28), **kwargs) -> None:
-        super().__init__(*args, **kwargs)
-        self.within = within
+    within: timedelta = timedelta(days=28)
 
     def _rows(self) -> DataFrame:
         packed, cancelled = F.col("do_packing"), F.col("do_cancelled")
-        lines = first_occurrences(
-            self._stream(ITEMS).where(cancelled.isNotNull()).select("line_id", "shipment_id", cancelled)
-        )
-        packings = first_occurrences(
-            self._stream(HEADERS).where(packed.isNotNull()).select("shipment_id", "str_id", packed)
-        )
+        items = self._stream(ITEMS).where(cancelled.isNotNull())
+        headers = self._stream(HEADERS).where(packed.isNotNull())
+        lines = first_occurrences(items.select("line_id", "shipment_id", cancelled))
+        packings = first_occurrences(headers.select("shipment_id", "str_id", packed))
         own_or_previous = F.array(self._stretch(cancelled), self._stretch(cancelled) - 1)
         return (
             lines.withColumn("stretch", F.explode(own_or_previous))

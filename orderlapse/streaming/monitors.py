@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -32,11 +33,11 @@ class IntradayCostStream(UpsertJob):
         )
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        spans = self._table(schema=batch.schema)
-        key = ["span_start", "return_reason"]
-        spans.replace(upsert(spans.read(before=version), batch, key), version)
+        stored = self._table.read(version, batch.schema)
+        self._table.replace(upsert(stored, batch, ["span_start", "return_reason"]), version)
 
 
+@dataclass
 class BurstStream(UpsertJob):
     """Runs of at least ``min_lines`` cancellations at a store, at most ``gap_minutes`` apart.
 
@@ -48,12 +49,13 @@ class BurstStream(UpsertJob):
 
     table_name = "cancellation_bursts"
 
-    def __init__(self, *args, gap_minutes: int = 30, min_lines: int = 5, **kwargs) -> None:
-        super().__init__(*args, **kwargs)
-        if gap_minutes < 1:
+    gap_minutes: int = 30
+    min_lines: int = 5
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.gap_minutes < 1:
             raise ValueError("gap_minutes must be at least 1")
-        self.gap_minutes = gap_minutes
-        self.min_lines = min_lines
 
     def _rows(self) -> DataFrame:
         cancelled = F.col("do_cancelled")
@@ -72,9 +74,9 @@ class BurstStream(UpsertJob):
     def _apply(self, batch: DataFrame, version: int) -> None:
         slot = F.floor(minute_number(F.col("first_cancelled")) / self.gap_minutes)
         slots = _unite(batch.withColumn("run", slot))
-        runs = self._table("_runs", slots.schema)
-        runs.replace(self._chain(runs.read(before=version).unionByName(slots)), version)
-        self._table().replace(runs.read().where(F.col("line_count") >= self.min_lines), version)
+        pieces = self._detail.read(version, slots.schema).unionByName(slots)
+        runs = self._detail.replace(self._chain(pieces), version)
+        self._table.replace(runs.where(F.col("line_count") >= self.min_lines), version)
 
     def _chain(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("str_id").orderBy("first_cancelled")

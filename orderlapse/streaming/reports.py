@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,8 @@ class MainReportStream(UpsertJob):
         return daily_cost_by_reason(cancelled_lines(self._stream(ITEMS), self.params))
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        report, costs = self._table(), batch
-        if report.versions(before=version):
-            costs = upsert(report.read(before=version).select(batch.columns), batch, DAY_AND_REASON)
-        report.replace(reports.main_report(costs, self.sources.calendar, self.params), version)
+        costs = upsert(self._table.read(version, batch.schema), batch, DAY_AND_REASON)
+        self._table.replace(reports.main_report(costs, self.sources.calendar, self.params), version)
 
 
 class OrderCountStream(UpsertJob):
@@ -47,8 +46,8 @@ class OrderCountStream(UpsertJob):
     that first shows it on a day; the state remembers each such day and order, and the day's totals.
     """
 
-    line_kinds: tuple[str, ...]
-    milestones: tuple[str, ...]
+    line_kinds: ClassVar[tuple[str, ...]]
+    milestones: ClassVar[tuple[str, ...]]
 
     @abstractmethod
     def _report(self, figures: DataFrame) -> DataFrame:
@@ -68,15 +67,14 @@ class OrderCountStream(UpsertJob):
         )
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        days = self._table("_days", batch.schema)
-        days.replace(upsert(days.read(before=version), batch, ["day", "kind"]), version)
+        days = upsert(self._detail.read(version, batch.schema), batch, ["day", "kind"])
         figures = (
-            days.read()
+            self._detail.replace(days, version)
             .groupBy(F.col("day").alias("cancelled_date"))
             .pivot("kind", [*self.line_kinds, *self.milestones])
             .agg(F.first("orders").alias("orders"), F.first("amount").alias("amount"))
         )
-        self._table().replace(self._report(figures), version)
+        self._table.replace(self._report(figures), version)
 
 
 class AmountReportStream(OrderCountStream):

@@ -43,7 +43,8 @@ DELAYS = [
 ]
 STORES = ["9999", "9999", "9999", "9996", "9996", " 9999", "1001", "1002", "dc01"]
 STATUSES = ["ItemCancelled", " ItemCancelled ", "ItemCancelled\t", "itemcancelled", "Shipped", None]
-REMARKS = ["Cancelled", "  Cancelled ", " Cancelled", "cancelled", "Cancelled é\n" * 400, "", None]
+LONG_REMARK = "Cancelled é\n" * 400
+REMARKS = ["Cancelled", "  Cancelled ", "\u00a0Cancelled", "cancelled", LONG_REMARK, "", None]
 PRICES = ["0.00", "4.00", "4.00", "6.00", "19.99", "-4.00", "99999.99", None]
 QUANTITIES = [1, 1, 1, 2, 0, -1, 2500, None]
 BAD_TEXTS = [
@@ -69,9 +70,10 @@ def awkward_tables(seed=1, lines=1500):
         return None if rng.random() < 0.1 else value
 
     def ids():
+        stray_id = pick(["", "w1", "W1 "])
         return {
             "shipment_id": f"S{rng.randrange(lines // 4)}",
-            "external_order_id": pick(["MANUAL", pick(["", "w1", "W1 "]), f"W{rng.randrange(lines)}"]),
+            "external_order_id": pick(["MANUAL", stray_id, f"W{rng.randrange(lines)}"]),
             "str_id": pick(STORES),
             "parent_shipment_id": pick(
                 ["0", "0", None, None, pick(["", "00", None]), f"S{rng.randrange(lines // 4)}"]
@@ -102,7 +104,8 @@ def awkward_tables(seed=1, lines=1500):
 
     def spoiled(day):
         column = pick(list(day))
-        wrong = day["calendar_date"] + timedelta(days=pick([-1, 7])) if "date" in column else pick([0, 13, 54])
+        wrong_date = day["calendar_date"] + timedelta(days=pick([-1, 7]))
+        wrong = wrong_date if "date" in column else pick([0, 13, 54])
         return day | {column: pick([None, wrong])} if rng.random() < 0.2 else day
 
     def with_repeats(rows):

@@ -103,7 +103,8 @@ def test_the_log_may_be_merged_in_pieces_newest_first(make_sources, awkward_fold
 def test_restating_drops_vanished_weeks_and_quarantines_bad_dates(spark, make_sources, output):
     items = [item(do_cancelled="2020-07-01"), item(do_cancelled="2020-07-08")]
     days = calendar()
-    delivered = [days[2] | {"accounting_week_number": 9}] * 2 + [days[9] | {"accounting_year": None}]
+    moved, incomplete = days[2] | {"accounting_week_number": 9}, days[9] | {"accounting_year": None}
+    delivered = [moved, moved, incomplete]
     restate.restate_weeks(make_sources(store_order_items=items), output, PINNED)
     sources = make_sources(store_order_items=items, dim_date_staging=delivered)
     for _ in range(2):
@@ -130,6 +131,21 @@ def test_each_refresh_equals_a_full_rebuild_whatever_stopped_before_it(awkward,
     check(first, third)
 
 
+def test_a_refresh_does_not_open_the_partitions_of_earlier_loads(
+    spark, make_sources, output, tmp_path
+):
+    files = make_sources(store_order_items=[item(), item(loaded_at="2020-07-09 06:00:00")])
+    files.items.write.partitionBy("loaded_at").parquet(str(tmp_path / "loads"))
+    sources = Sources(spark, files.places | {ITEMS: str(tmp_path / "loads")})
+    refresh.refresh_main_report(sources, output, PINNED.on(date(2020, 7, 5)))
+
+    # The first load is damaged on purpose for this test, so that opening it would fail.
+    [first_load] = tmp_path.glob("loads/loaded_at=2020-07-01*/*.parquet")
+    first_load.write_text("not parquet")
+    report = refresh.refresh_main_report(sources, output, PINNED.on(date(2020, 7, 10)))
+    assert values(report, "cost") == [20]
+
+
 def test_backfill_builds_only_what_is_missing_or_asked_for(make_sources, output):
     sources = make_sources(store_order_items=[item()])
     empty, august, september = date(2020, 7, 1), date(2020, 8, 1), date(2020, 9, 1)
@@ -155,7 +171,8 @@ def test_a_snapshot_is_the_weekly_report_of_its_day(awkward, output):
 
 def test_exporting_a_period_again_replaces_only_that_period(make_sources, output):
     def run(days, price, periods=None):
-        sources = make_sources(store_order_items=[item(do_cancelled=d, unit_price=price) for d in days])
+        items = [item(do_cancelled=day, unit_price=price) for day in days]
+        sources = make_sources(store_order_items=items)
         return values(export.export_lines(sources, output, PINNED, periods), "period", "cost")
 
     days = ["2020-07-01", "2020-08-01", "2022-10-01"]

@@ -17,6 +17,11 @@ STATEMENTS = {name: name for name in QUERIES if name in SQL_FILES} | {
     "stream_intraday_cost": "intraday_cost",
     "stream_store_cancellation_bursts": "cancellation_bursts",
 }
+FIXED_ROWS = {
+    "register_report_views": 62,
+    "daily_cost_forecast": 140,
+    "cancellation_level_shifts": 30,
+}
 
 
 @pytest.mark.parametrize("data", ["sample_folder", "awkward_folder", "empty_folder"])
@@ -28,5 +33,4 @@ def test_query_equals_its_statement(spark, request, name, data):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_other_queries_keep_their_fixed_rows_on_empty_tables(spark, empty_folder, name):
-    fixed = {"register_report_views": 62, "daily_cost_forecast": 140, "cancellation_level_shifts": 30}
-    assert len(QUERIES[name](spark, empty_folder).collect()) == fixed.get(name, 0)
+    assert len(QUERIES[name](spark, empty_folder).collect()) == FIXED_ROWS.get(name, 0)

@@ -52,7 +52,8 @@ def test_each_large_table_is_scanned_once_and_stays_in_the_jvm(
     spark, sample_folder, final_plan, name
 ):
     plan = final_plan(QUERIES[name](spark, sample_folder))
-    assert (plan.count("store_order_items.parquet"), plan.count("store_orders.parquet")) == SCANS[name]
+    scans = plan.count("store_order_items.parquet"), plan.count("store_orders.parquet")
+    assert scans == SCANS[name]
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
 
 

@@ -15,7 +15,7 @@ from tests.rows import item
 
 
 def failing(frame):
-    return frame.withColumn("id", F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")))
+    return frame.where(F.when(F.col("id") < 7, True).otherwise(F.raise_error("stop")))
 
 
 def test_a_table_can_come_from_the_catalog(spark, make_sources):
@@ -32,7 +32,7 @@ def test_a_table_can_come_from_the_catalog(spark, make_sources):
 def test_the_check_names_missing_and_mistyped_columns(spark, make_sources, output):
     items = make_sources().items
     items.drop("str_id").withColumn("quantity", F.lit("1")).write.parquet(output)
-    with pytest.raises(SourceError, match="str_id .* missing; quantity should be int but is string"):
+    with pytest.raises(SourceError, match="str_id .* missing; quantity should be int but is str"):
         Sources(spark, {ITEMS: output}).check(ITEMS)
 
 
@@ -54,9 +54,10 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, output):
 def test_only_a_tables_own_old_versions_are_removed(spark, output):
     ReplacedTable(spark, output).replace(spark.range(1))
     table = ReplacedTable(spark, output)
-    for _ in range(table.KEPT_VERSIONS + 2):
+    for _ in range(3):
         table.replace(spark.range(1))
-    assert list(table.versions()) == [0, *range(3, table.KEPT_VERSIONS + 3)]
+    table.discard_own_versions(before=3)
+    assert list(table.versions()) == [0, 3]
 
 
 def test_appending_a_version_again_adds_nothing(spark, output):

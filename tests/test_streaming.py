@@ -9,6 +9,7 @@ from orderlapse.plans import PINNED
 from orderlapse.plans.sql import statement
 from orderlapse.plans.streams import AFTER_CHANGES
 from orderlapse.sources.schemas import CHANGES, HEADERS, ITEMS
+from orderlapse.sources.tables import Sources
 from orderlapse.streaming.base import STATE_SETTINGS, UpsertJob
 from orderlapse.streaming.corrections import CorrectedCostStream
 from orderlapse.streaming.lines import CancelledAfterPackingStream, CancelledLinesStream
@@ -67,10 +68,11 @@ def test_a_late_row_unites_two_bursts(make_sources, output):
     assert values(bursts.catch_up(), "line_count", "cost") == [(5, 50)]
 
 
-def test_changes_take_amounts_back_and_stale_ones_are_ignored(make_sources, output):
+@pytest.mark.parametrize("journal_batches", [1, 200])
+def test_changes_take_amounts_back_unless_they_are_stale(make_sources, output, journal_batches):
     line = item(line_id=1)
     sources = make_sources(store_order_items=[line, line])
-    costs = CorrectedCostStream(sources, output, PINNED)
+    costs = CorrectedCostStream(sources, output, PINNED, journal_batches=journal_batches)
     for entry, expected in [
         (change(2, "U", line | {"unit_price": None}), [(1, None)]),
         (change(4, "D", line), []),
@@ -81,6 +83,12 @@ def test_changes_take_amounts_back_and_stale_ones_are_ignored(make_sources, outp
         assert values(costs.catch_up(), "line_count", "cost") == expected
 
 
+def test_a_catalog_table_can_be_streamed(spark, make_sources, output):
+    make_sources(store_order_items=[item(line_id=7)]).items.write.saveAsTable("arriving_lines")
+    stream = CancelledLinesStream(Sources(spark, {ITEMS: "table:arriving_lines"}), output)
+    assert values(stream.catch_up(), "line_id") == [7]
+
+
 def test_a_running_stream_without_as_of_keeps_todays_rows(spark, make_sources, output):
     sources = make_sources(store_order_items=[item(do_cancelled=datetime.now() + timedelta(1))])
     report = MainReportStream(sources, output)
