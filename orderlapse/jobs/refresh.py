@@ -23,30 +23,40 @@ RUN_FORMAT = "%Y%m%d"
 def refresh_main_report(sources: Sources, output: str, params: ReportParams = TODAY) -> DataFrame:
     """Bring the main report in ``<output>/incremental`` up to ``as_of``.
 
-    Only the rows loaded since the last run are taken. They are added to daily totals that also
-    hold what lies beyond the cutoff, so no source row is needed twice. Late rows correct their
-    own date and the trailing means after it.
+    Only the rows loaded since the last run are taken. Late ones correct their own date and the
+    trailing means after it. The report rows that a run adds or changes are kept as
+    ``changed_rows``, for whoever holds a copy of the report, and are upserted by date and reason.
 
-    Both tables are versioned by the run's date, and the report is written last: its newest
+    Every table is versioned by the run's date, and the report is written last: its newest
     version is the record of the last finished run, and an unfinished run is never built upon.
     A run for that date or an earlier one changes nothing.
     """
     params = params.pinned(sources.spark)
-    report = ReplacedTable(sources.spark, f"{output}/incremental/cancelled_orders_main")
-    loaded = ReplacedTable(sources.spark, f"{output}/incremental/loaded_costs")
+    report, changed_rows, loaded_costs = (
+        ReplacedTable(sources.spark, f"{output}/incremental/{name}")
+        for name in ("cancelled_orders_main", "changed_rows", "loaded_costs")
+    )
     run, last_run = int(params.as_of.strftime(RUN_FORMAT)), report.latest_version()
     if last_run and last_run >= run:
         return report.read()
 
-    is_new = F.col("loaded_at") < local_time(params.as_of)
-    if last_run:
-        is_new &= F.col("loaded_at") >= local_time(datetime.strptime(str(last_run), RUN_FORMAT))
-    lines = lines_for_every_as_of(sources.items.where(is_new), params)
-    costs = lines.select("reported_from", *DAY_AND_REASON, "cost")
+    costs = _costs_loaded_since(last_run, sources.items, params)
     if last_run:
-        costs = costs.unionByName(loaded.read(before=last_run + 1))
-    totals = loaded.replace(daily_cost_by_reason(costs, by=["reported_from"]), run)
+        costs = costs.unionByName(loaded_costs.read(before=last_run + 1))
+    totals = loaded_costs.replace(daily_cost_by_reason(costs, by=["reported_from"]), run)
 
     due = totals.where(F.col("reported_from") <= reporting_day(params))
     rows = main_report(daily_cost_by_reason(due), sources.calendar, params)
-    return report.replace(upsert(report.read(), rows, DAY_AND_REASON) if last_run else rows, run)
+    if last_run:
+        stored = report.read(schema=rows.schema)
+        rows = upsert(stored, changed_rows.replace(rows.subtract(stored), run), DAY_AND_REASON)
+    return report.replace(rows, run)
+
+
+def _costs_loaded_since(last_run: int | None, items: DataFrame, params: ReportParams) -> DataFrame:
+    """The new lines' costs, also those beyond the cutoff, so that no row is needed twice."""
+    is_new = F.col("loaded_at") < local_time(params.as_of)
+    if last_run:
+        is_new &= F.col("loaded_at") >= local_time(datetime.strptime(str(last_run), RUN_FORMAT))
+    lines = lines_for_every_as_of(items.where(is_new), params)
+    return lines.select("reported_from", *DAY_AND_REASON, "cost")

@@ -6,6 +6,7 @@ kept in RocksDB, on disk, and is backed up with the checkpoint in the job's outp
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -31,6 +32,8 @@ STATE_SETTINGS = {
 # How many replaced versions of a table stay, for readers that are still at work on them.
 SPARE_VERSIONS = 10
 
+_STARTING = threading.Lock()
+
 
 @dataclass
 class StreamJob(ABC):
@@ -61,7 +64,7 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"5 minutes"``, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", f"{self.path}_checkpoint")
-        with _defaults(self.sources.spark, STATE_SETTINGS):
+        with _STARTING, _defaults(self.sources.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:

@@ -28,14 +28,18 @@ class CancelledAfterPackingStream(AppendJob):
     """Flags lines cancelled ``within`` some time after their shipment was packed.
 
     Either side may arrive first, however late. Both are made distinct before they are joined,
-    which makes each match appear once. The join key includes a stretch of time as long as
-    ``within``: that splits a shipment id with very many rows over tasks, and keeps rows apart that
-    cannot match.
+    which makes each match appear once.
+
+    The join key includes a stretch of time as long as ``within``: that splits a shipment id with
+    very many rows over tasks, and keeps rows apart that cannot match. If one id holds much of a
+    single stretch, ``salts`` splits its lines that many ways more, at the price of keeping every
+    packing that many times.
     """
 
     table_name = "cancelled_after_packing"
 
     within: timedelta = timedelta(days=28)
+    salts: int = 1
 
     def _rows(self) -> DataFrame:
         packed, cancelled = F.col("do_packing"), F.col("do_cancelled")
@@ -44,9 +48,18 @@ class CancelledAfterPackingStream(AppendJob):
         lines = first_occurrences(items.select("line_id", "shipment_id", cancelled))
         packings = first_occurrences(headers.select("shipment_id", "str_id", packed))
         own_or_previous = F.array(self._stretch(cancelled), self._stretch(cancelled) - 1)
+        lines = lines.select(
+            "*",
+            F.explode(own_or_previous).alias("stretch"),
+            F.pmod(F.hash("line_id"), F.lit(self.salts)).alias("salt"),
+        )
+        packings = packings.select(
+            "*",
+            self._stretch(packed).alias("stretch"),
+            F.explode(F.lit(list(range(self.salts)))).alias("salt"),
+        )
         return (
-            lines.withColumn("stretch", F.explode(own_or_previous))
-            .join(packings.withColumn("stretch", self._stretch(packed)), ["shipment_id", "stretch"])
+            lines.join(packings, ["shipment_id", "stretch", "salt"])
             .where(cancelled.between(packed, packed + F.lit(self.within)))
             .select(
                 "line_id",

@@ -41,6 +41,7 @@ DELAYS = [
     timedelta(days=3),
     timedelta(days=28),
 ]
+# The misspelled and corrupted values below are made up for the tests.
 STORES = ["9999", "9999", "9999", "9996", "9996", " 9999", "1001", "1002", "dc01"]
 STATUSES = ["ItemCancelled", " ItemCancelled ", "ItemCancelled\t", "itemcancelled", "Shipped", None]
 LONG_REMARK = "Cancelled é\n" * 400

@@ -17,6 +17,7 @@ from tests.rows import item, uncollected
 AUGUST = ReportParams(as_of=date(2020, 8, 1))
 
 ON_THE_MARK = item(order_date="2020-07-01 10:00:59", do_created="2020-07-01 10:45:00")
+# The stray spellings here are made up for the test.
 CASES = {
     "45 minute marks": (ON_THE_MARK, [HD_STORE]),
     "44 minutes": (item(do_created="2020-07-01 10:44:59", parent_shipment_id=None), [UPFRONT]),

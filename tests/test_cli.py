@@ -12,6 +12,7 @@ from tests.rows import change, item, landing, write_tables
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
+    # All rows, the faulty landing record among them, are made up for the test.
     return write_tables(
         tmp_path_factory.mktemp("cli"),
         store_order_items=[item(), item(do_cancelled="2020-08-05")],

@@ -74,6 +74,7 @@ def test_a_stopped_publication_shows_old_reports_and_a_rerun_completes_it(
 
 
 def test_ingest_stores_each_record_once_across_stops_and_reruns(make_sources, output):
+    # The faults in this record are made up for the test.
     bad = landing(landing_id=2, quantity=" two", str_id="")
     sources = make_sources(order_item_landing=[landing(landing_id=1), bad])
     with stopped_at("quarantine"):
@@ -131,6 +132,19 @@ def test_each_refresh_equals_a_full_rebuild_whatever_stopped_before_it(awkward,
     check(first, third)
 
 
+def test_a_late_row_changes_its_own_day_and_later_ones_only(spark, make_sources, output):
+    days = [date(2020, 7, day) for day in (1, 2, 3)]
+    sources = make_sources(store_order_items=[item(do_cancelled=f"{day} 12:00") for day in days])
+    refresh.refresh_main_report(sources, output, PINNED.on(date(2020, 7, 5)))
+    add_rows(sources, ITEMS, [item(do_cancelled="2020-07-02", loaded_at="2020-07-05")])
+    refresh.refresh_main_report(sources, output, PINNED.on(date(2020, 7, 6)))
+    changed = publish.read_report(spark, f"{output}/incremental", "changed_rows")
+    assert values(changed, "cancelled_date", "cost", "moving_cost") == [
+        (days[1], 20, 10),
+        (days[2], 10, 15),
+    ]
+
+
 def test_a_refresh_does_not_open_the_partitions_of_earlier_loads(
     spark, make_sources, output, tmp_path
 ):

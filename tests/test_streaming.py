@@ -57,6 +57,11 @@ def test_a_stream_equals_its_statement_over_the_rows_received(make_sources, outp
     assert_matches_sql(catch_up(arrivals[3]), folder, statement(stream.table_name))
 
 
+def test_salting_the_packing_join_changes_no_match(spark, awkward_folder, output):
+    stream = CancelledAfterPackingStream(Sources.in_folder(spark, awkward_folder), output, salts=3)
+    assert_matches_sql(stream.catch_up(), awkward_folder, statement(stream.table_name))
+
+
 def test_a_late_row_unites_two_bursts(make_sources, output):
     def at(*minutes):
         return [item(do_cancelled=datetime(2020, 7, 1) + timedelta(minutes=m)) for m in minutes]
