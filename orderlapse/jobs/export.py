@@ -40,8 +40,9 @@ def export_lines(
         replaced = [table.partition_name(*period) for period in periods]
         tests = (F.col("year").eqNullSafe(y) & F.col("period").eqNullSafe(p) for y, p in periods)
         lines = lines.where(reduce(or_, tests, F.lit(False)))
-    # Rebalancing gives a small period one file and splits a large one over many tasks.
-    table.replace_partitions(lines.hint("rebalance", *FISCAL_PERIOD), also=replaced)
+    # Each task writes the lines it read, so a busy period is spread like the input, without a
+    # shuffle. Lines are loaded roughly in order of time, which keeps the files per task few.
+    table.replace_partitions(lines, also=replaced)
     return table.read()
 
 

@@ -30,15 +30,17 @@ RECONCILED_REPORTS = (
 
 def register_views(
     sources: Sources, params: ReportParams = TODAY, names: Sequence[str] = REPORT_NAMES
-) -> None:
+) -> dict[str, DataFrame]:
     """Define each report as a view under its name, replacing any earlier definition.
 
     The views store no rows. Without a fixed ``as_of`` they move on to each new day by themselves.
     As with any file-backed table, ``REFRESH TABLE <view>`` makes Spark look for new source files.
     """
     reports = Reports(sources, params)
-    for name in names:
-        reports[name].createOrReplaceTempView(name)
+    views = {name: reports[name] for name in names}
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return views
 
 
 def describe_views(spark: SparkSession, names: Sequence[str] = REPORT_NAMES) -> DataFrame:

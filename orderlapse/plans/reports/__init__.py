@@ -93,5 +93,4 @@ def reconcile_reports(spark: SparkSession, folder: str, params: ReportParams = P
 
 
 def _as_view(tables: Sources, params: ReportParams, name: str) -> DataFrame:
-    publish.register_views(tables, params, [name])
-    return tables.spark.table(name)
+    return publish.register_views(tables, params, [name])[name]

@@ -4,6 +4,7 @@ import pytest
 
 from orderlapse.plans.catalog import named_queries
 from orderlapse.plans.sql import SQL_FILES, statement
+from orderlapse.session import run_together
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
@@ -24,11 +25,12 @@ FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("data", ["sample_folder", "awkward_folder", "empty_folder"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statement(STATEMENTS[name]))
+def test_query_equals_its_statement(spark, sample_folder, awkward_folder, empty_folder, name):
+    def check(folder):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, statement(STATEMENTS[name]))
+
+    run_together(spark, check, [sample_folder, awkward_folder, empty_folder])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
