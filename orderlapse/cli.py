@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from orderlapse.reporting import REPORT_NAMES
 from orderlapse.session import build_session
 from orderlapse.sources.schemas import SCHEMAS, SourceError
 from orderlapse.sources.tables import Sources
+from orderlapse.streaming.base import StreamJob
 from orderlapse.streaming.corrections import CorrectedCostStream
 from orderlapse.streaming.lines import CancelledAfterPackingStream, CancelledLinesStream
 from orderlapse.streaming.monitors import BurstStream, IntradayCostStream
@@ -43,14 +45,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of what it made."""
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("orderlapse").setLevel(logging.INFO)
     spark, places = build_session(), dict(args.source)
     sources = Sources.in_folder(spark, args.data, **places) if args.data else Sources(spark, places)
     params = ReportParams(
-        as_of=args.as_of, upfront_minutes=args.upfront_minutes, minute_mode=args.minute_mode
+        as_of=args.as_of,
+        history_start=args.history_start,
+        upfront_minutes=args.upfront_minutes,
+        minute_mode=args.minute_mode,
     )
     try:
         args.run(sources, params, args).show(args.show, truncate=False)
-    except SourceError as problem:
+    except (SourceError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
@@ -84,6 +91,7 @@ def build_parser() -> ArgumentParser:
     command = add("stream", _stream)
     command.add_argument("table", choices=STREAMS)
     command.add_argument("--every", help="batch interval, e.g. '5 minutes'; default: catch up once")
+    command.add_argument("--files-per-batch", type=int, default=StreamJob.files_per_batch)
     command = add("query", _query, stores=False)
     names = sorted(named_queries())
     command.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
@@ -104,6 +112,9 @@ def _add_shared_options(command: ArgumentParser) -> None:
         help="where one table is: a Parquet path, or table:<catalog name>",
     )
     command.add_argument("--as-of", type=date.fromisoformat, help="reporting day; default: today")
+    command.add_argument(
+        "--history-start", type=datetime.fromisoformat, default=TODAY.history_start
+    )
     command.add_argument("--upfront-minutes", type=int, default=TODAY.upfront_minutes)
     command.add_argument("--minute-mode", choices=MINUTE_MODES, default=TODAY.minute_mode)
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
@@ -130,9 +141,13 @@ def _publish(sources: Sources, params: ReportParams, args: Namespace) -> DataFra
 
 
 def _reconcile(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame:
-    """Tie the published reports' amounts to each other, showing unbalanced weeks first."""
-    weeks = publish.reconcile_published(sources.spark, args.output)
-    return weeks.orderBy("balanced", "year", "week")
+    """Tie the published reports' amounts to each other; fail if a week does not balance."""
+    weeks = publish.reconcile_published(sources.spark, args.output).orderBy("year", "week")
+    unbalanced = weeks.where("NOT balanced")
+    if not unbalanced.isEmpty():
+        unbalanced.show(args.show, truncate=False)
+        raise SystemExit("orderlapse: the published reports do not balance")
+    return weeks
 
 
 def _refresh(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame:
@@ -174,7 +189,7 @@ def _sketch(sources: Sources, params: ReportParams, args: Namespace) -> DataFram
 
 def _stream(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame:
     """Start or resume the stream that keeps a table current."""
-    job = STREAMS[args.table](sources, args.output, params)
+    job = STREAMS[args.table](sources, args.output, params, args.files_per_batch)
     job.start(args.every).awaitTermination()
     return job.read()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -18,6 +19,8 @@ SNAPSHOT_COLUMNS = (
     "total_orders bigint, cancellation_amout decimal(38,2), fy_period_week string"
 )
 
+log = logging.getLogger(__name__)
+
 
 def backfill_snapshots(
     sources: Sources,
@@ -34,6 +37,7 @@ def backfill_snapshots(
     table = PartitionedTable(sources.spark, f"{output}/weekly_snapshots", ["as_of"], schema)
     finished = table.partitions()
     due = [as_of for as_of in as_of_dates if rebuild or table.partition_name(as_of) not in finished]
+    log.info("building %d of %d snapshots", len(due), len(as_of_dates))
     if due:
         snapshots = weekly_snapshots(sources.items, sources.headers, sources.calendar, due, params)
         table.replace_partitions(snapshots, also=map(table.partition_name, due))

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderlapse.operators.changes import apply_changes, current_lines, start_tracking
+from orderlapse.operators.changes import apply_changes, winning_changes
 from orderlapse.sources.schemas import ITEMS
 from orderlapse.sources.stored import ReplacedTable
 from orderlapse.sources.tables import Sources
 
 
 def merge_changes(sources: Sources, output: str) -> DataFrame:
-    """Apply the change log to the copy under ``output`` and return the lines that now exist.
+    """Apply the change log to ``<output>/store_order_items`` and return that copy of the lines.
 
-    The first run starts the copy from the source table, which is never written to.
+    The first run starts the copy from the source table, which is never written to. Each line's
+    winning change so far, deletes included, is kept in ``<output>/winning_changes``. So pieces of
+    the log can come in any order, and more than once, with the same result.
     """
+    winners = ReplacedTable(sources.spark, f"{output}/winning_changes", sources.changes.schema)
+    latest = winners.replace(winning_changes(winners.read().unionByName(sources.changes)))
     copy = ReplacedTable(sources.spark, f"{output}/{ITEMS}")
-    before = copy.read() if copy.versions() else start_tracking(sources.items)
-    return current_lines(copy.replace(apply_changes(before, sources.changes)))
+    return copy.replace(apply_changes(copy.read() if copy.versions() else sources.items, latest))

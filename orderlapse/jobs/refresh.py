@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from orderlapse.sources.tables import Sources
 
 RUN_FORMAT = "%Y%m%d"
 
+log = logging.getLogger(__name__)
+
 
 def refresh_main_report(sources: Sources, output: str, params: ReportParams = TODAY) -> DataFrame:
     """Bring the main report in ``<output>/incremental`` up to ``as_of``.
@@ -38,6 +41,7 @@ def refresh_main_report(sources: Sources, output: str, params: ReportParams = TO
     )
     run, last_run = int(params.as_of.strftime(RUN_FORMAT)), report.latest_version()
     if last_run and last_run >= run:
+        log.info("nothing to do: run %s is already finished", last_run)
         return report.read()
 
     costs = _costs_loaded_since(last_run, sources.items, params)

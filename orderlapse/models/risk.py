@@ -127,6 +127,7 @@ def _basket_bands() -> list[Column]:
     price, quantity = F.col("unit_price").cast("double"), F.col("quantity")
     measures = {
         "lines_band": F.count("*"),
+        # Whole numbers add up alike in any order, which keeps the band repeatable.
         "value_band": F.sum(F.rint(price * quantity)),
         "price_band": F.max(price),
         "quantity_band": F.max(quantity),

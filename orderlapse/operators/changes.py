@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlapse.operators.joins import distinct_keys
 from orderlapse.sources.schemas import LINE_COLUMNS
 
 DELETE = "D"
-TRACKED_COLUMNS = (*LINE_COLUMNS, "change_id", "change_type")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
@@ -37,33 +35,19 @@ def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataF
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """Each line's change with the greatest ``change_id``, whatever the order of arrival."""
-    return last_per_key(changes.select(*TRACKED_COLUMNS), ["line_id"], "change_id")
+    return last_per_key(changes, ["line_id"], "change_id")
 
 
 def is_deleted() -> Column:
-    """Whether a tracked row stands for a deleted line."""
-    return F.col("change_type").eqNullSafe(DELETE)
+    """Whether a change deletes its line."""
+    return F.col("change_type") == DELETE
 
 
-def start_tracking(items: DataFrame) -> DataFrame:
-    """Order lines in the form that ``apply_changes`` keeps them, with no change applied yet."""
-    untouched = {"change_id": F.lit(None).cast("bigint"), "change_type": F.lit(None).cast("string")}
-    return items.withColumns(untouched).select(*TRACKED_COLUMNS)
+def apply_changes(items: DataFrame, winners: DataFrame) -> DataFrame:
+    """The order lines after each line's winning change; a changed line counts as loaded then.
 
-
-def apply_changes(tracked: DataFrame, changes: DataFrame) -> DataFrame:
-    """Tracked lines after a piece of the change log.
-
-    A changed line keeps its ``change_id`` and a deleted one stays as a marker. So pieces of the
-    log can be applied in any order, and more than once, with the same result.
+    Any change but a delete leaves its line exactly one row, however many it had before.
     """
-    was_changed = F.col("change_id").isNotNull()
-    log = tracked.where(was_changed).unionByName(changes.select(*TRACKED_COLUMNS))
-    changed_lines = distinct_keys(changes, "line_id")
-    untouched = tracked.where(~was_changed).join(changed_lines, "line_id", "left_anti")
-    return untouched.unionByName(winning_changes(log))
-
-
-def current_lines(tracked: DataFrame) -> DataFrame:
-    """The order lines that exist now."""
-    return tracked.where(~is_deleted()).select(*LINE_COLUMNS)
+    untouched = items.join(winners, "line_id", "left_anti")
+    loaded_at = F.col("changed_at").alias("loaded_at")
+    return untouched.unionByName(winners.where(~is_deleted()).select(*LINE_COLUMNS, loaded_at))

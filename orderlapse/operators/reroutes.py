@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlapse import reasons
@@ -55,9 +55,10 @@ def reroute_chains(headers: DataFrame) -> DataFrame:
     """Trace every shipment through its parents, to any depth.
 
     A chain is ``rooted`` if it ends at a shipment without a parent, ``broken`` if it ends at one
-    whose parent is unknown, and a ``loop`` if it never ends. Only the few shipments that were
-    passed on are traced step by step; every shipment then takes its chain from its parent's.
+    whose parent is unknown, and a ``loop`` if it never ends. Only the shipments that were passed
+    on are traced step by step; every shipment then takes its chain from its parent's.
     """
+    # Each mention as a parent is grouped with the shipment's own rows, which spares a join.
     mentions = headers.select(parent_shipment().alias("shipment_id"), F.lit(True).alias("mention"))
     links = materialize(
         shipments(
@@ -183,8 +184,7 @@ def _jump(open_walks: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _store_pass(walks: DataFrame) -> tuple[DataFrame, int, int]:
-    """Materialize a pass, counting its ended and its open walks on the way."""
-    tally = Observation()
-    counts = F.count("chain_status").alias("ended"), F.count("*").alias("walks")
-    stored = materialize(walks.observe(tally, *counts))
-    return stored, tally.get["ended"], tally.get["walks"] - tally.get["ended"]
+    """Materialize a pass, and count its ended and its open walks."""
+    stored, status = materialize(walks), F.col("chain_status")
+    ended, still_open = stored.agg(F.count(status), F.count_if(status.isNull())).first()
+    return stored, ended, still_open

@@ -70,7 +70,10 @@ def orders_by_fiscal_level(sketches: DataFrame, calendar: DataFrame) -> DataFram
 def cost_quantiles(
     lines: DataFrame, calendar: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Line costs near the given percentiles, per fiscal year and reason."""
+    """Line costs near the given percentiles, per fiscal year and reason.
+
+    Each is a cost that occurs, to the 15 significant digits that the sketch keeps.
+    """
     fractions = [percent / 100 for percent in percents]
     groups = (
         with_fiscal(lines.where(F.col("cost").isNotNull()), calendar)

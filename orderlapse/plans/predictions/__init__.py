@@ -54,11 +54,11 @@ def store_day_anomalies(
 
 
 def cancellation_level_shifts(
-    spark: SparkSession, folder: str, params: ReportParams = PINNED
+    spark: SparkSession, folder: str, params: ReportParams = PINNED, segments: int = 6
 ) -> DataFrame:
     """The spans between lasting changes in a reason's level of cancelled orders."""
     tables = Sources.in_folder(spark, folder)
-    return shifts.level_shifts(cancelled_lines(tables.items, params), params)
+    return shifts.level_shifts(cancelled_lines(tables.items, params), params, segments)
 
 
 def _half_a_year_back(spark: SparkSession, params: ReportParams) -> date:

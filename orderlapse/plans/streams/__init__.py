@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,10 +59,11 @@ def stream_cost_from_changes(
     return CorrectedCostStream(tables, scratch_folder(spark, "stream"), params).catch_up()
 
 
-def stream_cancelled_after_packing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cancelled_after_packing(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
     """Flag lines cancelled after packing, so that the goods can go back on the shelf."""
     tables = Sources.in_folder(spark, folder)
-    return CancelledAfterPackingStream(tables, scratch_folder(spark, "stream")).catch_up()
+    output = scratch_folder(spark, "stream")
+    return CancelledAfterPackingStream(tables, output, within=timedelta(days)).catch_up()
 
 
 def stream_intraday_cost(
@@ -73,7 +74,10 @@ def stream_intraday_cost(
     return IntradayCostStream(tables, scratch_folder(spark, "stream"), params).catch_up()
 
 
-def stream_store_cancellation_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_store_cancellation_bursts(
+    spark: SparkSession, folder: str, gap_minutes: int = 30, min_lines: int = 5
+) -> DataFrame:
     """Bursts of cancellations at one store, such as an outage or a sweep of uncollected orders."""
     tables = Sources.in_folder(spark, folder)
-    return BurstStream(tables, scratch_folder(spark, "stream")).catch_up()
+    output = scratch_folder(spark, "stream")
+    return BurstStream(tables, output, gap_minutes=gap_minutes, min_lines=min_lines).catch_up()

@@ -22,7 +22,7 @@ def ingest_order_items(spark: SparkSession, folder: str) -> DataFrame:
 def merge_order_item_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines after their whole change log is applied."""
     tables = Sources.in_folder(spark, folder)
-    return merge.merge_changes(tables, scratch_folder(spark, "merge"))
+    return merge.merge_changes(tables, scratch_folder(spark, "merge")).drop("loaded_at")
 
 
 def restate_weeks_on_new_calendar(

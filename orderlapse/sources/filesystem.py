@@ -3,36 +3,49 @@
 from __future__ import annotations
 
 import re
+import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def escape_glob(path: str) -> str:
-    """``path`` with every character that a glob would interpret made literal."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+class NewFolder:
+    """A folder made under a name that nothing has used before: the only kind that is removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:16]}"
+        self._files, self._folder = _locate(spark, self.path)
+        self._files.mkdirs(self._folder)
+
+    def add_subfolder(self, name: str) -> None:
+        self._files.mkdirs(self._folder.suffix(f"/{name}"))
 
+    def remove(self) -> None:
+        self._files.delete(self._folder, True)
 
-class FileSystem:
-    """The file system that holds ``path``."""
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._folder)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def is_file(self, path: str) -> bool:
-        return self._fs.isFile(self._to_path(path))
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a folder."""
+    files, location = _locate(spark, path)
+    return files.isFile(location)
 
-    def find(self, folder: str, pattern: str) -> list[str]:
-        """The paths under ``folder`` that match a glob, relative to it and sorted."""
-        matches = self._fs.globStatus(self._to_path(f"{escape_glob(folder)}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._to_path(path))
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob, relative to it."""
+    files, glob = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    paths = (match.getPath().toString() for match in files.globStatus(glob) or [])
+    depth = pattern.count("/") + 1
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
+def escape_glob(path: str) -> str:
+    """``path`` with every character that a glob would interpret made literal."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
-    def remove_folder(self, path: str) -> None:
-        self._fs.delete(self._to_path(path), True)
 
-    def remove_at_exit(self, path: str) -> None:
-        self._fs.deleteOnExit(self._to_path(path))
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,11 +7,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlapse.sources.filesystem import FileSystem
+from orderlapse.sources.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new, empty folder in the shared folder."""
+    return NewFolder(spark, shared_folder(spark), purpose).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     joins on its true size.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "work")
-    frame.write.parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = NewFolder(spark, shared_folder(spark), "work")
+    folder.remove_at_exit()
+    frame.write.parquet(folder.path, mode="append")
+    return spark.read.schema(frame.schema).parquet(folder.path)

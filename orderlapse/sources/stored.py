@@ -8,8 +8,8 @@ is harmless, since only the last finished subfolder of each number is read.
 
 from __future__ import annotations
 
+import logging
 import time
-import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlapse.sources.filesystem import FileSystem
+from orderlapse.sources.filesystem import NewFolder, find
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """Numbered Parquet writes under ``path``. With a ``schema``, an unwritten table is empty."""
@@ -30,12 +32,11 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._files = FileSystem(spark, path)
-        self._written: dict[str, int] = {}
+        self._written: dict[NewFolder, int] = {}
 
     def versions(self, before: int | None = None) -> dict[int, str]:
         """The folder of each finished version below ``before``, oldest first."""
-        names = (marker.split("/")[0] for marker in self._files.find(self.path, "v*-*/_SUCCESS"))
+        names = (marker.split("/")[0] for marker in find(self.spark, self.path, "v*-*/_SUCCESS"))
         numbered = sorted((int(name[1:].split("-")[0]), name) for name in names)
         return {n: f"{self.path}/{name}" for n, name in numbered if before is None or n < before}
 
@@ -46,13 +47,13 @@ class StoredTable:
     def discard_own_versions(self, before: int) -> None:
         """Remove the versions below ``before`` that this very object wrote, and no others."""
         for folder in [folder for folder, version in self._written.items() if version < before]:
-            self._files.remove_folder(folder)
+            folder.remove()
             del self._written[folder]
 
-    def _new_folder(self, version: int | None = None) -> str:
+    def _new_folder(self, version: int | None = None) -> NewFolder:
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        folder = f"{self.path}/v{version:08d}-{time.time_ns()}-{uuid.uuid4().hex[:6]}"
+        folder = NewFolder(self.spark, self.path, f"v{version:08d}-{time.time_ns()}")
         self._written[folder] = version
         return folder
 
@@ -60,6 +61,7 @@ class StoredTable:
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(folder, mode="append")
         self.schema = frame.schema
+        log.info("stored %s", folder)
 
     def _read(
         self, folders: Sequence[str], schema: StructType | None = None, **options: str
@@ -85,13 +87,20 @@ class ReplacedTable(StoredTable):
 
     def replace(self, frame: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``frame`` the table and return it as stored."""
-        folder = self._new_folder(version)
+        folder = self._new_folder(version).path
         self._write(frame, folder)
         return self._read([folder])
 
+    def current_folder(self) -> str:
+        """The plain Parquet folder that holds the table now."""
+        folders = list(self.versions().values())
+        if not folders:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        return folders[-1]
+
     def expose(self, view: str) -> None:
         """Point a lasting catalog view at the current version, for readers that speak SQL."""
-        folder = list(self.versions().values())[-1].replace("`", "``")
+        folder = self.current_folder().replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
 
 
@@ -104,7 +113,7 @@ class AppendedTable(StoredTable):
 
     def append(self, frame: DataFrame, version: int | None = None) -> DataFrame:
         """Add all rows of ``frame`` at once and return them as stored."""
-        folder = self._new_folder(version)
+        folder = self._new_folder(version).path
         self._write(frame, folder)
         return self._read([folder])
 
@@ -131,7 +140,7 @@ class PartitionedTable(StoredTable):
         return {
             name: folder
             for folder in self.versions().values()
-            for name in self._files.find(folder, pattern)
+            for name in find(self.spark, folder, pattern)
         }
 
     def read(self) -> DataFrame:
@@ -146,5 +155,5 @@ class PartitionedTable(StoredTable):
         """Replace the partitions in ``frame``, and empty those named in ``also`` that it lacks."""
         folder = self._new_folder()
         for name in also:
-            self._files.make_folder(f"{folder}/{name}")
-        self._write(frame, folder, self.keys)
+            folder.add_subfolder(name)
+        self._write(frame, folder.path, self.keys)

@@ -8,18 +8,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlapse.sources import schemas
-from orderlapse.sources.filesystem import FileSystem, escape_glob
+from orderlapse.sources.filesystem import escape_glob, is_file
+from orderlapse.sources.stored import ReplacedTable
 
 CATALOG_PREFIX = "table:"
+STORED_PREFIX = "stored:"
 
 
 @dataclass(frozen=True)
 class Sources:
     """Where the source tables are.
 
-    ``places`` maps a table name from :mod:`orderlapse.sources.schemas` to the path of a Parquet
-    file or folder, or to ``table:<name>`` for a catalog table or view of any format. Orders and
-    calendar can therefore come from different databases. Only the tables a job reads need a place.
+    ``places`` maps a table name from :mod:`orderlapse.sources.schemas` to one of
+
+    - the path of a Parquet file or folder,
+    - ``table:<name>`` for a catalog table or view of any format,
+    - ``stored:<path>`` for the newest version of a copy that a job of this library keeps.
+
+    Orders and calendar can therefore come from different databases. Only the tables that a job
+    reads need a place.
     """
 
     spark: SparkSession
@@ -71,10 +78,12 @@ class Sources:
     def stream(self, table: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """The declared columns of a table as a stream of the files that arrive in it."""
         place, schema = self._place(table), schemas.SCHEMAS[table]
+        if self.places[table].startswith(STORED_PREFIX):
+            raise schemas.SourceError(f"{table} is replaced as a whole and cannot be streamed")
         reader = self.spark.readStream.options(**(options or {}))
         if place.startswith(CATALOG_PREFIX):
             return reader.table(place.removeprefix(CATALOG_PREFIX)).select(*schema.names)
-        if FileSystem(self.spark, place).is_file(place):
+        if is_file(self.spark, place):
             # A file stream watches a folder or a glob, so a lone file is given as a glob.
             place = f"{escape_glob(place[:-1])}[{place[-1]}]"
         return reader.schema(schema).parquet(place)
@@ -92,4 +101,7 @@ class Sources:
     def _place(self, table: str) -> str:
         if table not in self.places:
             raise schemas.SourceError(f"no place is given for the table {table}")
-        return self.places[table]
+        place = self.places[table]
+        if place.startswith(STORED_PREFIX):
+            return ReplacedTable(self.spark, place.removeprefix(STORED_PREFIX)).current_folder()
+        return place

@@ -48,6 +48,17 @@ def test_publish_from_separate_places_then_reconcile(spark, data, output, capsys
     main(["reconcile", "--output", output])
     assert "true" in capsys.readouterr().out
 
+    main(["publish", *places, "--output", output, "--report", "cancelled_orders_main"])
+    with pytest.raises(SystemExit, match="do not balance"):
+        main(["reconcile", "--output", output])
+
+
+def test_the_merged_lines_can_feed_the_reports(spark, data, output):
+    main(["merge", "--data", data, "--output", output])
+    merged = f"--source=store_order_items=stored:{output}/store_order_items"
+    main(["publish", "--data", data, merged, "--output", output, "--report=cancelled_orders_main"])
+    assert values(read_report(spark, output, "cancelled_orders_main"), "cost") == [10, 20]
+
 
 def test_a_named_query_can_be_saved(spark, data, output):
     main(["query", "daily_cost_by_reason", "--data", data, "--save", output])

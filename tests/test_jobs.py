@@ -97,7 +97,7 @@ def test_the_log_may_be_merged_in_pieces_newest_first(make_sources, awkward_fold
     with stopped_at(ITEMS):
         merge.merge_changes(older, output)
     merge.merge_changes(older, output)
-    merged = merge.merge_changes(older, output)
+    merged = merge.merge_changes(older, output).drop("loaded_at")
     assert_matches_sql(merged, awkward_folder, statement("merge_order_item_changes"))
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from orderlapse.operators.changes import apply_changes, start_tracking
+from orderlapse.operators.changes import apply_changes
 from orderlapse.operators.classify import cancelled_lines
 from orderlapse.operators.joins import broadcast_if_small
 from orderlapse.operators.reroutes import cost_by_origin_store, reroute_chains
@@ -82,7 +82,7 @@ def test_only_a_side_counted_as_small_is_broadcast(spark, final_plan, configure)
 
 
 HOT_JOINS = {
-    "merge": lambda tables: apply_changes(start_tracking(tables.items), tables.changes),
+    "merge": lambda tables: apply_changes(tables.items, tables.changes),
     "counted once": lambda tables: cost_counted_once(tables.items, PINNED),
     "origin store": lambda tables: cost_by_origin_store(
         cancelled_lines(tables.items, PINNED), reroute_chains(tables.headers)
