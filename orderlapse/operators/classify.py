@@ -5,13 +5,11 @@ is a rejection of that kind. A line cancelled after it was put out for collectio
 collected, in whichever store. A line can be both, and then counts under both reasons.
 
 The rules are plain column expressions, so one scan evaluates all of them, on a table or a stream.
-Most queries use a rule several times, so each is built once per set of parameters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +44,6 @@ def minutes_to_create(mode: str) -> Column:
     return minutes_between(F.col("order_date"), F.col("do_created"), mode)
 
 
-@cache
 def is_rejected(params: ReportParams, store: str | None = None) -> Column:
     """Whether a line was cancelled on one rejection store, by default on either."""
     return (
@@ -56,7 +53,6 @@ def is_rejected(params: ReportParams, store: str | None = None) -> Column:
     )
 
 
-@cache
 def is_not_collected(params: ReportParams) -> Column:
     """Whether a line was cancelled after units had been put out for collection."""
     return (
@@ -66,7 +62,6 @@ def is_not_collected(params: ReportParams) -> Column:
     )
 
 
-@cache
 def meets_a_rule(params: ReportParams) -> Column:
     """Whether a line has a reason. Like the rules themselves it may be null instead of false."""
     return is_rejected(params) | is_not_collected(params)
@@ -78,7 +73,6 @@ def rules_met(params: ReportParams) -> Column:
     return rejected + F.when(is_not_collected(params), 1).otherwise(0)
 
 
-@cache
 def line_reasons(params: ReportParams) -> tuple[Column, Column]:
     """A line's rejection reason and its not-collected reason; either may be null."""
     rejection = F.when(

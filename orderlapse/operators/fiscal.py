@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlapse.operators.joins import join_null_safe
 from orderlapse.sources.schemas import CALENDAR, SCHEMAS, SourceError
 
 FISCAL_WEEK = ("year", "period", "week")
@@ -42,11 +41,6 @@ def fiscal_level() -> Column:
     )
 
 
-def same_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:
-    """A join condition on two aliased frames under which off-calendar (null) keys match too."""
-    return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys]
-
-
 def require_unique_dates(calendar: DataFrame) -> None:
     """Raise ``SourceError`` if a date comes twice, which would multiply report amounts."""
     repeated = calendar.groupBy("calendar_date").count().where(F.col("count") > 1).first()
@@ -77,13 +71,11 @@ def screen_calendar(delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
     A date whose only fault is that the same row came several times is sound.
     """
     verdicts = _faults_by_date(delivered).select(
-        F.col("calendar_date").alias("judged_date"),
-        F.array_remove("faults", "repeated").alias("faults"),
+        "calendar_date", F.array_remove("faults", "repeated").alias("faults")
     )
-    judged = delivered.join(verdicts, F.col("calendar_date").eqNullSafe(F.col("judged_date")))
+    rows = join_null_safe(delivered, verdicts, ["calendar_date"])
     is_sound = F.size("faults") == 0
-    accepted = judged.where(is_sound).select(*delivered.columns).distinct()
-    return accepted, judged.where(~is_sound).drop("judged_date")
+    return rows.where(is_sound).drop("faults").distinct(), rows.where(~is_sound)
 
 
 def _faults_by_date(delivered: DataFrame) -> DataFrame:

@@ -1,13 +1,24 @@
-"""Help for joins whose sides Spark cannot size up in advance."""
+"""Help for joins on null keys, on hot keys, and with sides of unknown size."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # For rows of one or two short columns, a hash table of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
 
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``left`` with the other columns of ``right``, where null keys (off the calendar) match too."""
+    twins = {key: f"right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
 def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow frame for broadcast if counting shows it small; else the join shuffles."""
     return keys.hint("broadcast") if keys.count() <= max_rows else keys

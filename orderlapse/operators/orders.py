@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from orderlapse.functions.clock import minutes_between
 from orderlapse.functions.money import line_cost, ratio, total, total_or_zero
 from orderlapse.operators.classify import cancelled_lines, line_reasons
-from orderlapse.operators.fiscal import FISCAL_PERIOD, FISCAL_WEEK, same_keys, with_fiscal
+from orderlapse.operators.fiscal import FISCAL_PERIOD, FISCAL_WEEK, with_fiscal
+from orderlapse.operators.joins import join_null_safe
+from orderlapse.operators.percentiles import exact_percentiles
 from orderlapse.params import TODAY, ReportParams
 from orderlapse.reasons import REASONS
 
 PERIOD_AND_REASON = (*FISCAL_PERIOD, "return_reason")
+MINUTES_PER_DAY = 24 * 60
 
 
 def order_outcomes(items: DataFrame, params: ReportParams = TODAY) -> DataFrame:
@@ -95,12 +98,7 @@ def audit_sample(lines: DataFrame, calendar: DataFrame, size: int = 20, seed: in
     # Counting by way of the cost keeps both uses of `orders` alike, so they share one shuffle.
     order_count = F.count("cost") + F.count_if(F.col("cost").isNull())
     sizes = orders.groupBy(*stratum).agg(order_count.alias("stratum_orders"))
-    return (
-        drawn.alias("drawn")
-        .join(sizes.alias("sizes"), same_keys("drawn", "sizes", stratum))
-        .select("drawn.*", "stratum_orders")
-        .drop("place")
-    )
+    return join_null_safe(drawn.drop("place"), sizes, stratum)
 
 
 def wait_percentiles(
@@ -109,28 +107,10 @@ def wait_percentiles(
     params: ReportParams = TODAY,
     percents: Sequence[int] = (50, 90, 99),
 ) -> DataFrame:
-    """Exact percentiles of the minutes from order to cancellation, per fiscal period and reason.
-
-    They are read off a histogram with one row per distinct wait. Its size is bound by the minutes
-    that history spans, however many lines there are.
-    """
+    """Exact percentiles of the minutes from order to cancellation, per period and reason."""
     ordered = items.where(F.col("order_date").isNotNull())
-    lines = cancelled_lines(ordered, params, keep=["order_date", "do_cancelled"])
-    wait = minutes_between(F.col("order_date"), F.col("do_cancelled")).alias("wait")
-    histogram = with_fiscal(lines, calendar).groupBy(*PERIOD_AND_REASON, wait).count()
-
-    by_wait = Window.partitionBy(*PERIOD_AND_REASON).orderBy("wait")
-    whole_group = by_wait.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cumulated = histogram.withColumns(
-        {"covered": F.sum("count").over(by_wait), "line_count": F.sum("count").over(whole_group)}
-    )
-    covered, line_count = F.col("covered"), F.col("line_count")
-    return cumulated.groupBy(*PERIOD_AND_REASON, "line_count").agg(
-        *(
-            F.min(F.when(covered * 100 >= line_count * percent, F.col("wait"))).alias(
-                f"p{percent}_minutes"
-            )
-            for percent in percents
-        ),
-        F.max("wait").alias("max_minutes"),
-    )
+    lines = with_fiscal(cancelled_lines(ordered, params, ["order_date", "do_cancelled"]), calendar)
+    wait = minutes_between(F.col("order_date"), F.col("do_cancelled"))
+    wanted = {f"p{percent}_minutes": percent for percent in percents} | {"max_minutes": 100}
+    found = exact_percentiles(lines, PERIOD_AND_REASON, wait, wanted, band=MINUTES_PER_DAY)
+    return found.withColumnRenamed("row_count", "line_count")

@@ -11,7 +11,8 @@ from orderlapse.functions.series import sigma_clip, smoothed_before
 from orderlapse.operators.activity import PACKED, count_orders, header_activity
 from orderlapse.operators.classify import not_collected_lines
 from orderlapse.operators.daily import daily_cost_by_reason
-from orderlapse.operators.fiscal import FISCAL_PERIOD, same_keys, with_fiscal
+from orderlapse.operators.fiscal import FISCAL_PERIOD, with_fiscal
+from orderlapse.operators.joins import join_null_safe
 from orderlapse.params import TODAY, ReportParams
 
 
@@ -30,11 +31,7 @@ def not_collected_ranking(
     )
     packings = header_activity(headers, params, [PACKED], keep=["str_id"])
     packed = count_orders(with_fiscal(packings, calendar, "day"), keys, [PACKED])
-    stores = (
-        lost.alias("lost")
-        .join(packed.alias("packed"), same_keys("lost", "packed", keys), "left")
-        .select("lost.*", F.zeroifnull("packed_orders").alias("packed_orders"))
-    )
+    stores = join_null_safe(lost, packed, keys, "left").fillna({"packed_orders": 0})
     by_cost = Window.partitionBy(*FISCAL_PERIOD).orderBy(F.desc("cost"))
     return stores.withColumns(
         {

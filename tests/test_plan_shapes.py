@@ -29,6 +29,7 @@ SCANS = {
     "cancellation_development": (1, 0),
     "top_cancelled_orders": (1, 0),
     "audit_sample_by_reason": (1, 0),
+    "time_to_cancel_percentiles": (1, 0),
     "store_reroute_flows": (0, 1),
     "daily_packing_backlog": (0, 1),
     "daily_cost_forecast": (1, 0),
