@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # For rows of one or two short columns, a hash table of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
@@ -13,7 +14,7 @@ BROADCAST_ROWS = 1_000_000
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``left`` with the other columns of ``right``, where null keys (off the calendar) match too."""
+    """``left`` with the other columns of ``right``, where off-calendar (null) keys match too."""
     twins = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
