@@ -11,7 +11,7 @@ from orderlapse.operators import classify
 from orderlapse.params import TODAY, ReportParams
 from orderlapse.reasons import CC_FREE, CC_STORE, HD_STORE, NOT_COLLECTED, UPFRONT
 from orderlapse.sources.tables import Sources
-from tests.compare import assert_same_frames, values
+from tests.compare import assert_same_frames, assert_same_rows, values
 from tests.rows import item, uncollected
 
 AUGUST = ReportParams(as_of=date(2020, 8, 1))
@@ -94,8 +94,20 @@ def test_one_pass_serves_every_reporting_day(spark, awkward_folder, as_of):
     assert_same_frames(due.select(expected.columns), expected)
 
 
+def test_the_lines_are_those_of_the_three_rules_and_only_grow_with_as_of(spark, awkward_folder):
+    items = Sources.in_folder(spark, awkward_folder).items
+    params = TODAY.on(date(2022, 2, 1))
+    lines = classify.cancelled_lines(items, params, keep=["line_id"])
+    rules = classify.home_delivery_lines, classify.click_collect_lines, classify.not_collected_lines
+    by_rule = [row for rule in rules for row in rule(items, params).select(lines.columns).collect()]
+    assert_same_rows(lines.collect(), by_rule)
+
+    next_day = classify.cancelled_lines(items, TODAY.on(date(2022, 2, 2)), keep=["line_id"])
+    assert lines.exceptAll(next_day).isEmpty() and next_day.count() > len(by_rule)
+
+
 @pytest.mark.parametrize(
-    "setting", [{"minute_mode": "rounded"}, {"long_span": 0}, {"click_collect_store": "9999"}]
+    "setting", [{"minute_mode": "nearest"}, {"long_span": 0}, {"click_collect_store": "9999"}]
 )
 def test_senseless_settings_are_refused(setting):
     with pytest.raises(ValueError):

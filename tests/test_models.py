@@ -1,6 +1,7 @@
 """The models: accuracy on held-out rows, no leaks from the outcome, and planted patterns."""
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -14,7 +15,7 @@ from orderlapse.plans import PINNED, predictions
 from orderlapse.plans.sql import statement
 from orderlapse.reasons import UPFRONT
 from orderlapse.sources.tables import Sources
-from tests.compare import assert_matches_sql, assert_same_frames, values
+from tests.compare import assert_matches_sql, assert_same_frames, sql_rows, values
 from tests.rows import header, item, uncollected
 
 APRIL = date(2022, 4, 1)
@@ -165,3 +166,20 @@ def test_a_lasting_change_is_a_level_shift_and_a_spike_is_not(make_sources):
         (1, date(2020, 6, 29), date(2020, 8, 7), 1.2),
         (2, date(2020, 8, 8), date(2020, 10, 6), 3.0),
     ]
+
+
+@pytest.mark.parametrize("data", ["sample_folder", "awkward_folder"])
+def test_segments_cover_every_day_and_carry_its_orders(spark, request, data):
+    folder = request.getfixturevalue(data)
+    sql = "SELECT DISTINCT return_reason, cancelled_date, external_order_id FROM {{reported_lines}}"
+    orders = Counter(row[:2] for row in sql_rows(folder, sql))
+    segments = sorted(predictions.cancellation_level_shifts(spark, folder).collect())
+    assert [row.segment_number for row in segments] == [1, 2, 3, 4, 5, 6] * 5
+
+    covered = []
+    for reason, _, first, last, mean in segments:
+        days = [first + timedelta(n) for n in range((last - first).days + 1)]
+        assert len(days) >= 28
+        assert mean == pytest.approx(sum(orders[reason, day] for day in days) / len(days))
+        covered += days
+    assert covered == [date(2020, 6, 29) + timedelta(n) for n in range(838)] * 5
