@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from orderlapse.jobs import backfill, export, ingest, merge, publish, refresh, restate, sketch
+from orderlapse.jobs.views import register_views
 from orderlapse.operators.sketches import orders_by_fiscal_level
 from orderlapse.params import MINUTE_MODES, TODAY, ReportParams
 from orderlapse.plans.catalog import named_queries
@@ -77,6 +78,8 @@ def build_parser() -> ArgumentParser:
     command = add("publish", _publish)
     command.add_argument("--report", action="append", choices=REPORT_NAMES, help="default: all")
     command.add_argument("--database", help="also show the reports in this catalog database")
+    command = add("views", _views, stores=False)
+    command.add_argument("--database", required=True, help="the catalog database to put them in")
     add("reconcile", _reconcile)
     add("refresh", _refresh)
     command = add("backfill", _backfill)
@@ -140,6 +143,12 @@ def _publish(sources: Sources, params: ReportParams, args: Namespace) -> DataFra
     return publish.publish_reports(sources, args.output, params, names, args.database)
 
 
+def _views(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame:
+    """Define the seven reports as lasting views that follow the source tables."""
+    register_views(sources, params, args.database)
+    return sources.spark.sql(f"SHOW VIEWS IN {args.database}")
+
+
 def _reconcile(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame:
     """Tie the published reports' amounts to each other; fail if a week does not balance."""
     weeks = publish.reconcile_published(sources.spark, args.output).orderBy("year", "week")
@@ -209,5 +218,5 @@ def _query(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame
 
 def _sql(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame:
     """Run a SQL statement over the seven report views."""
-    publish.register_views(sources, params)
+    register_views(sources, params)
     return sources.spark.sql(args.statement)

@@ -1,4 +1,4 @@
-"""Handing the reports to their readers, as views or as stored tables."""
+"""Handing the reports to their readers as stored tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from orderlapse.functions.money import MONEY, total
 from orderlapse.operators.fiscal import require_unique_dates
 from orderlapse.operators.quality import reconcile
 from orderlapse.params import TODAY, ReportParams
-from orderlapse.reporting import AMOUNT_COLUMNS, REPORT_NAMES, Reports, SharedReports
+from orderlapse.reporting import AMOUNT_COLUMNS, REPORT_NAMES, SharedReports
 from orderlapse.session import run_together
 from orderlapse.sources.schemas import CALENDAR, HEADERS, ITEMS
 from orderlapse.sources.stored import ReplacedTable
@@ -28,39 +28,6 @@ RECONCILED_REPORTS = (
 )
 
 
-def register_views(
-    sources: Sources, params: ReportParams = TODAY, names: Sequence[str] = REPORT_NAMES
-) -> dict[str, DataFrame]:
-    """Define each report as a view under its name, replacing any earlier definition.
-
-    The views store no rows. Without a fixed ``as_of`` they move on to each new day by themselves.
-    As with any file-backed table, ``REFRESH TABLE <view>`` makes Spark look for new source files.
-    """
-    reports = Reports(sources, params)
-    views = {name: reports[name] for name in names}
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
-
-
-def describe_views(spark: SparkSession, names: Sequence[str] = REPORT_NAMES) -> DataFrame:
-    """One row per view and column, with the view's rows and how many of them fill the column."""
-
-    def describe(name: str) -> DataFrame:
-        view = spark.table(name)
-        filled = F.map_from_arrays(F.lit(view.columns), F.array(*map(F.count, view.columns)))
-        counts = view.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-        return counts.select("row_count", F.posexplode("filled")).select(
-            F.lit(name).alias("view_name"),
-            (F.col("pos") + 1).alias("column_position"),
-            F.col("key").alias("column_name"),
-            "row_count",
-            F.col("value").alias("filled_rows"),
-        )
-
-    return reduce(DataFrame.unionByName, map(describe, names))
-
-
 def publish_reports(
     sources: Sources,
     output: str,

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlapse.jobs import publish
+from orderlapse.jobs import publish, views
 from orderlapse.params import ReportParams
 from orderlapse.plans import PINNED
+from orderlapse.reporting import Reports
 from orderlapse.sources.scratch import scratch_folder
 from orderlapse.sources.tables import Sources
 
@@ -72,8 +73,7 @@ def register_report_views(
 ) -> DataFrame:
     """Define all seven views and describe their columns as a reader finds them."""
     tables = Sources.in_folder(spark, folder)
-    publish.register_views(tables, params)
-    return publish.describe_views(spark)
+    return views.describe_views(spark, views.register_views(tables, params))
 
 
 def publish_all_reports(
@@ -93,4 +93,6 @@ def reconcile_reports(spark: SparkSession, folder: str, params: ReportParams = P
 
 
 def _as_view(tables: Sources, params: ReportParams, name: str) -> DataFrame:
-    return publish.register_views(tables, params, [name])[name]
+    report = Reports(tables, params)[name]
+    report.createOrReplaceTempView(name)
+    return report

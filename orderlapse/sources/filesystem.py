@@ -41,6 +41,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(path.split("/")[-depth:]) for path in paths]
 
 
+def parquet_in_sql(spark: SparkSession, path: str) -> str:
+    """The name under which SQL in any session finds the Parquet files at ``path``."""
+    files, location = _locate(spark, path)
+    return "parquet.`{}`".format(files.makeQualified(location).toString().replace("`", "``"))
+
+
 def escape_glob(path: str) -> str:
     """``path`` with every character that a glob would interpret made literal."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

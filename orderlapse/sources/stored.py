@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlapse.sources.filesystem import NewFolder, find
+from orderlapse.sources.filesystem import NewFolder, find, parquet_in_sql
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -100,8 +100,8 @@ class ReplacedTable(StoredTable):
 
     def expose(self, view: str) -> None:
         """Point a lasting catalog view at the current version, for readers that speak SQL."""
-        folder = self.current_folder().replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+        folder = parquet_in_sql(self.spark, self.current_folder())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {folder}")
 
 
 class AppendedTable(StoredTable):

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlapse.sources import schemas
-from orderlapse.sources.filesystem import escape_glob, is_file
+from orderlapse.sources.filesystem import escape_glob, is_file, parquet_in_sql
 from orderlapse.sources.stored import ReplacedTable
 
 CATALOG_PREFIX = "table:"
@@ -88,6 +88,13 @@ class Sources:
             place = f"{escape_glob(place[:-1])}[{place[-1]}]"
         return reader.schema(schema).parquet(place)
 
+    def sql_name(self, table: str) -> str:
+        """What a SQL statement calls the table; for a ``stored:`` copy, its present version."""
+        place = self._place(table)
+        if place.startswith(CATALOG_PREFIX):
+            return place.removeprefix(CATALOG_PREFIX)
+        return parquet_in_sql(self.spark, place)
+
     def check(self, *tables: str) -> None:
         """Raise ``SourceError`` unless the tables are stored with their declared columns."""
         for table in tables:

@@ -70,6 +70,12 @@ def test_sql_runs_over_the_views(data, capsys):
     assert "20.00" in capsys.readouterr().out
 
 
+def test_views_can_be_put_in_a_database(spark, data):
+    spark.sql("CREATE DATABASE from_cli")
+    main(["views", "--database", "from_cli", "--data", data])
+    assert values(spark.table("from_cli.cancelled_orders_dim"), "week") == [1, 6]
+
+
 def test_a_missing_source_is_explained(spark, output, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["publish", "--output", output])

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from orderlapse.jobs.views import register_views
 from orderlapse.operators.changes import apply_changes
 from orderlapse.operators.classify import cancelled_lines
 from orderlapse.operators.joins import broadcast_if_small
@@ -11,6 +12,7 @@ from orderlapse.operators.reroutes import cost_by_origin_store, reroute_chains
 from orderlapse.operators.sensitivity import cost_counted_once
 from orderlapse.plans import PINNED
 from orderlapse.plans.catalog import named_queries
+from orderlapse.sources.tables import Sources
 from tests.rows import add_rows, change, header, item
 
 QUERIES = named_queries()
@@ -65,6 +67,13 @@ def test_the_upfront_report_reads_only_its_rows_and_columns(spark, sample_folder
     assert not re.search("modification_description|ship_status|do_packing|line_id", plan)
 
 
+def test_views_scan_the_lines_once_with_the_bounds_pushed_down(spark, sample_folder, final_plan):
+    for view in register_views(Sources.in_folder(spark, sample_folder)):
+        plan = final_plan(spark.table(view))
+        assert plan.count("store_order_items.parquet") == plan.count("LessThan(do_cancelled,") == 1
+        assert not re.search("line_id|loaded_at|Cartesian|NestedLoop", plan)
+
+
 def test_the_calendar_is_broadcast_on_its_size(spark, sample_folder, final_plan):
     plan = final_plan(QUERIES["fiscal_calendar_join"](spark, sample_folder))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
