@@ -78,6 +78,7 @@ def non_collection_risk(
         .agg(
             F.min("do_created").alias("created_at"),
             (F.count_if(is_not_collected(params)) > 0).alias("not_collected"),
+            # As a number, because the minimum of a text would make this aggregate sort its rows.
             F.min(F.xxhash64("str_id")).alias("store"),
             *_basket_bands(),
         )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from orderlapse.operators import daily, reports
@@ -84,15 +82,15 @@ class Reports:
 class SharedReports(Reports):
     """For making several reports together: one scan of each large table serves all seven.
 
-    The daily figures are computed on first use and kept, so the reports also agree with each
-    other if the sources change meanwhile.
+    The daily figures are computed at once and kept, so the reports also agree with each other
+    if the sources change meanwhile.
     """
 
-    @cached_property
-    def _all_figures(self) -> DataFrame:
+    def __init__(self, sources: Sources, params: ReportParams = TODAY) -> None:
+        super().__init__(sources, params)
         cancellations = daily.daily_cancellations(self._lines(CANCELLED), with_reasons=True)
-        return materialize(
-            daily.daily_figures(cancellations, self.sources.headers, self.params, [PACKED, CREATED])
+        self._all_figures = materialize(
+            daily.daily_figures(cancellations, sources.headers, params, [PACKED, CREATED])
         )
 
     def _costs(self) -> DataFrame:
