@@ -17,7 +17,16 @@ from orderlapse.params import MINUTE_MODES, TODAY, ReportParams
 from orderlapse.plans.catalog import named_queries
 from orderlapse.reporting import REPORT_NAMES
 from orderlapse.session import build_session
-from orderlapse.sources.schemas import SCHEMAS, SourceError
+from orderlapse.sources.schemas import (
+    CALENDAR,
+    CHANGES,
+    DELIVERED_CALENDAR,
+    HEADERS,
+    ITEMS,
+    LANDING,
+    SCHEMAS,
+    SourceError,
+)
 from orderlapse.sources.tables import Sources
 from orderlapse.streaming.base import StreamJob
 from orderlapse.streaming.corrections import CorrectedCostStream
@@ -57,19 +66,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         minute_mode=args.minute_mode,
     )
     try:
+        sources.check(*args.checked)
         args.run(sources, params, args).show(args.show, truncate=False)
     except (SourceError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
 def build_parser() -> ArgumentParser:
-    """The parser, with a subcommand per job."""
+    """The parser, with a subcommand per job that names the tables to check before it runs."""
     parser = ArgumentParser(prog="orderlapse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Command, stores: bool = True) -> ArgumentParser:
+    def add(name: str, run: Command, *checked: str, stores: bool = True) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, checked=checked)
         _add_shared_options(command)
         if stores:
             command.add_argument("--output", required=True, help="folder of the stored tables")
@@ -78,19 +88,19 @@ def build_parser() -> ArgumentParser:
     command = add("publish", _publish)
     command.add_argument("--report", action="append", choices=REPORT_NAMES, help="default: all")
     command.add_argument("--database", help="also show the reports in this catalog database")
-    command = add("views", _views, stores=False)
+    command = add("views", _views, ITEMS, HEADERS, CALENDAR, stores=False)
     command.add_argument("--database", required=True, help="the catalog database to put them in")
     add("reconcile", _reconcile)
-    add("refresh", _refresh)
-    command = add("backfill", _backfill)
+    add("refresh", _refresh, ITEMS, CALENDAR)
+    command = add("backfill", _backfill, ITEMS, HEADERS, CALENDAR)
     command.add_argument("dates", nargs="+", type=date.fromisoformat, help="the as-of dates")
     command.add_argument("--rebuild", action="store_true", help="also redo finished snapshots")
-    command = add("export", _export)
+    command = add("export", _export, ITEMS, CALENDAR)
     command.add_argument("--period", action="append", type=_period, help="YEAR-PERIOD or 'none'")
-    add("ingest", _ingest)
-    add("merge", _merge)
-    add("restate", _restate)
-    add("sketch", _sketch)
+    add("ingest", _ingest, LANDING)
+    add("merge", _merge, ITEMS, CHANGES)
+    add("restate", _restate, ITEMS, HEADERS, CALENDAR, DELIVERED_CALENDAR)
+    add("sketch", _sketch, ITEMS, CALENDAR)
     command = add("stream", _stream)
     command.add_argument("table", choices=STREAMS)
     command.add_argument("--every", help="batch interval, e.g. '5 minutes'; default: catch up once")
@@ -99,7 +109,7 @@ def build_parser() -> ArgumentParser:
     names = sorted(named_queries())
     command.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
     command.add_argument("--save", help="a new folder to write the result to")
-    command = add("sql", _sql, stores=False)
+    command = add("sql", _sql, ITEMS, HEADERS, CALENDAR, stores=False)
     command.add_argument("statement")
     return parser
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlapse.functions.money import MONEY, total
-from orderlapse.operators.fiscal import require_unique_dates
 from orderlapse.operators.quality import reconcile
 from orderlapse.params import TODAY, ReportParams
 from orderlapse.reporting import AMOUNT_COLUMNS, REPORT_NAMES, SharedReports
@@ -42,7 +41,6 @@ def publish_reports(
     """
     spark = sources.spark
     sources.check(ITEMS, HEADERS, CALENDAR)
-    require_unique_dates(sources.calendar)
     reports = SharedReports(sources, params)
 
     def store(name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlapse.operators.joins import join_null_safe
-from orderlapse.sources.schemas import CALENDAR, SCHEMAS, SourceError
+from orderlapse.sources.schemas import CALENDAR, SCHEMAS
 
 FISCAL_WEEK = ("year", "period", "week")
 FISCAL_PERIOD = ("year", "period")
@@ -41,13 +41,6 @@ def fiscal_level() -> Column:
     )
 
 
-def require_unique_dates(calendar: DataFrame) -> None:
-    """Raise ``SourceError`` if a date comes twice, which would multiply report amounts."""
-    repeated = calendar.groupBy("calendar_date").count().where(F.col("count") > 1).first()
-    if repeated:
-        raise SourceError(f"{CALENDAR} holds {repeated.calendar_date} more than once")
-
-
 def calendar_faults(delivered: DataFrame) -> DataFrame:
     """One row per date and fault of a delivered calendar, with the date's number of rows."""
     date = F.col("calendar_date")

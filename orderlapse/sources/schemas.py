@@ -1,7 +1,9 @@
-"""Names and declared schemas of the source tables."""
+"""Names and declared schemas of the source tables, and the checks that they are kept to."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -86,3 +88,10 @@ def check_schema(table: str, found: StructType) -> None:
     ]
     if problems:
         raise SourceError(f"{table}: " + "; ".join(problems))
+
+
+def check_unique_dates(calendar: DataFrame) -> None:
+    """Raise if a date comes twice, which would multiply report amounts."""
+    repeated = calendar.groupBy("calendar_date").count().where(F.col("count") > 1).first()
+    if repeated:
+        raise SourceError(f"{CALENDAR} holds {repeated.calendar_date} more than once")

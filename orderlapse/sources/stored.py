@@ -36,7 +36,8 @@ class StoredTable:
 
     def versions(self, before: int | None = None) -> dict[int, str]:
         """The folder of each finished version below ``before``, oldest first."""
-        names = (marker.split("/")[0] for marker in find(self.spark, self.path, "v*-*/_SUCCESS"))
+        markers = find(self.spark, self.path, "v[0-9]*-*/_SUCCESS")
+        names = (marker.split("/")[0] for marker in markers)
         numbered = sorted((int(name[1:].split("-")[0]), name) for name in names)
         return {n: f"{self.path}/{name}" for n, name in numbered if before is None or n < before}
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderlapse.sources import schemas
 from orderlapse.sources.filesystem import escape_glob, is_file, parquet_in_sql
@@ -73,7 +74,7 @@ class Sources:
         place, schema = self._place(table), schemas.SCHEMAS[table]
         if place.startswith(CATALOG_PREFIX):
             return self.spark.table(place.removeprefix(CATALOG_PREFIX)).select(*schema.names)
-        return self.spark.read.schema(schema).parquet(place)
+        return self.spark.read.schema(schema).parquet(place).select(*schema.names)
 
     def stream(self, table: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """The declared columns of a table as a stream of the files that arrive in it."""
@@ -86,7 +87,7 @@ class Sources:
         if is_file(self.spark, place):
             # A file stream watches a folder or a glob, so a lone file is given as a glob.
             place = f"{escape_glob(place[:-1])}[{place[-1]}]"
-        return reader.schema(schema).parquet(place)
+        return reader.schema(schema).parquet(place).select(*schema.names)
 
     def sql_name(self, table: str) -> str:
         """What a SQL statement calls the table; for a ``stored:`` copy, its present version."""
@@ -96,14 +97,24 @@ class Sources:
         return parquet_in_sql(self.spark, place)
 
     def check(self, *tables: str) -> None:
-        """Raise ``SourceError`` unless the tables are stored with their declared columns."""
+        """Raise ``SourceError`` if a table's columns are not as declared, or a date comes twice.
+
+        Reading alone would not notice: a column missing from a Parquet file reads as null.
+        """
         for table in tables:
-            place = self._place(table)
-            if place.startswith(CATALOG_PREFIX):
-                stored = self.spark.table(place.removeprefix(CATALOG_PREFIX))
-            else:
-                stored = self.spark.read.parquet(place)
-            schemas.check_schema(table, stored.schema)
+            schemas.check_schema(table, self._stored_schema(table))
+            if table == schemas.CALENDAR:
+                schemas.check_unique_dates(self.calendar)
+
+    def _stored_schema(self, table: str) -> StructType:
+        place = self._place(table)
+        if place.startswith(CATALOG_PREFIX):
+            return self.spark.table(place.removeprefix(CATALOG_PREFIX)).schema
+        in_files = self.spark.read.parquet(place, recursiveFileLookup=True).schema
+        # The other columns may be in folder names, which have no type but the declared one.
+        others = [field for field in schemas.SCHEMAS[table] if field.name not in in_files.names]
+        present = self.spark.read.parquet(place).columns if others else []
+        return StructType([*in_files, *(field for field in others if field.name in present)])
 
     def _place(self, table: str) -> str:
         if table not in self.places:

@@ -80,3 +80,11 @@ def test_a_missing_source_is_explained(spark, output, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["publish", "--output", output])
     assert "no place is given for the table store_order_items" in capsys.readouterr().err
+
+
+def test_a_job_refuses_a_table_with_the_wrong_columns(data, output, capsys):
+    mixed_up = f"--source=store_order_items={data}/store_orders.parquet"
+    with pytest.raises(SystemExit, match="1"):
+        main(["refresh", "--data", data, mixed_up, "--output", output])
+    assert "do_cancelled should be timestamp_ntz but is missing" in capsys.readouterr().err
+    assert not Path(output).exists()

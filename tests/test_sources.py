@@ -10,7 +10,7 @@ from orderlapse.sources.schemas import CALENDAR, HEADERS, ITEMS, SourceError
 from orderlapse.sources.scratch import materialize, shared_folder
 from orderlapse.sources.stored import AppendedTable, PartitionedTable, ReplacedTable
 from orderlapse.sources.tables import Sources
-from tests.compare import values
+from tests.compare import assert_same_frames, values
 from tests.rows import item
 
 
@@ -36,6 +36,14 @@ def test_the_check_names_missing_and_mistyped_columns(spark, make_sources, outpu
         Sources(spark, {ITEMS: output}).check(ITEMS)
 
 
+def test_the_check_accepts_a_table_partitioned_by_load(spark, make_sources, output):
+    items = make_sources(store_order_items=[item()]).items
+    items.write.partitionBy("loaded_at", "str_id").parquet(output)
+    partitioned = Sources(spark, {ITEMS: output})
+    partitioned.check(ITEMS)
+    assert_same_frames(partitioned.items, items)
+
+
 def test_a_failed_write_leaves_the_old_table(spark, output):
     ReplacedTable(spark, output).replace(spark.range(2))
     with pytest.raises(Exception, match="stop"):
