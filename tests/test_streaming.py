@@ -94,6 +94,16 @@ def test_a_catalog_table_can_be_streamed(spark, make_sources, output):
     assert values(stream.catch_up(), "line_id") == [7]
 
 
+def test_a_partitioned_table_can_be_streamed(spark, make_sources, output, tmp_path):
+    loads = str(tmp_path / "loads")
+    stream = CancelledLinesStream(Sources(spark, {ITEMS: loads}), output)
+    for hour in (13, 14):
+        load = make_sources(store_order_items=[item(loaded_at=datetime(2020, 7, 1, hour))]).items
+        load.write.partitionBy("loaded_at", "str_id").parquet(loads, mode="append")
+        stream.catch_up()
+    assert values(stream.read(), "str_id", "cost") == [("9999", 10)] * 2
+
+
 def test_a_running_stream_without_as_of_keeps_todays_rows(spark, make_sources, output):
     sources = make_sources(store_order_items=[item(do_cancelled=datetime.now() + timedelta(1))])
     report = MainReportStream(sources, output)
