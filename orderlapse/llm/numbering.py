@@ -49,7 +49,8 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> Numbere
 
 def row_hash(frame: DataFrame) -> Column:
     """A hash of a row's values, maps aside, for breaking ties the same way in every run."""
-    plain = [frame[n] for n, (_, kind) in enumerate(frame.dtypes) if "map<" not in kind]
+    names = (name.replace("`", "``") for name, kind in frame.dtypes if "map<" not in kind)
+    plain = [F.col(f"`{name}`") for name in names]
     return F.xxhash64(*plain, *(column.isNull() for column in plain))
 
 
