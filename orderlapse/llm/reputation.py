@@ -8,9 +8,10 @@ none is judged by its relatives, as far as relatives have proved to be alike.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from statistics import NormalDist
+from collections.abc import Collection, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,29 +56,35 @@ def host_reputation(
         parents = beliefs.select(LEVELS[step + 1], "alpha", "beta")
         beliefs = _update(tallies[step].join(parents, LEVELS[step + 1]), spreads[step])
 
-    alpha, beta = F.col("alpha"), F.col("beta")
-    return beliefs.select(
+    @F.arrow_udf("lower_bound double, upper_bound double")
+    def credible_bounds(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        ends = beta_quantiles(alphas.to_numpy(), betas.to_numpy(), (1 - confidence, confidence))
+        return pa.StructArray.from_arrays(list(ends), ["lower_bound", "upper_bound"])
+
+    return beliefs.withColumn("bounds", credible_bounds("alpha", "beta")).select(
         *LEVELS[:-1],
         F.col("n").alias("n_labelled"),
         good.alias("n_good"),
-        (alpha / (alpha + beta)).alias("good_share"),
-        beta_quantile(alpha, beta, 1 - confidence).alias("lower_bound"),
-        beta_quantile(alpha, beta, confidence).alias("upper_bound"),
+        (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("good_share"),
+        "bounds.*",
     )
 
 
-def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A quantile of the beta distribution, to about 0.01 for parameters of 1 or more.
+def beta_quantiles(alpha: np.ndarray, beta: np.ndarray, shares: Sequence[float]) -> np.ndarray:
+    """For each of ``shares``, that quantile of each beta distribution, to about 0.001.
 
-    This is formula 26.5.22 of Abramowitz and Stegun's Handbook of Mathematical Functions.
+    The density is integrated over the log-odds, where it is smooth for any parameters, on a grid
+    that is fine at the mode and widens towards the tails.
     """
-    deviate = NormalDist().inv_cdf(1 - probability)
-    curve = (deviate**2 - 3) / 6
-    first, second = 1 / (2 * alpha - 1), 1 / (2 * beta - 1)
-    mean = 2 / (first + second)
-    shift = deviate * F.sqrt(mean + curve) / mean
-    skew = (second - first) * (curve + 5 / 6 - 2 / (3 * mean))
-    return alpha / (alpha + beta * F.exp(2 * (shift - skew)))
+    quantiles = np.empty((len(shares), len(alpha)))
+    steps = np.sinh(np.linspace(-8, 8, 801))
+    for row, (a, b) in enumerate(zip(alpha, beta)):
+        edges = np.log(a / b) + steps * np.sqrt(1 / a + 1 / b)
+        middles = (edges[1:] + edges[:-1]) / 2
+        log_density = a * middles - (a + b) * np.logaddexp(0, middles)
+        mass = np.cumsum(np.exp(log_density - log_density.max()) * np.diff(edges))
+        quantiles[:, row] = np.interp(shares, mass / mass[-1], edges[1:])
+    return np.exp(-np.logaddexp(0, -quantiles))
 
 
 def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
@@ -137,9 +144,4 @@ def _update(children: DataFrame, spread: float) -> DataFrame:
     good, bad = F.col("good"), F.col("n") - F.col("good")
     alpha, beta = F.col("alpha") - good * _worth(spread), F.col("beta") - bad * _worth(spread)
     kept = (1 - spread) / (1 + spread * (alpha + beta))
-    return children.withColumns(
-        {
-            "alpha": F.greatest(alpha * kept + good, F.lit(1.0)),
-            "beta": F.greatest(beta * kept + bad, F.lit(1.0)),
-        }
-    )
+    return children.withColumns({"alpha": alpha * kept + good, "beta": beta * kept + bad})
