@@ -96,7 +96,7 @@ class MergedShards:
         return 1 << (len(self._blocks) - 1)
 
     def common_prefixes(self, at_least: int = 1) -> np.ndarray:
-        """The bytes that each suffix shares with the next, up to ``depth``; 0 below ``at_least``."""
+        """The bytes each suffix shares with the next, up to ``depth``; 0 below ``at_least``."""
         sure = self._same_block_as_next(len(self._blocks) - 1)
         pairs = np.flatnonzero(self._same_block_as_next(at_least.bit_length() - 1) & ~sure)
         upper, lower = self.interleave[pairs], self.interleave[pairs + 1]

@@ -125,7 +125,7 @@ class _Numbering:
 
 
 def _visit(element: Element, outer: _Box, styles: Styles) -> Iterator[tuple[Element, _Box]]:
-    """Lay out one element, handing each child element to the caller at the point where it stands."""
+    """Lay out one element, handing each child element to the caller where it stands."""
     tag, style = element.tag, _style(element, styles)
     if _is_hidden(element, style):
         return
@@ -214,7 +214,8 @@ def _table_lines(rows: list[list[_Cell]]) -> Iterator[str]:
 
     edges = [0]
     for stop in range(1, len(free_from) + 1):
-        edges.append(max([edges[-1], *(edges[at] + width + COLUMN_GAP for at, width in needs[stop])]))
+        reached = (edges[start] + width + COLUMN_GAP for start, width in needs[stop])
+        edges.append(max([edges[-1], *reached]))
 
     for row in placed:
         parts: dict[int, list[str]] = defaultdict(list)
@@ -243,7 +244,7 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 
 def _simple_rules(sheets: list[str]) -> Styles:
-    """What the page's own style sheets declare for each selector, outside ``@media`` and its like."""
+    """What a page's style sheets declare for each selector, outside ``@media`` and its like."""
     rules: Styles = {}
     for sheet in sheets:
         depth, selectors = 0, ""

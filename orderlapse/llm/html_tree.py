@@ -98,7 +98,7 @@ def parse(html: str) -> Page:
 
 
 class _Builder:
-    """The stack of open elements. ``depths`` says where each tag is open, and where any block is."""
+    """The stack of open elements. ``depths`` says where each tag, and any block, is open."""
 
     def __init__(self) -> None:
         self.stack = [Element("document", {}, [])]

@@ -184,7 +184,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _rotation(vectors: DataFrame) -> _Rotation:
-    """The singular vectors of all rows, from their Gram matrix, which Spark adds up cell by cell."""
+    """The singular vectors of all rows, from their Gram matrix, which Spark adds up by cell."""
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
 
     def gram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

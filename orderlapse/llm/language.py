@@ -35,7 +35,8 @@ class LanguageModel:
         for slab in slabs([len(text) + WINDOW_TEXT for text in texts], SLAB_BYTES):
             windows, counts = cut_windows(texts[slab])
             letters = np.count_nonzero(LETTER_BYTES.take(windows), axis=1, keepdims=True)
-            votes = np.add.reduceat(self.network.predict(windows) * letters, offsets_of(counts)[:-1])
+            weighted = self.network.predict(windows) * letters
+            votes = np.add.reduceat(weighted, offsets_of(counts)[:-1])
             result[slab] = votes / np.maximum(votes.sum(axis=1, keepdims=True), 1e-9)
         return result
 

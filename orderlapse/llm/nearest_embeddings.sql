@@ -3,8 +3,8 @@ WITH vectors AS (
     FROM embeddings
     WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
-    SELECT q.vec_id AS query_id, v.vec_id,
-           coalesce(list_sum(list_transform(list_zip(q.vector, v.vector), lambda p: p[1] * p[2])), 0) AS score
+    SELECT q.vec_id AS query_id, v.vec_id, list_zip(q.vector, v.vector) AS pairs,
+           coalesce(list_sum(list_transform(pairs, lambda p: p[1] * p[2])), 0) AS score
     FROM vectors q JOIN vectors v ON v.vec_id <> q.vec_id
     WHERE q.vec_id % 50 = 0
 )

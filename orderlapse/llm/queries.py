@@ -51,7 +51,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document that holds a benchmark item, whole or edited, with the item and the place."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    documents = read_table(spark, folder, "documents")
+    return find_leaks(documents, read_table(spark, folder, "benchmark"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select(
         "vec_id", quantize(F.col("embedding"), 256).alias("vector")
     )
-    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5, skip_own_id=True)
+    asked = vectors.where(F.col("vec_id") % 50 == 0)
+    return top_inner_products(asked, vectors, k=5, skip_own_id=True)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,8 @@ def link_quotations(messages: DataFrame, stretch: int = STRETCH_MESSAGES) -> Dat
     )
     unquoted = F.regexp_replace(F.regexp_replace("text", QUOTED_LINE, "\n"), r"\n{3,}", "\n\n")
     own_words = F.btrim(unquoted, F.lit(" \t\n")).alias("text")
-    return numbered.select("number", "message_id", "role", own_words).join(parents, "number", "left")
+    cleaned = numbered.select("number", "message_id", "role", own_words)
+    return cleaned.join(parents, "number", "left")
 
 
 def build_conversations(linked: DataFrame, part_turns: int = 256) -> DataFrame:

@@ -144,7 +144,8 @@ def _transform_shards(pieces: DataFrame) -> DataFrame:
         strings, rows = list(holders), list(holders.values())
         parts = list(slabs([len(string) + 1 for string in strings], SHARD_SYMBOLS))
         places = group.select(["id", "start"]).take(np.concatenate(rows)).to_struct_array()
-        owners = pa.ListArray.from_arrays(offsets_of([len(r) for r in rows]), places.combine_chunks())
+        counts = [len(own) for own in rows]
+        owners = pa.ListArray.from_arrays(offsets_of(counts), places.combine_chunks())
         bounds = [0, *(part.stop for part in parts)]
         return (
             pa.Table.from_pylist([transform(strings[part])._asdict() for part in parts])

@@ -31,7 +31,7 @@ DEFAULT_SPREAD = 0.1
 def host_reputation(
     outcomes: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = COMPOUND_SUFFIXES
 ) -> DataFrame:
-    """A row for each host of ``outcomes`` (host, good), where a null ``good`` is an unknown outcome.
+    """A row for each host of ``outcomes`` (host, good), where ``good`` is null if it is unknown.
 
     It holds host, domain, suffix, the host's own ``n_labelled`` and ``n_good``, the posterior mean
     ``good_share``, and its ``lower_bound`` and ``upper_bound``, each one-sided at ``confidence``.

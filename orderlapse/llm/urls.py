@@ -1,4 +1,4 @@
-"""Allowing or blocking pages by their URL: by explicit rules first, else by the host's reputation."""
+"""Allowing or blocking pages by their URL: by rules first, and else by the host's reputation."""
 
 from __future__ import annotations
 
@@ -51,9 +51,10 @@ def judge_urls(
     the ``upper_bound`` from :func:`~orderlapse.llm.reputation.host_reputation` is. So a host about
     which nothing is known is allowed.
 
-    The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and
-    the path goes on up to ``?`` or ``#``. A null URL, or one without ``://``, has both empty. All
-    rows stay, and a repeated row's label counts each time. Columns of the six names are replaced.
+    The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased,
+    and the path goes on up to ``?`` or ``#``, however long it is. A URL that is null, empty or
+    without ``://`` has both empty. All rows stay, and a repeated row's label counts each time. No
+    rows give no rows. Columns of the six names are replaced.
     """
     host = F.regexp_extract("url", HOST_AND_PATH, 1)
     parts = {

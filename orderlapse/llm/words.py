@@ -27,7 +27,7 @@ SPLIT_AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
 
 class Hashes(NamedTuple):
-    """The hashes of several texts: those of text ``i`` are ``values[offsets[i]:offsets[i + 1]]``."""
+    """The hashes of several texts, end to end, and the offset at which those of each begin."""
 
     values: np.ndarray
     offsets: np.ndarray

@@ -101,9 +101,10 @@ def test_an_empty_side_gives_no_leaks(spark, texts, items):
 
 def test_the_named_query_finds_exactly_the_copied_items(spark, sample_folder):
     def plain(name, key):
-        return [(row[key], " ".join(tokens(row["text"]))) for row in table_rows(sample_folder, name)]
+        rows = table_rows(sample_folder, name)
+        return [(row[key], " ".join(tokens(row["text"]))) for row in rows]
 
-    items = plain("benchmark", "item_id")
-    copies = [(d, i) for d, text in plain("documents", "doc_id") for i, item in items if item in text]
+    items, texts = plain("benchmark", "item_id"), plain("documents", "doc_id")
+    copies = [(doc, number) for doc, text in texts for number, item in items if item in text]
     found = values(queries.benchmark_leaks(spark, sample_folder), "doc_id", "item_id")
     assert copies and found == sorted(copies)

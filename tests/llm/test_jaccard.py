@@ -53,8 +53,8 @@ def tangled_texts():
     texts = [edited(original, seed, seed % 4) for seed in range(60)]
     texts += [" ".join(tape[at : at + 100]) for at in range(0, 300, 6)]
     texts += [f"{passage} {prose(100 + n, n)}" for n in range(0, 40, 2)]
-    texts += [None, "", " \n\t", "one", "ONE", "one two", "one\x0btwo", "É", "é", "a " * 50, "a " * 9]
-    texts += [prose(4, 60_000), edited(prose(4, 60_000), 5, 500)]
+    texts += [None, "", " \n\t", "one", "ONE", "one two", "one\x0btwo", "É", "é"]
+    texts += ["a " * 50, "a " * 9, prose(4, 60_000), edited(prose(4, 60_000), 5, 500)]
     random.Random(0).shuffle(texts)
     return texts
 

@@ -33,7 +33,8 @@ def network():
 def test_the_network_equals_a_plain_convolution(network):
     for window, found in zip(WINDOWS, network.predict(WINDOWS)):
         embedded = network.embedding[[*window, *b" " * MARGIN]]
-        responses = [embedded[at : at + WIDEST].ravel() @ network.filters for at in range(len(window))]
+        inputs = np.array([embedded[at : at + WIDEST].ravel() for at in range(len(window))])
+        responses = inputs @ network.filters
         hidden = np.maximum(np.max(responses, axis=0) + network.filter_bias, 0)
         odds = np.exp(hidden @ network.output + network.output_bias)
         assert found == pytest.approx(odds / odds.sum())

@@ -90,6 +90,7 @@ def test_the_named_query_evens_the_sources_out_at_the_same_size(spark, sample_fo
     before = Counter()
     for row in table_rows(sample_folder, "documents"):
         before[row["source"]] += len(row["text"].encode().split())
-    after = dict(queries.source_mix(spark, sample_folder).groupBy("source").sum("n_tokens").collect())
+    mixed = queries.source_mix(spark, sample_folder)
+    after = dict(mixed.groupBy("source").sum("n_tokens").collect())
     assert sum(after.values()) == pytest.approx(before.total(), rel=0.02)
     assert np.std(list(after.values())) < np.std(list(before.values()))

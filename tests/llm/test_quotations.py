@@ -81,7 +81,8 @@ def test_odd_rows_are_all_messages(spark):
     long = "\n".join(prose(n, 10) for n in range(3000))
     rows = [(None, None, None, None), ("a", 1, "user", ""), ("b", 2, "user", long)]
     rows += [("c", 3, "assistant", f"{quoted(long)}\n{'>' * 9000}\nAs I wrote:\nyes")] * 2
-    messages = spark.createDataFrame(rows, SCHEMA).withColumns({"number": F.lit(0), "level": F.lit(1)})
+    clashing = {"number": F.lit(0), "level": F.lit(1)}
+    messages = spark.createDataFrame(rows, SCHEMA).withColumns(clashing)
     linked = link_quotations(messages)
     assert values(linked, "number", "parent", "text") == [
         (0, None, ""),
@@ -90,12 +91,18 @@ def test_odd_rows_are_all_messages(spark):
         (3, 2, "As I wrote:\nyes"),
         (4, 2, "As I wrote:\nyes"),
     ]
-    assert chains(build_conversations(linked)) == [([0], None), ([1], None), ([2, 3], None), ([4], 2)]
+    found = chains(build_conversations(linked))
+    assert found == [([0], None), ([1], None), ([2, 3], None), ([4], 2)]
     assert build_conversations(link_quotations(messages.limit(0))).count() == 0
 
 
 def test_no_step_runs_python(spark, monkeypatch):
     plans, settle = [], quotations.settle
-    monkeypatch.setattr(quotations, "settle", lambda step: plans.append(plan_of(step)) or settle(step))
+
+    def recording(step):
+        plans.append(plan_of(step))
+        return settle(step)
+
+    monkeypatch.setattr(quotations, "settle", recording)
     plans.append(plan_of(build_conversations(link_quotations(archive(spark, ["a", "> a\nb"])))))
     assert not any(word in plan for plan in plans for word in ("Python", "Pandas", "Arrow"))

@@ -53,13 +53,14 @@ def test_the_named_query_fills_equal_shards_at_computable_places(spark, sample_f
     rows = sorted(table_rows(sample_folder, "documents"), key=lambda row: row["doc_id"])
     positions = FeistelPermutation(len(rows)).forward(np.arange(len(rows)))
     expected = [
-        (row["doc_id"], len(data) + 1, zlib.crc32(data), "rows", position % 16, position // 16, None)
-        for row, position in zip(rows, positions)
+        (row["doc_id"], len(data) + 1, zlib.crc32(data), "rows", at % 16, at // 16, None)
+        for row, at in zip(rows, positions)
         for data in [row["text"].encode()]
     ]
     result = queries.document_shards(spark, sample_folder)
     assert values(result, *result.columns) == expected
-    assert " ".join(kind for _, kind in result.dtypes) == "bigint bigint bigint string int bigint int"
+    kinds = [kind for _, kind in result.dtypes]
+    assert kinds == ["bigint", "bigint", "bigint", "string", "int", "bigint", "int"]
 
 
 def test_odd_rows_get_slots_of_their_own_whatever_the_partitioning(spark):

@@ -14,7 +14,7 @@ from tests.llm.corpus import table_rows
 
 
 def outcomes(spark, records):
-    """Pages from the numbers of good and bad ones per host; every host also has an unlabelled one."""
+    """Pages from the numbers of good and bad ones per host, and one unlabelled page for each."""
     rows = [
         (host, outcome)
         for host, (good, bad) in records.items()
@@ -44,7 +44,8 @@ def test_shrinkage_beats_raw_shares_and_its_bounds_hold(spark):
     raw = np.mean([(row.n_good / row.n_labelled - truth[row.host]) ** 2 for row in rows])
     shrunk = np.mean([(row.good_share - truth[row.host]) ** 2 for row in rows])
     assert shrunk < raw / 3
-    assert 0.84 < np.mean([row.lower_bound < truth[row.host] < row.upper_bound for row in rows]) < 0.96
+    covered = [row.lower_bound < truth[row.host] < row.upper_bound for row in rows]
+    assert 0.84 < np.mean(covered) < 0.96
 
 
 def test_hosts_are_judged_by_their_labels_and_else_by_their_relatives(spark):

@@ -17,7 +17,8 @@ def test_ngrams_have_equal_hashes_exactly_if_their_words_are_equal(texts, width)
     pairs = set()
     for n, parts in enumerate(text.lower().split() for text in texts):
         starts = range(max(len(parts) - width + 1, min(len(parts), 1)))
-        pairs.update(zip((tuple(parts[at : at + width]) for at in starts), hashes.of(n), strict=True))
+        grams = (tuple(parts[at : at + width]) for at in starts)
+        pairs.update(zip(grams, hashes.of(n), strict=True))
     assert len(pairs) == len({gram for gram, _ in pairs}) == len({value for _, value in pairs})
 
 
