@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlapse.functions.money import ratio, total
@@ -17,6 +17,7 @@ from orderlapse.operators.activity import (
     line_activity,
 )
 from orderlapse.operators.fiscal import FISCAL_WEEK, fiscal_level, with_fiscal
+from orderlapse.operators.joins import join_null_safe
 from orderlapse.params import TODAY, ReportParams
 
 # 2**14 registers: at most 16 KiB per HyperLogLog sketch, for a standard error of 0.8%.
@@ -72,21 +73,31 @@ def cost_quantiles(
 ) -> DataFrame:
     """Line costs near the given percentiles, per fiscal year and reason.
 
-    Each is a cost that occurs, to the 15 significant digits that the sketch keeps.
+    Each is a cost that occurs, with all its digits. The sketch holds doubles, so its answers are
+    only pivots: a second pass finds the costs that round to each, and takes the best by its rank.
     """
-    fractions = [percent / 100 for percent in percents]
-    groups = (
-        with_fiscal(lines.where(F.col("cost").isNotNull()), calendar)
-        .groupBy("year", "return_reason")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.percentile_approx("cost", fractions, QUANTILE_ACCURACY).alias("costs"),
-        )
+    group, cost = ["year", "return_reason"], F.col("cost")
+    priced = with_fiscal(lines.where(cost.isNotNull()), calendar)
+    rounded, fractions = cost.cast("double"), [percent / 100 for percent in percents]
+    sketched = priced.groupBy(*group).agg(
+        F.count("*").alias("line_count"),
+        F.percentile_approx(rounded, fractions, QUANTILE_ACCURACY).alias("pivots"),
     )
-    quantiles = F.explode(F.map_from_arrays(F.lit(list(percents)), "costs")).alias("pct", "cost")
-    return groups.select("*", quantiles).select(
-        "year", "return_reason", "pct", "line_count", "cost"
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "pivots"))
+    # One row per year of the calendar, reason and percentile.
+    pivots = F.broadcast(sketched.select(*group, "line_count", by_percent.alias("pct", "pivot")))
+
+    quantile = [*group, "pct", "line_count"]
+    tallies = (
+        join_null_safe(priced, pivots, group)
+        .where(rounded <= F.col("pivot"))
+        .groupBy(*quantile, F.when(rounded == F.col("pivot"), cost).alias("cost"))
+        .count()
     )
+    rank = F.sum("count").over(Window.partitionBy(*quantile).orderBy(cost.asc_nulls_first()))
+    reached = F.when(rank * 100 >= F.col("line_count") * F.col("pct"), cost)
+    ranked = tallies.withColumn("reached", reached).groupBy(*quantile)
+    return ranked.agg(F.coalesce(F.min("reached"), F.max(cost)).alias("cost"))
 
 
 def frequent_orders(lines: DataFrame, one_in: int = 500) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 from statistics import mean
 
 import pytest
@@ -10,8 +11,8 @@ from orderlapse.operators.classify import cancelled_lines
 from orderlapse.operators.orders import audit_sample
 from orderlapse.plans import PINNED, estimates, orders
 from orderlapse.sources.tables import Sources
-from tests.compare import assert_same_frames, sql_rows
-from tests.rows import add_file, header, item, write_tables
+from tests.compare import assert_same_frames, sql_rows, values
+from tests.rows import add_file, header, item, uncollected, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +88,20 @@ def test_cost_quantiles(spark, folder):
         assert below < up_to and below <= target + allowed and up_to >= target - allowed
 
 
+def test_cost_quantiles_keep_more_digits_than_a_double_has(spark, tmp_path):
+    huge = item(unit_price="9999999999.99", quantity=1234567)
+    # These costs lie cents apart, and several of them round to the same double.
+    close = [
+        uncollected(unit_price=Decimal(2 * 10**9 + n) / 100, quantity=2 * 10**9 - n)
+        for n in range(40)
+    ]
+    folder = write_tables(tmp_path, store_order_items=[huge, *close])
+    found = values(estimates.approx_line_cost_quantiles(spark, folder), "line_count", "pct", "cost")
+    costs = sorted(line["unit_price"] * line["quantity"] for line in close)
+    assert {cost for _, _, cost in found[:5]} == {Decimal("12345669999987654.33")}
+    assert [cost for _, _, cost in found[5:]] == [costs[rank - 1] for rank in (10, 20, 30, 36, 40)]
+
+
 def test_frequent_orders(spark, folder):
     sql = """
         SELECT return_reason, external_order_id,
