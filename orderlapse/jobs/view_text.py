@@ -6,15 +6,15 @@ is the only reason for this second form: it takes all its values from the same s
 :mod:`orderlapse.reporting`, and the tests hold the two equal.
 """
 
+# The lines are filtered by comparisons of raw columns alone, so that all of it reaches the scan.
 _LINES = """(
-    SELECT external_order_id, unit_price * quantity AS cost,
+    SELECT external_order_id, str_id, unit_price * quantity AS cost,
            to_date(do_cancelled) AS cancelled_date, return_reason
     FROM (
         SELECT *,
                str_id IN ($home_delivery_store, $click_collect_store)
                    AND do_created > $history_start AND do_created $is_before_cutoff AS is_rejected,
-               do_cancelled > $history_start AND quantity_ready_to_collect > 0
-                   AND trim(ship_status) = $cancelled_status AS is_not_collected,
+               do_cancelled > $history_start AND quantity_ready_to_collect > 0 AS was_put_out,
                nullif(parent_shipment_id, $no_parent) IS NULL
                    AND do_created - $minutes_start < $upfront_limit AS is_upfront,
                trim(modification_description) = $cancelled_remark AS is_outright
@@ -25,9 +25,9 @@ _LINES = """(
         CASE WHEN is_rejected THEN if(str_id = $home_delivery_store,
                                       if(is_upfront, $upfront, $hd_store),
                                       if(is_outright, $cc_store, $cc_free)) END,
-        CASE WHEN is_not_collected THEN $not_collected END
+        CASE WHEN was_put_out AND trim(ship_status) = $cancelled_status THEN $not_collected END
     )) reasons AS return_reason
-    WHERE (is_rejected OR is_not_collected) AND return_reason IS NOT NULL
+    WHERE (is_rejected OR was_put_out) AND return_reason IS NOT NULL
 )"""
 
 _WITH_FISCAL = """LEFT JOIN (
@@ -90,7 +90,7 @@ FROM {_cancellations("store", "return_reason <> $upfront")}
 _UPFRONT = f"""
 SELECT year, period, week, cancelled_date, upfront_amount AS upfront_cancellation_amout,
        upfront_orders / created_orders AS upfront_cancellation_ordershare
-FROM {_cancellations("upfront", "return_reason = $upfront")}
+FROM {_cancellations("upfront", "str_id = $home_delivery_store AND return_reason = $upfront")}
 {_with_volume("created", "do_created")}
 {_WITH_FISCAL}"""
 

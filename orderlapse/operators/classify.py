@@ -55,16 +55,16 @@ def is_rejected(params: ReportParams, store: str | None = None) -> Column:
 
 def is_not_collected(params: ReportParams) -> Column:
     """Whether a line was cancelled after units had been put out for collection."""
-    return (
-        in_bounds(F.col("do_cancelled"), params)
-        & (F.col("quantity_ready_to_collect") > 0)
-        & (F.trim("ship_status") == CANCELLED_STATUS)
-    )
+    return _was_put_out(params) & (F.trim("ship_status") == CANCELLED_STATUS)
 
 
 def meets_a_rule(params: ReportParams) -> Column:
-    """Whether a line has a reason. Like the rules themselves it may be null instead of false."""
-    return is_rejected(params) | is_not_collected(params)
+    """Whether a line has a reason.
+
+    The first test follows from the second. It stands apart because it compares only raw columns
+    with constants, which a scan can use to skip data; one trim inside it would prevent that.
+    """
+    return (is_rejected(params) | _was_put_out(params)) & (rules_met(params) > 0)
 
 
 def rules_met(params: ReportParams) -> Column:
@@ -135,6 +135,10 @@ def not_collected_lines(
     return _classified(items.where(is_not_collected(params)), keep, F.lit(reasons.NOT_COLLECTED))
 
 
+def _was_put_out(params: ReportParams) -> Column:
+    return in_bounds(F.col("do_cancelled"), params) & (F.col("quantity_ready_to_collect") > 0)
+
+
 def _home_delivery_reason(params: ReportParams) -> Column:
     is_quick = minutes_to_create(params.minute_mode) < params.upfront_minutes
     never_in_store = parent_shipment().isNull() & is_quick

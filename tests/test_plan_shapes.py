@@ -12,6 +12,7 @@ from orderlapse.operators.reroutes import cost_by_origin_store, reroute_chains
 from orderlapse.operators.sensitivity import cost_counted_once
 from orderlapse.plans import PINNED
 from orderlapse.plans.catalog import named_queries
+from orderlapse.reporting import REPORT_NAMES
 from orderlapse.sources.tables import Sources
 from tests.rows import add_rows, change, header, item
 
@@ -67,10 +68,27 @@ def test_the_upfront_report_reads_only_its_rows_and_columns(spark, sample_folder
     assert not re.search("modification_description|ship_status|do_packing|line_id", plan)
 
 
-def test_views_scan_the_lines_once_with_the_bounds_pushed_down(spark, sample_folder, final_plan):
+def assert_rules_reach_the_scan(plan, only_upfront=False):
+    [pushed] = re.findall(r"store_order_items\.parquet.*PushedFilters: (.*), ReadSchema", plan)
+    assert "LessThan(do_cancelled," in pushed and "GreaterThan(do_created,2020-06-29" in pushed
+    if only_upfront:
+        assert "EqualTo(str_id,9999)" in pushed
+    else:
+        assert "In(str_id, [9996,9999])" in pushed
+        assert "GreaterThan(do_cancelled,2020-06-29" in pushed
+        assert "GreaterThan(quantity_ready_to_collect,0)" in pushed
+
+
+@pytest.mark.parametrize("name", ["cancelled_lines", *REPORT_NAMES])
+def test_the_whole_classification_filter_is_pushed_down(spark, sample_folder, final_plan, name):
+    plan = final_plan(QUERIES[name](spark, sample_folder))
+    assert_rules_reach_the_scan(plan, only_upfront=name.startswith("upfront"))
+
+
+def test_views_scan_the_lines_once_with_the_rules_pushed_down(spark, sample_folder, final_plan):
     for view in register_views(Sources.in_folder(spark, sample_folder)):
         plan = final_plan(spark.table(view))
-        assert plan.count("store_order_items.parquet") == plan.count("LessThan(do_cancelled,") == 1
+        assert_rules_reach_the_scan(plan, only_upfront=view.startswith("upfront"))
         assert not re.search("line_id|loaded_at|Cartesian|NestedLoop", plan)
 
 
