@@ -15,6 +15,7 @@ from orderlapse.operators.classify import lines_for_every_as_of
 from orderlapse.operators.daily import DAY_AND_REASON, daily_cost_by_reason
 from orderlapse.operators.reports import main_report
 from orderlapse.params import TODAY, ReportParams
+from orderlapse.sources.schemas import ITEMS, SourceError
 from orderlapse.sources.stored import ReplacedTable
 from orderlapse.sources.tables import Sources
 
@@ -33,7 +34,15 @@ def refresh_main_report(sources: Sources, output: str, params: ReportParams = TO
     Every table is versioned by the run's date, and the report is written last: its newest
     version is the record of the last finished run, and an unfinished run is never built upon.
     A run for that date or an earlier one changes nothing.
+
+    The line table must only ever gain rows. The copy that ``merge`` keeps is therefore refused:
+    a changed line would count with its old amount and its new one.
     """
+    if sources.is_stored(ITEMS):
+        raise SourceError(
+            f"refresh cannot take back what changed in the stored copy of {ITEMS}; "
+            "publish from it, or run the corrected_daily_cost stream"
+        )
     params = params.pinned(sources.spark)
     report, changed_rows, loaded_costs = (
         ReplacedTable(sources.spark, f"{output}/incremental/{name}")

@@ -22,9 +22,12 @@ from orderlapse.sources.tables import Sources
 
 
 def register_views(
-    sources: Sources, params: ReportParams = TODAY, database: str | None = None
+    sources: Sources,
+    params: ReportParams = TODAY,
+    database: str | None = None,
+    names: Sequence[str] = REPORT_NAMES,
 ) -> list[str]:
-    """Define the seven reports as views, replacing earlier ones, and return their full names.
+    """Define the reports as views, replacing earlier ones, and return their full names.
 
     The views store no rows: each query sees the source tables as they are then and, without a
     fixed ``as_of``, the current day. They last for the session, or for good in a ``database``.
@@ -37,7 +40,7 @@ def register_views(
         sources.spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {text}")
         return prefix + name
 
-    return run_together(sources.spark, define, REPORT_NAMES)
+    return run_together(sources.spark, define, names)
 
 
 def describe_views(spark: SparkSession, names: Sequence[str] = REPORT_NAMES) -> DataFrame:

@@ -8,6 +8,7 @@ from orderlapse.jobs import publish, views
 from orderlapse.params import ReportParams
 from orderlapse.plans import PINNED
 from orderlapse.reporting import Reports
+from orderlapse.session import run_together
 from orderlapse.sources.scratch import scratch_folder
 from orderlapse.sources.tables import Sources
 
@@ -93,6 +94,9 @@ def reconcile_reports(spark: SparkSession, folder: str, params: ReportParams = P
 
 
 def _as_view(tables: Sources, params: ReportParams, name: str) -> DataFrame:
-    report = Reports(tables, params)[name]
-    report.createOrReplaceTempView(name)
-    return report
+    """The report, published meanwhile as a view that follows the tables."""
+    steps = (
+        lambda: Reports(tables, params)[name],
+        lambda: views.register_views(tables, params, names=[name]),
+    )
+    return run_together(tables.spark, lambda step: step(), steps)[0]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlapse-"))
+    temporary = NewFolder(spark, Path(tempfile.gettempdir()).as_uri(), "orderlapse")
+    temporary.remove_at_exit()
+    context.setCheckpointDir(temporary.path)
     return context.getCheckpointDir()
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +47,16 @@ class StoredTable:
 
     def discard_own_versions(self, before: int) -> None:
         """Remove the versions below ``before`` that this very object wrote, and no others."""
-        for folder in [folder for folder, version in self._written.items() if version < before]:
-            folder.remove()
-            del self._written[folder]
+        old = [folder for folder, version in self._written.items() if version < before]
+        needed = self._still_needed(before) if old else ()
+        for folder in old:
+            if folder.path not in needed:
+                folder.remove()
+                del self._written[folder]
+
+    def _still_needed(self, before: int) -> Collection[str]:
+        """The folders of the versions below ``before`` that later versions build on."""
+        return ()
 
     def _new_folder(self, version: int | None = None) -> NewFolder:
         if version is None:

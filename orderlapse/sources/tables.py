@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlapse.sources import schemas
+from orderlapse.sources.buckets import BucketedTable, line_bucket
 from orderlapse.sources.filesystem import escape_glob, is_file, parquet_in_sql
 from orderlapse.sources.stored import ReplacedTable
 
@@ -27,7 +30,7 @@ class Sources:
     - ``stored:<path>`` for the newest version of a copy that a job of this library keeps.
 
     Orders and calendar can therefore come from different databases. Only the tables that a job
-    reads need a place.
+    reads need a place. A table whose columns are not as declared is refused when first read.
     """
 
     spark: SparkSession
@@ -72,6 +75,9 @@ class Sources:
     def read(self, table: str) -> DataFrame:
         """The declared columns of a table."""
         place, schema = self._place(table), schemas.SCHEMAS[table]
+        if self.is_stored(table):
+            return self._stored_copy(table).select(*schema.names)
+        self._check_columns(table)
         if place.startswith(CATALOG_PREFIX):
             return self.spark.table(place.removeprefix(CATALOG_PREFIX)).select(*schema.names)
         return self.spark.read.schema(schema).parquet(place).select(*schema.names)
@@ -79,8 +85,9 @@ class Sources:
     def stream(self, table: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """The declared columns of a table as a stream of the files that arrive in it."""
         place, schema = self._place(table), schemas.SCHEMAS[table]
-        if self.places[table].startswith(STORED_PREFIX):
-            raise schemas.SourceError(f"{table} is replaced as a whole and cannot be streamed")
+        if self.is_stored(table):
+            raise schemas.SourceError(f"the stored copy of {table} changes and cannot be streamed")
+        self._check_columns(table)
         reader = self.spark.readStream.options(**(options or {}))
         if place.startswith(CATALOG_PREFIX):
             return reader.table(place.removeprefix(CATALOG_PREFIX)).select(*schema.names)
@@ -90,23 +97,45 @@ class Sources:
         return reader.schema(schema).parquet(place).select(*schema.names)
 
     def sql_name(self, table: str) -> str:
-        """What a SQL statement calls the table; for a ``stored:`` copy, its present version."""
+        """A name under which a SQL statement finds the table, now and after any change to it."""
         place = self._place(table)
+        if self.is_stored(table):
+            raise schemas.SourceError(
+                f"a view cannot follow the stored copy of {table}; publish the reports instead"
+            )
         if place.startswith(CATALOG_PREFIX):
             return place.removeprefix(CATALOG_PREFIX)
         return parquet_in_sql(self.spark, place)
 
-    def check(self, *tables: str) -> None:
-        """Raise ``SourceError`` if a table's columns are not as declared, or a date comes twice.
+    def is_stored(self, table: str) -> bool:
+        """Whether the table is a copy kept by a job, in which rows also change and go."""
+        return self._place(table).startswith(STORED_PREFIX)
 
-        Reading alone would not notice: a column missing from a Parquet file reads as null.
-        """
+    def check(self, *tables: str) -> None:
+        """Raise ``SourceError`` if a table's columns are not as declared, or a date comes twice."""
         for table in tables:
-            schemas.check_schema(table, self._stored_schema(table))
+            rows = self.read(table)
             if table == schemas.CALENDAR:
-                schemas.check_unique_dates(self.calendar)
-
-    def _stored_schema(self, table: str) -> StructType:
+                schemas.check_unique_dates(rows)
+
+    @cached_property
+    def _checked(self) -> set[str]:
+        return set()
+
+    def _check_columns(self, table: str) -> None:
+        """Reading alone would not notice: a column missing from a Parquet file reads as null."""
+        if table in self._checked:
+            return
+        try:
+            schemas.check_schema(table, self._found_schema(table))
+        except AnalysisException as problem:
+            # A folder in which no file has arrived yet is an empty table.
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        else:
+            self._checked.add(table)
+
+    def _found_schema(self, table: str) -> StructType:
         place = self._place(table)
         if place.startswith(CATALOG_PREFIX):
             return self.spark.table(place.removeprefix(CATALOG_PREFIX)).schema
@@ -116,10 +145,17 @@ class Sources:
         present = self.spark.read.parquet(place).columns if others else []
         return StructType([*in_files, *(field for field in others if field.name in present)])
 
+    def _stored_copy(self, table: str) -> DataFrame:
+        path, schema = self._place(table).removeprefix(STORED_PREFIX), schemas.SCHEMAS[table]
+        if table == schemas.ITEMS:
+            copy = BucketedTable(self.spark, path, line_bucket(), schema)
+        else:
+            copy = ReplacedTable(self.spark, path, schema)
+        if not copy.versions():
+            raise FileNotFoundError(f"no finished table at {path}")
+        return copy.read()
+
     def _place(self, table: str) -> str:
         if table not in self.places:
             raise schemas.SourceError(f"no place is given for the table {table}")
-        place = self.places[table]
-        if place.startswith(STORED_PREFIX):
-            return ReplacedTable(self.spark, place.removeprefix(STORED_PREFIX)).current_folder()
-        return place
+        return self.places[table]

@@ -3,15 +3,19 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderlapse.plans.catalog import named_queries
+from orderlapse.reporting import REPORT_NAMES
+from orderlapse.sources.buckets import BucketedTable
 from orderlapse.sources.schemas import CALENDAR, HEADERS, ITEMS, SourceError
 from orderlapse.sources.scratch import materialize, shared_folder
 from orderlapse.sources.stored import AppendedTable, PartitionedTable, ReplacedTable
 from orderlapse.sources.tables import Sources
 from tests.compare import assert_same_frames, values
-from tests.rows import item
+from tests.rows import item, write_tables
 
 
 def failing(frame):
@@ -36,6 +40,23 @@ def test_the_check_names_missing_and_mistyped_columns(spark, make_sources, outpu
         Sources(spark, {ITEMS: output}).check(ITEMS)
 
 
+@pytest.mark.parametrize(
+    "name", [name for name in named_queries() if name in REPORT_NAMES or name.startswith("stream_")]
+)
+def test_reports_and_streams_refuse_lines_that_lack_a_column(spark, tmp_path, name):
+    write_tables(tmp_path, store_order_items=[item(parent_shipment_id="passed on")])
+    [file] = tmp_path.glob(f"{ITEMS}.parquet/*")
+    pq.write_table(pq.read_table(file).drop_columns("parent_shipment_id"), file)
+    with pytest.raises(SourceError, match="parent_shipment_id .* missing"):
+        named_queries()[name](spark, str(tmp_path))
+
+
+def test_a_folder_without_files_is_an_empty_table_or_stream(spark, tmp_path):
+    sources = Sources(spark, {ITEMS: str(tmp_path)})
+    assert sources.items.count() == 0
+    assert sources.stream(ITEMS).isStreaming
+
+
 def test_the_check_accepts_a_table_partitioned_by_load(spark, make_sources, output):
     items = make_sources(store_order_items=[item()]).items
     items.write.partitionBy("loaded_at", "str_id").parquet(output)
@@ -86,6 +107,17 @@ def test_partitions_are_replaced_or_emptied_one_by_one(spark, output):
     assert values(table.read(), "part", "value") == [(None, "old"), (1, "old"), (2, "new")]
 
 
+def test_a_bucket_outlives_the_clearing_of_versions_until_it_is_replaced(spark, output):
+    table = BucketedTable(spark, output, F.col("id") % 3, spark.range(0).schema)
+    table.write(spark.range(3))
+    for start in (4, 7):
+        table.write(spark.range(start, start + 1), buckets=[1, 2])
+    table.discard_own_versions(before=3)
+    assert list(table.versions()) == [0, 2]
+    assert values(table.read(), "id") == [0, 7]
+    assert values(table.read([1, 2], before=1), "id") == [1, 2]
+
+
 def test_working_data_goes_to_the_shared_folder(spark):
     [file] = materialize(spark.range(3).coalesce(1)).inputFiles()
     assert str(Path(shared_folder(spark).removeprefix("file:"))) in file
