@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from orderlapse.operators.joins import unseen_rows
 from orderlapse.operators.landing import accepted_records, rejected_records
 from orderlapse.session import run_together
 from orderlapse.sources.stored import AppendedTable
@@ -22,14 +24,17 @@ class Ingested(NamedTuple):
 def ingest_landing(sources: Sources, output: str) -> Ingested:
     """Add new landing records to ``<output>/accepted``, typed, or to ``<output>/quarantine``.
 
-    Each table skips the ``landing_id`` values it already holds, so a rerun adds no row twice.
+    Only records whose ``landing_id`` is in neither table are parsed. So a rerun adds no row twice,
+    and writes nothing if nothing is new.
     """
     landing = sources.landing
-    records = Ingested(accepted_records(landing), rejected_records(landing))._asdict()
-
-    def load(name: str) -> DataFrame:
-        table = AppendedTable(sources.spark, f"{output}/{name}", records[name].schema)
-        table.append(records[name].join(table.read(), "landing_id", "left_anti"))
-        return table.read()
-
-    return Ingested(*run_together(sources.spark, load, records))
+    steps = {
+        AppendedTable(sources.spark, f"{output}/{name}", sort_out(landing).schema): sort_out
+        for name, sort_out in zip(Ingested._fields, (accepted_records, rejected_records))
+    }
+    stored = [table.read().select("landing_id") for table in steps if table.versions()]
+    if stored:
+        landing = unseen_rows(landing, reduce(DataFrame.union, stored), "landing_id")
+    if landing is not None:
+        run_together(sources.spark, lambda table: table.append(steps[table](landing)), steps)
+    return Ingested(*(table.read() for table in steps))

@@ -2,22 +2,76 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlapse.operators.changes import apply_changes, winning_changes
-from orderlapse.sources.schemas import ITEMS
-from orderlapse.sources.stored import ReplacedTable
+from orderlapse.operators.changes import apply_changes
+from orderlapse.operators.joins import BROADCAST_ROWS, rows_with_keys
+from orderlapse.sources.buckets import BucketedTable, line_bucket
+from orderlapse.sources.schemas import CHANGES, ITEMS, LANDING, LINE_COLUMNS, SCHEMAS
+from orderlapse.sources.stored import AppendedTable
 from orderlapse.sources.tables import Sources
 
+# An entry of the journal is a change, or a landed line, which has no change_id.
+JOURNAL = StructType([*SCHEMAS[CHANGES], SCHEMAS[LANDING]["landing_id"]])
+
 
-def merge_changes(sources: Sources, output: str) -> DataFrame:
+def merge_changes(sources: Sources, output: str, landed: DataFrame | None = None) -> DataFrame:
     """Apply the change log to ``<output>/store_order_items`` and return that copy of the lines.
 
-    The first run starts the copy from the source table, which is never written to. Each line's
-    winning change so far, deletes included, is kept in ``<output>/winning_changes``. So pieces of
-    the log can come in any order, and more than once, with the same result.
+    The first run starts the copy from the source table, which is never written to. Accepted
+    landing records in ``landed`` join it once each, as loaded now, unless their line has a change.
+
+    A run first adds to ``<output>/line_journal`` what is new: the changes, deletes included, that
+    beat all earlier ones of their line. So pieces of the log can come in any order, and more than
+    once, with the same result. It then rewrites only the buckets of the copy that the entries not
+    yet applied fall in. If nothing is new, nothing is written.
     """
-    winners = ReplacedTable(sources.spark, f"{output}/winning_changes", sources.changes.schema)
-    latest = winners.replace(winning_changes(winners.read().unionByName(sources.changes)))
-    copy = ReplacedTable(sources.spark, f"{output}/{ITEMS}")
-    return copy.replace(apply_changes(copy.read() if copy.versions() else sources.items, latest))
+    journal = AppendedTable(sources.spark, f"{output}/line_journal", JOURNAL)
+    news = [_new_changes(sources.changes, journal.read())]
+    if landed is not None:
+        news.append(_new_lines(landed, journal.read()))
+    if entries := [rows for rows in news if rows is not None]:
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        journal.append(reduce(unite, entries).to(JOURNAL))
+
+    # Version n of the copy holds the journal's versions below n.
+    copy = BucketedTable(sources.spark, f"{output}/{ITEMS}", line_bucket(), SCHEMAS[ITEMS])
+    applied, due = copy.latest_version(), len(journal.versions())
+    if applied is None:
+        copy.write(_apply(sources.items, journal.read()), version=due)
+    elif applied < due:
+        pending = journal.read(after=applied - 1)
+        touched = copy.touched(pending)
+        copy.write(_apply(copy.read(touched), pending), touched, due)
+    return copy.read()
+
+
+def _new_changes(changes: DataFrame, journal: DataFrame) -> DataFrame | None:
+    """Each line's last change, if the journal has none as late; found from the two ids alone."""
+    offered = changes.select("line_id", "change_id")
+    known = journal.select("line_id", F.col("change_id").alias("known"))
+    latest = (
+        offered.unionByName(known, allowMissingColumns=True)
+        .groupBy("line_id")
+        .agg(F.max("change_id").alias("change_id"), F.max("known").alias("known"))
+    )
+    newer = latest.where(F.col("known").isNull() | (F.col("change_id") > F.col("known")))
+    return rows_with_keys(changes, newer.dropna(subset="change_id"), "change_id")
+
+
+def _new_lines(landed: DataFrame, journal: DataFrame) -> DataFrame | None:
+    """The landed lines that are not in the journal, and that no change in it has overtaken."""
+    unseen = landed.select("landing_id", "line_id").join(journal, "landing_id", "left_anti")
+    unchanged = unseen.join(journal.dropna(subset="change_id"), "line_id", "left_anti")
+    stamped = landed.withColumn("changed_at", F.localtimestamp())
+    return rows_with_keys(stamped, unchanged, "landing_id")
+
+
+def _apply(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    is_change = F.col("change_id").isNotNull()
+    landed = entries.where(~is_change).select(*LINE_COLUMNS, F.col("changed_at").alias("loaded_at"))
+    return apply_changes(lines.unionByName(landed), entries.where(is_change), BROADCAST_ROWS)

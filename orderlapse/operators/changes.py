@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlapse.operators.joins import broadcast_if_small
 from orderlapse.sources.schemas import LINE_COLUMNS
 
 DELETE = "D"
@@ -43,11 +44,14 @@ def is_deleted() -> Column:
     return F.col("change_type") == DELETE
 
 
-def apply_changes(items: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_changes(items: DataFrame, changes: DataFrame, max_broadcast: int = 0) -> DataFrame:
     """The order lines after each line's winning change; a changed line counts as loaded then.
 
-    Any change but a delete leaves its line exactly one row, however many it had before.
+    Any change but a delete leaves its line exactly one row, however many it had before. If there
+    are no more than ``max_broadcast`` changes, the lines are not shuffled.
     """
-    untouched = items.join(winners, "line_id", "left_anti")
+    changed = broadcast_if_small(changes.select("line_id"), max_broadcast)
+    survivors = winning_changes(changes).where(~is_deleted())
     loaded_at = F.col("changed_at").alias("loaded_at")
-    return untouched.unionByName(winners.where(~is_deleted()).select(*LINE_COLUMNS, loaded_at))
+    untouched = items.join(changed, "line_id", "left_anti")
+    return untouched.unionByName(survivors.select(*LINE_COLUMNS, loaded_at))

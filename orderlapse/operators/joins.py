@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlapse.sources.scratch import materialize
+
 # For rows of one or two short columns, a hash table of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
@@ -32,3 +34,24 @@ def distinct_keys(frame: DataFrame, key: str) -> DataFrame:
     aggregate that is already partitioned by the key would get none, hence the rebalance.
     """
     return frame.select(key).distinct().hint("rebalance")
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame | None:
+    """The ``rows`` whose ``key`` is not in ``seen``, or None if there are none.
+
+    The keys are compared alone, so the other columns are shuffled only if very many rows are new.
+    """
+    return rows_with_keys(rows, rows.select(key).join(seen, key, "left_anti"), key)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame | None:
+    """The ``rows`` whose ``key`` is in ``keys``, or None if there are no keys.
+
+    The keys' range goes to the scan, which skips old files wherever keys rise with time.
+    """
+    keys = materialize(keys.select(key))
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return None
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    return in_range.join(broadcast_if_small(keys), key, "left_semi").select(*rows.columns)

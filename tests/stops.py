@@ -1,4 +1,4 @@
-"""Stopping a job in the middle of its work."""
+"""Stopping a job in the middle of its work, and keeping it from files that it should not need."""
 
 from contextlib import contextmanager
 from pathlib import Path
@@ -23,3 +23,15 @@ def stopped_at(table_name, finished=False):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(StoredTable, "_write", write_and_die)
         yield
+
+
+@contextmanager
+def unreadable(files):
+    """Damage some files on purpose while the enclosed job runs, so that opening one would fail."""
+    saved = {file: file.read_bytes() for file in files}
+    assert saved
+    for file, content in saved.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in saved.items():
+        file.write_bytes(content)

@@ -1,16 +1,19 @@
 """The report views: equal to the reports under any settings, and never stale."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
+from orderlapse.jobs.merge import merge_changes
 from orderlapse.jobs.views import describe_views, register_views
 from orderlapse.params import TODAY, ReportParams
 from orderlapse.plans import PINNED
+from orderlapse.plans.reports import cancelled_orders_main
 from orderlapse.plans.sql import statement
 from orderlapse.reporting import REPORT_NAMES, SharedReports
 from orderlapse.session import run_together
-from orderlapse.sources.schemas import ITEMS
+from orderlapse.sources.schemas import ITEMS, SourceError
 from orderlapse.sources.tables import Sources
 from tests.compare import assert_same_frames, assert_same_rows, run_sql, values
 from tests.rows import add_rows, item
@@ -57,6 +60,20 @@ def test_views_see_files_as_they_arrive(spark, make_sources):
         assert values(spark.table("cancelled_orders_summary"), "cancellation_amout") == [amount]
 
 
+def test_the_view_that_a_single_report_publishes_sees_later_files(spark, make_sources):
+    sources = make_sources(store_order_items=[item()])
+    cancelled_orders_main(spark, str(Path(sources.places[ITEMS]).parent))
+    add_rows(sources, ITEMS, [item()])
+    assert values(spark.table("cancelled_orders_main"), "cost") == [20]
+
+
+def test_a_view_over_a_stored_copy_is_refused(spark, make_sources, output):
+    files = make_sources(store_order_items=[item()])
+    merge_changes(files, output)
+    with pytest.raises(SourceError, match="cannot follow"):
+        register_views(Sources(spark, files.places | {ITEMS: f"stored:{output}/{ITEMS}"}))
+
+
 def test_lasting_views_follow_a_catalog_table_in_another_session(spark, make_sources):
     files = make_sources(store_order_items=[item()])
     spark.sql("CREATE DATABASE live_reports")
