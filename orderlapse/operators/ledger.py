@@ -17,11 +17,15 @@ from orderlapse.functions.money import MONEY, line_cost, or_zero, total_or_zero
 from orderlapse.operators.changes import is_deleted, winning_changes
 from orderlapse.operators.classify import cancelled_date, cancelled_lines, line_reasons
 from orderlapse.operators.daily import DAY_AND_REASON
-from orderlapse.operators.joins import broadcast_if_small, distinct_keys
+from orderlapse.operators.joins import broadcast_if_small
 from orderlapse.params import ReportParams
 
 MEASURES = ("line_count", "priced_lines", "cost")
 ENTRY_KEY = ("line_id", *DAY_AND_REASON)
+ENTRY_COLUMNS = (
+    "line_id bigint, cancelled_date date, return_reason string, line_count bigint, "
+    f"priced_lines bigint, cost {MONEY}, change_id bigint"
+)
 
 
 def opening_entries(items: DataFrame, params: ReportParams) -> DataFrame:
@@ -30,8 +34,8 @@ def opening_entries(items: DataFrame, params: ReportParams) -> DataFrame:
     return _entries(lines)
 
 
-def correcting_entries(ledger: DataFrame, changes: DataFrame, params: ReportParams) -> DataFrame:
-    """The entries that a batch of changes adds; one no newer than the line's last is ignored."""
+def offered_entries(changes: DataFrame, params: ReportParams) -> DataFrame:
+    """The new value of each line in a batch of changes."""
     reasons = F.when(~is_deleted(), F.array_compact(F.array(*line_reasons(params))))
     # A change that leaves nothing to count still gets an entry, to remember its change_id.
     offers = winning_changes(changes).select(
@@ -41,14 +45,19 @@ def correcting_entries(ledger: DataFrame, changes: DataFrame, params: ReportPara
         cancelled_date(),
         F.explode_outer(reasons).alias("return_reason"),
     )
-    touched = broadcast_if_small(distinct_keys(changes, "line_id"))
+    return _entries(offers)
+
+
+def correcting_entries(ledger: DataFrame, offers: DataFrame) -> DataFrame:
+    """The entries that book ``offers``; one no newer than its line's last change is ignored."""
+    touched = broadcast_if_small(offers.select("line_id"))
     reversals = (
         ledger.join(touched, "line_id", "left_semi")
         .withColumns({measure: -F.col(measure) for measure in MEASURES})
         .withColumnRenamed("change_id", "booked_id")
     )
     net = _add_up(
-        reversals.unionByName(_entries(offers), allowMissingColumns=True),
+        reversals.unionByName(offers, allowMissingColumns=True),
         ENTRY_KEY,
         *(F.max(name).alias(name) for name in ("change_id", "booked_id")),
     )

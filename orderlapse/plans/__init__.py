@@ -12,3 +12,5 @@ from datetime import date
 from orderlapse.params import ReportParams
 
 PINNED = ReportParams(as_of=date(2022, 10, 15))
+# The change log begins after that day, so what includes it is reported on a month later.
+AFTER_CHANGES = PINNED.on(date(2022, 11, 15))

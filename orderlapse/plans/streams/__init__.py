@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlapse.params import ReportParams
-from orderlapse.plans import PINNED
+from orderlapse.plans import AFTER_CHANGES, PINNED
 from orderlapse.sources.scratch import scratch_folder
 from orderlapse.sources.tables import Sources
 from orderlapse.streaming.corrections import CorrectedCostStream
@@ -15,9 +15,6 @@ from orderlapse.streaming.lines import CancelledAfterPackingStream, CancelledLin
 from orderlapse.streaming.monitors import BurstStream, IntradayCostStream
 from orderlapse.streaming.reports import AmountReportStream, MainReportStream, SummaryReportStream
 
-# The change log begins after the pinned reporting day, so it is reported on a month later.
-AFTER_CHANGES = PINNED.on(date(2022, 11, 15))
-
 
 def stream_cancelled_lines(
     spark: SparkSession, folder: str, params: ReportParams = PINNED
@@ -59,11 +56,14 @@ def stream_cost_from_changes(
     return CorrectedCostStream(tables, scratch_folder(spark, "stream"), params).catch_up()
 
 
-def stream_cancelled_after_packing(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+def stream_cancelled_after_packing(
+    spark: SparkSession, folder: str, days: int = 28, salts: int = CancelledAfterPackingStream.salts
+) -> DataFrame:
     """Flag lines cancelled after packing, so that the goods can go back on the shelf."""
     tables = Sources.in_folder(spark, folder)
     output = scratch_folder(spark, "stream")
-    return CancelledAfterPackingStream(tables, output, within=timedelta(days)).catch_up()
+    stream = CancelledAfterPackingStream(tables, output, within=timedelta(days), salts=salts)
+    return stream.catch_up()
 
 
 def stream_intraday_cost(

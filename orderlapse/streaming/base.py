@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlapse.params import TODAY, ReportParams
+from orderlapse.sources.buckets import BucketedTable
 from orderlapse.sources.stored import ReplacedTable
 from orderlapse.sources.tables import Sources
 
@@ -113,13 +114,17 @@ class UpsertJob(StreamJob):
         """Merge the rows that a batch added or changed into the stored tables."""
 
     @cached_property
-    def _table(self) -> ReplacedTable:
-        return ReplacedTable(self.sources.spark, self.path)
+    def _table(self) -> ReplacedTable | BucketedTable:
+        return self._open(self.path)
 
     @cached_property
-    def _detail(self) -> ReplacedTable:
+    def _detail(self) -> ReplacedTable | BucketedTable:
         """For a job whose table is derived from finer rows, those rows."""
-        return ReplacedTable(self.sources.spark, f"{self.path}_detail")
+        return self._open(f"{self.path}_detail")
+
+    def _open(self, path: str) -> ReplacedTable | BucketedTable:
+        """How the job stores a table: whole in every batch, unless a job says otherwise."""
+        return ReplacedTable(self.sources.spark, path)
 
     def _writer(self) -> DataStreamWriter:
         return self._rows().writeStream.outputMode("update").foreachBatch(self._run_batch)

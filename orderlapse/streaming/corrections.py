@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderlapse.operators import ledger
+from orderlapse.sources.buckets import BucketedLog, BucketedTable, line_bucket
 from orderlapse.sources.schemas import CHANGES
-from orderlapse.sources.stored import AppendedTable, ReplacedTable
+from orderlapse.sources.scratch import materialize
 from orderlapse.streaming.base import UpsertJob
 
 
@@ -19,9 +22,10 @@ class CorrectedCostStream(UpsertJob):
     """Lines and cost per date and reason, following corrections, reinstatements and deletions.
 
     The line table is read once, at the first start. After that a batch looks up its own lines in
-    a narrow ledger (see :mod:`orderlapse.operators.ledger`), appends its entries to the ledger's
-    journal, and moves the totals by them. Every ``journal_batches`` batches the journal's many
-    small files are carried forward into new opening entries.
+    a narrow ledger (see :mod:`orderlapse.operators.ledger`), of which it opens only the buckets
+    that hold them. It appends its entries to the ledger's journal, and moves the totals by them.
+    Every ``journal_batches`` batches the journal's many small files are carried forward into new
+    opening entries for the buckets that it has touched.
     """
 
     table_name = "corrected_daily_cost"
@@ -31,33 +35,41 @@ class CorrectedCostStream(UpsertJob):
     def start(self, every: str | None = None) -> StreamingQuery:
         if not self._table.versions():
             entries = ledger.opening_entries(self.sources.items, self.params)
-            self._table.replace(ledger.balances(self._opening.replace(entries, 0)), 0)
+            self._table.replace(ledger.balances(self._opening.write(entries, version=0)), 0)
         return super().start(every)
 
     def read(self) -> DataFrame:
         return super().read().drop("priced_lines")
 
     @cached_property
-    def _opening(self) -> ReplacedTable:
-        return ReplacedTable(self.sources.spark, f"{self.path}_opening")
+    def _opening(self) -> BucketedTable:
+        schema = StructType.fromDDL(ledger.ENTRY_COLUMNS)
+        return BucketedTable(self.sources.spark, f"{self.path}_opening", line_bucket(), schema)
 
     @cached_property
-    def _journal(self) -> AppendedTable:
-        schema = self._opening.read().schema
-        return AppendedTable(self.sources.spark, f"{self.path}_journal", schema)
+    def _journal(self) -> BucketedLog:
+        schema = StructType.fromDDL(ledger.ENTRY_COLUMNS)
+        return BucketedLog(self.sources.spark, f"{self.path}_journal", line_bucket(), schema)
 
     def _rows(self) -> DataFrame:
         return self._stream(CHANGES)
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         opened = self._opening.latest_version(before=version)
-        booked = self._opening.read(before=version).unionByName(self._journal.read(opened, version))
-        added = self._journal.append(ledger.correcting_entries(booked, batch, self.params), version)
+
+        def booked(buckets: Collection[int], before: int) -> DataFrame:
+            journal = self._journal.read(buckets, opened, before)
+            return self._opening.read(buckets, version).unionByName(journal)
+
+        offers = materialize(ledger.offered_entries(batch, self.params))
+        nearby = booked(self._opening.touched(offers), version)
+        added = self._journal.write(ledger.correcting_entries(nearby, offers), version=version)
 
         totals = self._table.read(before=version)
         self._table.replace(ledger.balances(totals.union(added.select(totals.columns))), version)
 
         if version - opened >= self.journal_batches:
-            self._opening.replace(ledger.carried_forward(booked.unionByName(added)), version)
+            moved = self._journal.buckets(opened, version + 1)
+            self._opening.write(ledger.carried_forward(booked(moved, version + 1)), moved, version)
         self._opening.discard_own_versions(before=opened)
         self._journal.discard_own_versions(before=opened + 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,6 +14,9 @@ from orderlapse.operators.classify import cancelled_lines
 from orderlapse.sources.schemas import HEADERS, ITEMS
 from orderlapse.streaming.base import AppendJob, first_occurrences
 
+MINUTE = timedelta(minutes=1)
+STRETCH_IN_SPANS = 4
+
 
 class CancelledLinesStream(AppendJob):
     """Classifies order lines and appends the cancelled ones; it keeps no state."""
@@ -30,16 +34,16 @@ class CancelledAfterPackingStream(AppendJob):
     Either side may arrive first, however late. Both are made distinct before they are joined,
     which makes each match appear once.
 
-    The join key includes a stretch of time as long as ``within``: that splits a shipment id with
-    very many rows over tasks, and keeps rows apart that cannot match. If one id holds much of a
-    single stretch, ``salts`` splits its lines that many ways more, at the price of keeping every
-    packing that many times.
+    The join key includes a stretch of time, which keeps rows apart that cannot match; only a line
+    near the start of its stretch is also kept in the one before. Within a stretch, ``salts`` splits
+    the lines of a hot shipment over that many tasks, at the price of keeping every packing that
+    many times. Like ``within``, it must stay as it was when the stream first started.
     """
 
     table_name = "cancelled_after_packing"
 
     within: timedelta = timedelta(days=28)
-    salts: int = 1
+    salts: int = 4
 
     def _rows(self) -> DataFrame:
         packed, cancelled = F.col("do_packing"), F.col("do_cancelled")
@@ -47,10 +51,10 @@ class CancelledAfterPackingStream(AppendJob):
         headers = self._stream(HEADERS).where(packed.isNotNull())
         lines = first_occurrences(items.select("line_id", "shipment_id", cancelled))
         packings = first_occurrences(headers.select("shipment_id", "str_id", packed))
-        own_or_previous = F.array(self._stretch(cancelled), self._stretch(cancelled) - 1)
+        reach = F.array(self._stretch(cancelled), self._stretch(cancelled, back=self.within))
         lines = lines.select(
             "*",
-            F.explode(own_or_previous).alias("stretch"),
+            F.explode(F.array_distinct(reach)).alias("stretch"),
             F.pmod(F.hash("line_id"), F.lit(self.salts)).alias("salt"),
         )
         packings = packings.select(
@@ -71,5 +75,6 @@ class CancelledAfterPackingStream(AppendJob):
             )
         )
 
-    def _stretch(self, time: Column) -> Column:
-        return F.floor(minute_number(time) / (self.within // timedelta(minutes=1) + 1))
+    def _stretch(self, time: Column, back: timedelta = timedelta(0)) -> Column:
+        length = STRETCH_IN_SPANS * (self.within // MINUTE + 1)
+        return F.floor((minute_number(time) - math.ceil(back / MINUTE)) / length)

@@ -5,16 +5,27 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlapse.functions.clock import minute_number
 from orderlapse.functions.money import line_cost, total
 from orderlapse.operators.changes import upsert
 from orderlapse.operators.classify import cancelled_lines
+from orderlapse.sources.buckets import BucketedTable
 from orderlapse.sources.schemas import ITEMS
+from orderlapse.sources.scratch import materialize
 from orderlapse.streaming.base import UpsertJob
 
+RUN_COLUMNS = (
+    "str_id string, first_cancelled timestamp_ntz, last_cancelled timestamp_ntz, "
+    "line_count bigint, cost decimal(38,2)"
+)
+BUCKET_MINUTES = 28 * 24 * 60
+# A bucket number that no time has.
+BORDERS = 999_999_999
+
 
 class IntradayCostStream(UpsertJob):
     """Cancelled cost by reason over the last hour, every quarter of an hour, today included."""
@@ -45,6 +56,9 @@ class BurstStream(UpsertJob):
     ``session_window`` would sort all rows of the busiest store in one task. Here rows are first
     summed up per store and slot of ``gap_minutes``, within which no run can break, and only the
     slots are chained.
+
+    Both tables have a bucket for each four weeks, and one for the few runs that come within a gap
+    of the border between two. A batch reads and replaces only that one and those of its own rows.
     """
 
     table_name = "cancellation_bursts"
@@ -73,10 +87,18 @@ class BurstStream(UpsertJob):
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         slot = F.floor(minute_number(F.col("first_cancelled")) / self.gap_minutes)
-        slots = _unite(batch.withColumn("run", slot))
-        pieces = self._detail.read(version, slots.schema).unionByName(slots)
-        runs = self._detail.replace(self._chain(pieces), version)
-        self._table.replace(runs.where(F.col("line_count") >= self.min_lines), version)
+        slots = materialize(_unite(batch.withColumn("run", slot)))
+        ends = F.array(_time_bucket("first_cancelled"), _time_bucket("last_cancelled"))
+        touched = [BORDERS, *(row[0] for row in slots.select(F.explode(ends)).distinct().collect())]
+        pieces = self._detail.read(touched, before=version).unionByName(slots)
+        runs = self._detail.write(self._chain(pieces), touched, version)
+        self._table.write(runs.where(F.col("line_count") >= self.min_lines), touched, version)
+
+    def _open(self, path: str) -> BucketedTable:
+        first = _time_bucket("first_cancelled", -self.gap_minutes)
+        inside = first == _time_bucket("last_cancelled", self.gap_minutes)
+        bucket = F.when(inside, first).otherwise(BORDERS)
+        return BucketedTable(self.sources.spark, path, bucket, StructType.fromDDL(RUN_COLUMNS))
 
     def _chain(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("str_id").orderBy("first_cancelled")
@@ -86,6 +108,10 @@ class BurstStream(UpsertJob):
         return _unite(marked.withColumn("run", F.count_if("after_gap").over(in_order)))
 
 
+def _time_bucket(time: str, shift_minutes: int = 0) -> Column:
+    return F.floor((minute_number(F.col(time)) + shift_minutes) / BUCKET_MINUTES)
+
+
 def _unite(pieces: DataFrame) -> DataFrame:
     runs = pieces.groupBy("str_id", "run").agg(
         F.min("first_cancelled").alias("first_cancelled"),

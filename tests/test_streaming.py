@@ -13,12 +13,12 @@ from orderlapse.sources.tables import Sources
 from orderlapse.streaming.base import STATE_SETTINGS, UpsertJob
 from orderlapse.streaming.corrections import CorrectedCostStream
 from orderlapse.streaming.lines import CancelledAfterPackingStream, CancelledLinesStream
-from orderlapse.streaming.monitors import BurstStream, IntradayCostStream
+from orderlapse.streaming.monitors import BUCKET_MINUTES, BurstStream, IntradayCostStream
 from orderlapse.streaming.reports import AmountReportStream, MainReportStream, SummaryReportStream
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, values
-from tests.rows import add_rows, change, item
-from tests.stops import stopped_at
+from tests.rows import add_rows, change, header, item
+from tests.stops import stopped_at, unreadable
 
 STREAMED_TABLES = {
     CancelledLinesStream: [ITEMS],
@@ -62,6 +62,43 @@ def test_salting_the_packing_join_changes_no_match(spark, awkward_folder, output
     assert_matches_sql(stream.catch_up(), awkward_folder, statement(stream.table_name))
 
 
+def test_the_lines_of_a_hot_shipment_are_joined_in_several_tasks(make_sources, output):
+    sources = make_sources(
+        store_order_items=[item(shipment_id="hot") for _ in range(400)],
+        store_orders=[header(shipment_id="hot")],
+    )
+    matches = CancelledAfterPackingStream(sources, output).catch_up()
+    per_task = values(matches.groupBy("_metadata.file_name").count(), "count")
+    assert sum(per_task) == 400 and max(per_task) < 350
+
+
+def test_a_batch_of_bursts_opens_only_its_own_weeks_yet_unites_across_their_border(
+    make_sources, output
+):
+    border = datetime.min + timedelta(minutes=26_350 * BUCKET_MINUTES)
+
+    def at(*minutes):
+        return [item(do_cancelled=border + timedelta(minutes=m)) for m in minutes]
+
+    sources = make_sources(store_order_items=at(-5000, -4990, -50, -25, 35, 60))
+    bursts = BurstStream(sources, output, min_lines=2)
+    assert values(bursts.catch_up(), "line_count") == [2, 2, 2]
+    add_rows(sources, ITEMS, at(5))
+    with unreadable(Path(output).glob("live/*/*/bucket=26349/*.parquet")):
+        united = bursts.catch_up()
+    assert values(united, "line_count") == [2, 5]
+
+
+def test_a_batch_of_changes_opens_only_its_own_part_of_the_ledger(make_sources, output):
+    near, far = item(line_id=1), item(line_id=70_000)
+    sources = make_sources(store_order_items=[near, far], order_item_changes=[change(1, "U", far)])
+    costs = CorrectedCostStream(sources, output, PINNED)
+    costs.catch_up()
+    add_rows(sources, CHANGES, [change(2, "U", near | {"quantity": 3})])
+    with unreadable(Path(output).glob("live/*/*/bucket=1/*.parquet")):
+        assert values(costs.catch_up(), "line_count", "cost") == [(2, 40)]
+
+
 def test_a_late_row_unites_two_bursts(make_sources, output):
     def at(*minutes):
         return [item(do_cancelled=datetime(2020, 7, 1) + timedelta(minutes=m)) for m in minutes]
