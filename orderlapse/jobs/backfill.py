@@ -7,10 +7,13 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlapse.functions.bounds import reporting_day
 from orderlapse.operators.snapshots import weekly_snapshots
 from orderlapse.params import TODAY, ReportParams
+from orderlapse.sources.scratch import materialize
 from orderlapse.sources.stored import PartitionedTable
 from orderlapse.sources.tables import Sources
 
@@ -32,6 +35,7 @@ def backfill_snapshots(
     """Store a snapshot per date in ``<output>/weekly_snapshots`` and return all that are stored.
 
     Finished snapshots are skipped unless ``rebuild`` is set; those of other dates always stay.
+    All that are due come from one pass over the tables, and each is finished by itself.
     """
     schema = StructType.fromDDL(SNAPSHOT_COLUMNS)
     table = PartitionedTable(sources.spark, f"{output}/weekly_snapshots", ["as_of"], schema)
@@ -39,6 +43,10 @@ def backfill_snapshots(
     due = [as_of for as_of in as_of_dates if rebuild or table.partition_name(as_of) not in finished]
     log.info("building %d of %d snapshots", len(due), len(as_of_dates))
     if due:
-        snapshots = weekly_snapshots(sources.items, sources.headers, sources.calendar, due, params)
-        table.replace_partitions(snapshots, also=map(table.partition_name, due))
+        snapshots = materialize(
+            weekly_snapshots(sources.items, sources.headers, sources.calendar, due, params)
+        )
+        for as_of in sorted(set(due)):
+            snapshot = snapshots.where(F.col("as_of") == reporting_day(params.on(as_of)))
+            table.replace_partitions(snapshot, also=[table.partition_name(as_of)])
     return table.read()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date, datetime, time
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlapse.functions.clock import local_time
 from orderlapse.functions.money import line_measures
 from orderlapse.operators.classify import cancelled_lines
 from orderlapse.operators.fiscal import FISCAL_PERIOD, FISCAL_WEEK, with_fiscal
@@ -30,7 +32,10 @@ def export_lines(
     ``periods`` limits the export to some ``(year, period)`` pairs and leaves the others as they
     are; ``(None, None)`` stands for the lines off the calendar. Returns all exported lines.
     """
-    classified = cancelled_lines(sources.items, params)
+    items = sources.items
+    if periods is not None:
+        items = items.where(_may_fall_in(periods, sources.calendar))
+    classified = cancelled_lines(items, params)
     lines = with_fiscal(classified, sources.calendar).select(*classified.columns, *FISCAL_WEEK)
     path = f"{output}/cancelled_lines"
     table = PartitionedTable(sources.spark, path, FISCAL_PERIOD, lines.schema)
@@ -38,11 +43,9 @@ def export_lines(
         replaced = list(table.partitions())
     else:
         replaced = [table.partition_name(*period) for period in periods]
-        tests = (F.col("year").eqNullSafe(y) & F.col("period").eqNullSafe(p) for y, p in periods)
-        lines = lines.where(reduce(or_, tests, F.lit(False)))
-    # Each task writes the lines it read, so a busy period is spread like the input, without a
-    # shuffle. Lines are loaded roughly in order of time, which keeps the files per task few.
-    table.replace_partitions(lines, also=replaced)
+        lines = lines.where(_is_one_of(periods, "year", "period"))
+    # Rebalancing gives a small period one file, and splits a busy one by its size.
+    table.replace_partitions(lines.hint("rebalance", *FISCAL_PERIOD), also=replaced)
     return table.read()
 
 
@@ -53,3 +56,27 @@ def export_manifest(exported: DataFrame) -> DataFrame:
         F.min("cancelled_date").alias("first_date"),
         F.max("cancelled_date").alias("last_date"),
     )
+
+
+def _is_one_of(periods: Collection[Period], year: str, period: str) -> Column:
+    tests = (F.col(year).eqNullSafe(y) & F.col(period).eqNullSafe(p) for y, p in periods)
+    return reduce(or_, tests, F.lit(False))
+
+
+def _may_fall_in(periods: Collection[Period], calendar: DataFrame) -> Column:
+    """Bounds on the time of cancellation that all lines of ``periods`` meet, for the scan."""
+    day = F.col("calendar_date")
+    wanted = F.when(_is_one_of(periods, "accounting_year", "accounting_month_number"), day)
+    first_wanted, last_wanted, first, last, days = calendar.agg(
+        F.min(wanted), F.max(wanted), F.min(day), F.max(day), F.count_distinct(day)
+    ).first()
+    test = _cancelled_between(first_wanted, last_wanted) if first_wanted else F.lit(False)
+    if (None, None) not in periods:
+        return test
+    has_no_gap = days and days == (last - first).days + 1
+    return test | ~_cancelled_between(first, last) if has_no_gap else F.lit(True)
+
+
+def _cancelled_between(first: date, last: date) -> Column:
+    ends = local_time(first), local_time(datetime.combine(last, time.max))
+    return F.col("do_cancelled").between(*ends)
