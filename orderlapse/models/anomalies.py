@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from orderlapse.sources.scratch import materialize
 PRIOR_REJECTIONS = 10.0
 MAX_RATE = 0.99
 CONDITIONS = ["month", "weekday", "load"]
+# Days form a spell while odds of rejection this many times higher, or lower, explain them better.
+SPELL_ODDS = 8.0
 
 
 def store_days(items: DataFrame, headers: DataFrame, params: ReportParams = TODAY) -> DataFrame:
@@ -49,13 +52,16 @@ def store_days(items: DataFrame, headers: DataFrame, params: ReportParams = TODA
     )
 
 
-def flag_anomalies(days: DataFrame, threshold: float = 3.5) -> DataFrame:
+def flag_anomalies(days: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Add ``expected_rejections``, a signed ``score`` in standard deviations, and ``is_anomaly``.
 
     The expected rejection rate is a product of factors fitted one after the other: for all stores
     by month, weekday and load (the day's volume against the store's usual one), then for each
     store, its weekdays and its months. The score is the binomial deviance residual, scaled down
     for stores whose days always vary more than chance would make them.
+
+    Most stores get too few shipments for one day to prove anything. So neighbouring days that lean
+    the same way are also scored together, as a spell, and a day takes the more extreme score.
     """
     store = Window.partitionBy("str_id")
     doublings = F.rint(F.log2(F.col("shipments") / F.avg("shipments").over(store)))
@@ -80,10 +86,13 @@ def flag_anomalies(days: DataFrame, threshold: float = 3.5) -> DataFrame:
         [["str_id"], ["str_id", "weekday"], ["str_id", "month"]],
     ).withColumn("expected_rejections", F.col("shipments") * F.col("rate"))
 
-    residuals = fitted.withColumn("residual", _deviance_residual())
+    residuals = fitted.withColumn("residual", _deviance_residual(F.col))
+    for name, odds in (("high_spell", SPELL_ODDS), ("low_spell", 1 / SPELL_ODDS)):
+        residuals = _with_spell_residual(residuals, name, odds)
+    high, low = F.greatest("residual", "high_spell"), F.least("residual", "low_spell")
     # Capped, so that the anomalies themselves do not pass for normal variation.
     variation = F.avg(F.least(F.col("residual") ** 2, F.lit(threshold**2))).over(store)
-    score = F.col("residual") / F.sqrt(F.greatest(variation, F.lit(1.0)))
+    score = F.when(high >= -low, high).otherwise(low) / F.sqrt(F.greatest(variation, F.lit(1.0)))
     scored = residuals.select(*days.columns, "expected_rejections", score.alias("score"))
     return scored.withColumn("is_anomaly", F.abs("score") >= threshold)
 
@@ -98,8 +107,31 @@ def _refine(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:
     return rows
 
 
-def _deviance_residual() -> Column:
-    seen, expected, given = F.col("rejections"), F.col("expected_rejections"), F.col("shipments")
+def _with_spell_residual(days: DataFrame, name: str, odds: float) -> DataFrame:
+    """Add the residual of the spell that each day is in, if it is in one.
+
+    A day's evidence is the log-likelihood ratio of rejecting at ``odds`` times the usual odds. It
+    is in a spell if both some run of days up to it and some run from it on have positive evidence.
+    """
+    in_order = Window.partitionBy("str_id").orderBy("store_date")
+    backwards = Window.partitionBy("str_id").orderBy(F.col("store_date").desc())
+    cost = F.log1p(F.col("rate") * (odds - 1))
+    evidence = F.col("rejections") * math.log(odds) - F.col("shipments") * cost
+    after, before = F.col("evidence"), F.col("evidence") - evidence
+    inside = (after > F.min(before).over(in_order)) & (F.max(after).over(backwards) > before)
+    spell = Window.partitionBy("str_id", "inside", "spell")
+    pooled = _deviance_residual(lambda column: F.sum(column).over(spell))
+    return (
+        days.withColumn("evidence", F.sum(evidence).over(in_order))
+        .withColumn("inside", inside)
+        .withColumn("spell", F.count_if(~F.col("inside")).over(in_order))
+        .withColumn(name, F.when(F.col("inside"), pooled))
+        .drop("evidence", "inside", "spell")
+    )
+
+
+def _deviance_residual(value: Callable[[str], Column]) -> Column:
+    seen, expected, given = map(value, ("rejections", "expected_rejections", "shipments"))
 
     def surprise(count: Column, mean: Column) -> Column:
         return F.when(count > 0, count * F.log(count / mean)).otherwise(0.0)

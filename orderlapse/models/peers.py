@@ -42,7 +42,8 @@ def store_profiles(items: DataFrame, headers: DataFrame, params: ReportParams =
 def peer_groups(profiles: DataFrame, groups: int = 4, starts: int = 4) -> DataFrame:
     """Add a ``cluster_id`` by k-means on the standardized rates, taking the best of several starts.
 
-    Each start runs until no store changes its group. Groups are numbered by rising unpacked rate.
+    Each start runs until no store changes its group; it is an error if the best one never gets
+    there. Groups are numbered by rising unpacked rate.
     """
     # A fixed order makes the seeded starts, and with them the groups, repeatable.
     stores = materialize(profiles.orderBy("str_id"))
@@ -61,6 +62,8 @@ def peer_groups(profiles: DataFrame, groups: int = 4, starts: int = 4) -> DataFr
         return groups - filled, model.summary.trainingCost
 
     best = min(run_together(profiles.sparkSession, fit, range(starts)), key=badness)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"the peer groups have not settled after {MAX_ITERATIONS} iterations")
     centers = [tuple(center) for center in best.clusterCenters()]
     numbers = F.lit([sorted(centers).index(center) for center in centers])
     cluster_id = numbers[F.col("prediction")].alias("cluster_id")

@@ -1,8 +1,10 @@
 """The models: accuracy on held-out rows, no leaks from the outcome, and planted patterns."""
 
 import random
+import shutil
 from collections import Counter
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,7 +18,7 @@ from orderlapse.plans.sql import statement
 from orderlapse.reasons import UPFRONT
 from orderlapse.sources.tables import Sources
 from tests.compare import assert_matches_sql, assert_same_frames, sql_rows, values
-from tests.rows import header, item, uncollected
+from tests.rows import header, item, uncollected, write_tables
 
 APRIL = date(2022, 4, 1)
 
@@ -119,6 +121,12 @@ def test_peer_groups_are_settled_and_tight(spark, request, data):
     assert (own**2).sum() <= 0.6 * (points**2).to_numpy().sum()
 
 
+def test_peer_groups_that_have_not_settled_are_an_error(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr(peers, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        predictions.store_profile_clusters(spark, sample_folder)
+
+
 @pytest.mark.parametrize("stores", [1, 6])
 def test_stores_that_are_all_alike_form_one_group(make_sources, stores):
     tables = make_sources(store_orders=[header(str_id=str(n)) for n in range(stores)])
@@ -150,6 +158,41 @@ def test_an_outage_is_flagged_but_habits_seasons_and_busy_days_are_not(spark):
     assert values(flagged, "str_id", "store_date") == [("careful", outage)]
 
 
+def test_outages_at_small_stores_are_flagged_with_few_other_alarms(spark, large_folder, tmp_path):
+    sql = """
+        SELECT str_id FROM {{store_days}} GROUP BY ALL
+        ORDER BY abs(sum(shipments) / 838 - 4), str_id LIMIT 3"""
+    stores = [store for (store,) in sql_rows(large_folder, sql)]
+    outages = {
+        (store, date(2021, 9, 6) + timedelta(day))
+        for store, length in zip(stores, (3, 4, 5))
+        for day in range(length)
+    }
+    # For the test, every shipment that these stores were given on those days is passed on.
+    given = sql_rows(large_folder, "SELECT shipment_id, str_id, do_created::DATE FROM store_orders")
+    hit = [shipment for shipment, store, day in given if (store, day) in outages]
+    passed_on = [header(parent_shipment_id=shipment, str_id="9999") for shipment in hit]
+    write_tables(tmp_path, store_orders=passed_on)
+    for table in ("store_orders.parquet", "store_order_items.parquet"):
+        shutil.copyfile(Path(large_folder, table), tmp_path / table / "given.parquet")
+
+    days = predictions.store_day_anomalies(spark, str(tmp_path))
+    flagged = set(values(days.where("is_anomaly"), "str_id", "store_date"))
+    assert flagged >= outages & {row[1:] for row in given}
+    assert len(flagged - outages) < 0.003 * days.count()
+
+
+def test_chance_alone_raises_hardly_any_alarm(spark):
+    rng, rows = np.random.default_rng(1), []
+    for store in range(50):
+        shipments = 1 + rng.poisson(rng.uniform(0, 4), 800)
+        counts = zip(shipments.tolist(), rng.binomial(shipments, rng.uniform(0.05, 0.4)).tolist())
+        rows += [(str(store), APRIL + timedelta(day), *pair) for day, pair in enumerate(counts)]
+    schema = "str_id string, store_date date, shipments bigint, rejections bigint"
+    flagged = anomalies.flag_anomalies(spark.createDataFrame(rows, schema)).where("is_anomaly")
+    assert flagged.select("str_id", "score").distinct().count() <= len(rows) / 10_000
+
+
 def test_a_lasting_change_is_a_level_shift_and_a_spike_is_not(make_sources):
     start = datetime(2020, 6, 29, 12)
     counts = [1] * 40 + [3] * 60
