@@ -92,10 +92,11 @@ def cost_by_origin_store(lines: DataFrame, chains: DataFrame) -> DataFrame:
 def rejections_by_hops(
     items: DataFrame, chains: DataFrame, params: ReportParams = TODAY
 ) -> DataFrame:
-    """Whether passing a shipment on once more still saves it.
+    """How often lines end in a rejection, by how many further stores were tried for them.
 
-    Per number of times that a line's shipment was passed on (null if that is unknown): the lines
-    created within the bounds, their value, and how much of both ended in a rejection.
+    Per number of ``hops`` from one ordinary store to another (null if that is unknown): the lines
+    created within the bounds, their value, and how much of both ended in a rejection. The last
+    move of a rejected line, into the rejection store, is the outcome and so is not a hop.
     """
     rejected = is_rejected(params)
     measures = {
@@ -106,12 +107,13 @@ def rejections_by_hops(
     }
     per_shipment = (
         items.where(in_bounds(F.col("do_created"), params))
-        .groupBy("shipment_id")
+        .groupBy("shipment_id", F.col("str_id").isin(*params.rejection_stores).alias("given_up"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
+    last_move = (F.col("given_up") & (F.col("hops") > 0)).cast("int")
     return (
         per_shipment.join(chains, "shipment_id", "left")
-        .groupBy("hops")
+        .groupBy((F.col("hops") - last_move).alias("hops"))
         .agg(*(F.sum(name).alias(name) for name in measures))
         .withColumn("rejection_rate", ratio("rejected_lines", "line_count"))
     )

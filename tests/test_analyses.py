@@ -11,9 +11,10 @@ from orderlapse.operators.daily import daily_cost_by_reason
 from orderlapse.operators.percentiles import exact_percentiles
 from orderlapse.params import ReportParams
 from orderlapse.plans import PINNED
+from orderlapse.plans.trends import weekly_amount_bridge
 from orderlapse.reasons import HD_STORE, NOT_COLLECTED, UPFRONT
 from tests.compare import values
-from tests.rows import header, item, uncollected
+from tests.rows import header, item, uncollected, write_tables
 
 
 def july(day):
@@ -94,3 +95,13 @@ def test_a_cohort_is_measured_against_all_that_it_ordered(make_sources):
     tables = make_sources(store_order_items=rows)
     ages = periods.cost_development(tables.items, tables.calendar)
     assert values(ages, "week", "age_days", "cumulative_share") == [(1, 0, 0.1), (1, 40, 0.2)]
+
+
+def test_the_bridge_splits_a_change_into_volume_share_and_value(spark, tmp_path):
+    # From 1 of 4 orders at 10 each to 3 of 8 at 20 each, in the first week of two fiscal years.
+    items = [item()] + [item(do_cancelled="2021-06-30", unit_price=20) for _ in range(3)]
+    headers = [header(do_packing=day) for day in ["2020-07-01"] * 4 + ["2021-06-30"] * 8]
+    folder = write_tables(tmp_path, store_order_items=items, store_orders=headers)
+    [week] = weekly_amount_bridge(spark, folder).collect()
+    assert (week.year, week.week, week.amount_ly, week.amount) == (2022, 1, 10, 60)
+    assert (week.volume_effect, week.share_effect, week.value_effect) == (10, 10, 30)

@@ -2,9 +2,9 @@
 
 import random
 
-from orderlapse.operators.reroutes import reroute_chains
-from tests.compare import assert_same_rows
-from tests.rows import header
+from orderlapse.operators.reroutes import rejections_by_hops, reroute_chains
+from tests.compare import assert_same_rows, values
+from tests.rows import header, item
 
 
 def walk(shipment, parents):
@@ -32,3 +32,18 @@ def test_deep_chains_broken_ones_and_loops_with_tails(make_sources):
     ]
     chains = reroute_chains(make_sources(store_orders=headers).headers)
     assert_same_rows(chains.collect(), [walk(shipment, parents) for shipment in parents])
+
+
+def test_the_move_into_a_rejection_store_is_not_a_hop(make_sources):
+    moves = [("a", "1001", None), ("b", "1002", "a"), ("x", "9999", "a"), ("y", "9996", "b")]
+    holders = [("a", "1001")] * 3 + [("x", "9999"), ("b", "1002"), ("y", "9996")]
+    tables = make_sources(
+        store_orders=[header(shipment_id=s, str_id=at, parent_shipment_id=p) for s, at, p in moves],
+        store_order_items=[item(), *(item(shipment_id=s, str_id=at) for s, at in holders)],
+    )
+    rates = rejections_by_hops(tables.items, reroute_chains(tables.headers))
+    assert values(rates, "hops", "line_count", "rejected_cost", "rejection_rate") == [
+        (None, 1, 10, 1.0),
+        (0, 4, 10, 0.25),
+        (1, 2, 10, 0.5),
+    ]
