@@ -10,7 +10,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from orderlapse.jobs import backfill, export, ingest, merge, publish, refresh, restate, sketch
+from orderlapse.jobs import (
+    backfill,
+    export,
+    history,
+    ingest,
+    merge,
+    publish,
+    refresh,
+    restate,
+    sketch,
+    update,
+)
 from orderlapse.jobs.views import register_views
 from orderlapse.operators.sketches import orders_by_fiscal_level
 from orderlapse.params import MINUTE_MODES, TODAY, ReportParams
@@ -99,12 +110,20 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--period", action="append", type=_period, help="YEAR-PERIOD or 'none'")
     add("ingest", _ingest, LANDING)
     add("merge", _merge, ITEMS, CHANGES)
+    add("history", _history, ITEMS, CHANGES)
+    add("update", _update)
     add("restate", _restate, ITEMS, HEADERS, CALENDAR, DELIVERED_CALENDAR)
     add("sketch", _sketch, ITEMS, CALENDAR)
     command = add("stream", _stream)
     command.add_argument("table", choices=STREAMS)
     command.add_argument("--every", help="batch interval, e.g. '5 minutes'; default: catch up once")
     command.add_argument("--files-per-batch", type=int, default=StreamJob.files_per_batch)
+    command.add_argument(
+        "--salts",
+        type=int,
+        default=CancelledAfterPackingStream.salts,
+        help="for cancelled_after_packing: over how many tasks a shipment's lines are spread",
+    )
     command = add("query", _query, stores=False)
     names = sorted(named_queries())
     command.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
@@ -195,6 +214,16 @@ def _merge(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame
     return merge.merge_changes(sources, args.output)
 
 
+def _history(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame:
+    """Add new changes to the stored history of every version of each order line."""
+    return history.update_history(sources, args.output)
+
+
+def _update(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame:
+    """Take in landed lines, changes and the delivered calendar, then publish all reports."""
+    return update.update_and_publish(sources, args.output, params)
+
+
 def _restate(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame:
     """Merge the delivered calendar in, and restate the weekly report on it."""
     return restate.restate_weeks(sources, args.output, params)
@@ -208,7 +237,9 @@ def _sketch(sources: Sources, params: ReportParams, args: Namespace) -> DataFram
 
 def _stream(sources: Sources, params: ReportParams, args: Namespace) -> DataFrame:
     """Start or resume the stream that keeps a table current."""
-    job = STREAMS[args.table](sources, args.output, params, args.files_per_batch)
+    kind = STREAMS[args.table]
+    settings = {"salts": args.salts} if kind is CancelledAfterPackingStream else {}
+    job = kind(sources, args.output, params, args.files_per_batch, **settings)
     job.start(args.every).awaitTermination()
     return job.read()
 

@@ -6,9 +6,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlapse.jobs import backfill, export, ingest, merge, refresh, restate
+from orderlapse.jobs import backfill, export, history, ingest, merge, refresh, restate, update
 from orderlapse.params import ReportParams
-from orderlapse.plans import PINNED
+from orderlapse.plans import AFTER_CHANGES, PINNED
 from orderlapse.sources.scratch import scratch_folder
 from orderlapse.sources.tables import Sources
 
@@ -25,6 +25,21 @@ def merge_order_item_changes(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_changes(tables, scratch_folder(spark, "merge")).drop("loaded_at")
 
 
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each order line, with the time for which it held."""
+    tables = Sources.in_folder(spark, folder)
+    return history.update_history(tables, scratch_folder(spark, "history"))
+
+
+def update_and_publish_reports(
+    spark: SparkSession, folder: str, params: ReportParams = AFTER_CHANGES
+) -> DataFrame:
+    """Take in all deliveries, publish the seven reports, and return the stored summary."""
+    output = scratch_folder(spark, "update")
+    update.update_and_publish(Sources.in_folder(spark, folder), output, params)
+    return update.read_finished(spark, output, "cancelled_orders_summary")
+
+
 def restate_weeks_on_new_calendar(
     spark: SparkSession, folder: str, params: ReportParams = PINNED
 ) -> DataFrame:

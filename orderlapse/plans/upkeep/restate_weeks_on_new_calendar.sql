@@ -1,13 +1,2 @@
-WITH accepted AS (
-    SELECT DISTINCT *
-    FROM dim_date_staging
-    ANTI JOIN (SELECT * FROM {{validate_fiscal_calendar}} WHERE fault <> 'repeated')
-        USING (calendar_date)
-    WHERE calendar_date IS NOT NULL
-),
-merged AS (
-    SELECT * FROM accepted
-    UNION ALL
-    SELECT * FROM dim_date ANTI JOIN accepted USING (calendar_date)
-)
+WITH merged AS {{merged_calendar}}
 SELECT * FROM (WITH dim_date AS (SELECT * FROM merged) SELECT * FROM {{cancelled_orders_week}})

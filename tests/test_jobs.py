@@ -1,25 +1,37 @@
 """The batch jobs: what they store, and how they take stops and reruns."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlapse.functions.clock import local_time
-from orderlapse.jobs import backfill, export, ingest, merge, publish, refresh, restate
+from orderlapse.jobs import (
+    backfill,
+    export,
+    history,
+    ingest,
+    merge,
+    publish,
+    refresh,
+    restate,
+    update,
+)
 from orderlapse.operators.classify import cancelled_lines
 from orderlapse.operators.daily import daily_cost_by_reason
+from orderlapse.operators.history import change_records, line_versions, table_records
 from orderlapse.operators.reports import main_report
 from orderlapse.plans import PINNED
 from orderlapse.plans.sql import statement
 from orderlapse.reporting import Reports
 from orderlapse.sources.schemas import CHANGES, ITEMS, LANDING, SourceError
+from orderlapse.sources.stored import PartitionedTable
 from orderlapse.sources.tables import Sources
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_frames, values
-from tests.rows import add_rows, calendar, item, landing
-from tests.stops import stopped_at
+from tests.rows import add_rows, calendar, change, item, landing
+from tests.stops import stopped_at, unreadable
 
 
 @pytest.fixture
@@ -80,6 +92,111 @@ def test_the_log_may_be_merged_in_pieces_newest_first(make_sources, awkward_fold
     assert_matches_sql(merged, awkward_folder, statement("merge_order_item_changes"))
 
 
+def test_a_rerun_with_nothing_new_writes_nothing(awkward, output):
+    def run():
+        merge.merge_changes(awkward, output, ingest.ingest_landing(awkward, output).accepted)
+        history.update_history(awkward, output)
+        return set(Path(output).rglob("*"))
+
+    assert run() == run()
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "quantities"),
+    [
+        (merge.merge_changes, ITEMS, [1, 5]),
+        (history.update_history, "order_line_history", [1, 1, 5]),
+    ],
+)
+def test_a_change_to_one_line_leaves_other_buckets_alone(
+    make_sources, output, job, table, quantities
+):
+    sources = make_sources(store_order_items=[item(line_id=1), item(line_id=70_000)])
+    job(sources, output)
+    add_rows(sources, CHANGES, [change(1, "U", item(line_id=1, quantity=5))])
+    others = set(Path(output).glob(f"{table}/*/bucket=1/*.parquet"))
+    with unreadable(others):
+        result = job(sources, output)
+    assert set(Path(output).glob(f"{table}/*/bucket=1/*.parquet")) == others
+    assert values(result, "quantity") == quantities
+
+
+@pytest.mark.parametrize("stretch_bits", [1, 16])
+def test_a_version_holds_until_the_next_and_never_from_before_an_earlier_one(
+    make_sources, stretch_bits
+):
+    def at(day):
+        return datetime(2022, 10, day)
+
+    line = item(line_id=1, loaded_at=at(1))
+    log = [(1, "U", 2), (2, "D", 9), (2, "D", 9), (3, "I", 7), (8, "U", 12)]
+    changes = [change(n, kind, line) | {"changed_at": at(day)} for n, kind, day in log]
+    reloaded = line | {"loaded_at": at(3)}
+    sources = make_sources(store_order_items=[line, reloaded], order_item_changes=changes)
+    records = table_records(sources.items).union(change_records(sources.changes))
+    versions = line_versions(records, stretch_bits)
+    assert values(versions, "version", "change_id", "valid_from", "valid_to", "is_deleted") == [
+        (0, None, at(1), at(3), False),
+        (0, None, at(3), at(3), False),
+        (1, 1, at(3), at(9), False),
+        (2, 2, at(9), at(9), True),
+        (3, 3, at(9), at(12), False),
+        (4, 8, at(12), None, False),
+    ]
+
+
+def test_the_history_takes_late_changes_across_stops(make_sources, awkward_folder, output):
+    tables = awkward_tables()
+    first, second = (make_sources(**tables | {CHANGES: tables[CHANGES][n::2]}) for n in (0, 1))
+    history.update_history(first, output)
+    with stopped_at("order_line_history"):
+        history.update_history(second, output)
+    stored = history.update_history(second, output)
+    assert_matches_sql(stored, awkward_folder, statement("order_line_history"))
+
+
+def test_an_update_takes_deliveries_in_any_order_and_shows_only_finished_runs(
+    spark, make_sources, output
+):
+    def finished_amounts():
+        main = update.read_finished(spark, output, "cancelled_orders_main")
+        week = update.read_finished(spark, output, "cancelled_orders_week")
+        return values(main, "cost") + values(week, "cancellation_amout")
+
+    sources = make_sources(
+        store_order_items=[item(line_id=1)],
+        order_item_landing=[landing(line_id="2", unit_price="200")],
+        order_item_changes=[change(1, "D", item(line_id=3))],
+    )
+    update.update_and_publish(sources, output, PINNED)
+    assert finished_amounts() == [210, 210]
+
+    deleted_before, new = (landing(line_id=str(n), unit_price=f"{n}000") for n in (3, 4))
+    add_rows(sources, LANDING, [deleted_before, new])
+    add_rows(sources, CHANGES, [change(2, "U", item(line_id=2, unit_price="500"))])
+    for table in (ITEMS, "cancelled_orders_week"):
+        with stopped_at(table):
+            update.update_and_publish(sources, output, PINNED)
+        assert finished_amounts() == [210, 210]
+    update.update_and_publish(sources, output, PINNED)
+    assert finished_amounts() == [4510, 4510]
+
+
+def test_an_update_checks_all_sources_before_it_writes(spark, make_sources, output):
+    places = make_sources(order_item_landing=[landing()]).places
+    with pytest.raises(SourceError, match="store_orders"):
+        update.update_and_publish(Sources(spark, places | {"store_orders": places[ITEMS]}), output)
+    assert not Path(output).exists()
+
+
+def test_refresh_refuses_the_merged_copy(spark, make_sources, output):
+    files = make_sources(store_order_items=[item()])
+    merge.merge_changes(files, output)
+    merged = Sources(spark, files.places | {ITEMS: f"stored:{output}/{ITEMS}"})
+    with pytest.raises(SourceError, match="cannot take back"):
+        refresh.refresh_main_report(merged, output, PINNED)
+
+
 def test_restating_drops_vanished_weeks_and_quarantines_bad_dates(spark, make_sources, output):
     items = [item(do_cancelled="2020-07-01"), item(do_cancelled="2020-07-08")]
     days = calendar()
@@ -155,6 +272,13 @@ def test_backfill_builds_only_what_is_missing_or_asked_for(make_sources, output)
     assert run([empty], rebuild=True) == [(empty, 1), (august, 1), (september, 2)]
 
 
+def test_a_stopped_backfill_keeps_the_snapshots_that_it_finished(make_sources, output):
+    sources, dates = make_sources(store_order_items=[item()]), [date(2020, 8, 1), date(2020, 9, 1)]
+    with stopped_at("weekly_snapshots", finished=True):
+        backfill.backfill_snapshots(sources, output, dates)
+    assert values(backfill.backfill_snapshots(sources, output, []), "as_of") == dates[:1]
+
+
 def test_a_snapshot_is_the_weekly_report_of_its_day(awkward, output):
     as_of = date(2022, 2, 1)
     stored = backfill.backfill_snapshots(awkward, output, [as_of, date(2022, 9, 1)])
@@ -174,3 +298,29 @@ def test_exporting_a_period_again_replaces_only_that_period(make_sources, output
     assert run(days, 2, [(2021, 2), (None, None)]) == [(None, 2), (1, 1), (2, 2)]
     assert run([], 3, [(2021, 1)]) == [(None, 2), (2, 2)]
     assert run(days[:1], 4) == [(1, 4)]
+
+
+def test_exporting_one_period_pushes_its_dates_to_the_scan(
+    make_sources, output, monkeypatch, configure, capsys
+):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    monkeypatch.setattr(
+        PartitionedTable, "replace_partitions", lambda table, rows, also: rows.explain()
+    )
+    export.export_lines(make_sources(), output, PINNED, [(2021, 2)])
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(do_cancelled,2020-07-27T00:00)" in plan
+    assert "LessThanOrEqual(do_cancelled,2020-08-23T23:59:59.999999)" in plan
+
+
+def test_lines_in_a_gap_of_the_calendar_are_exported_as_off_it(make_sources, output):
+    sources = make_sources(store_order_items=[item()], dim_date=calendar()[:2] + calendar()[3:])
+    assert values(export.export_lines(sources, output, PINNED, [(None, None)]), "cost") == [10]
+
+
+def test_an_export_from_many_files_gives_a_small_period_one_file(make_sources, output):
+    sources = make_sources()
+    for _ in range(8):
+        add_rows(sources, ITEMS, [item(do_cancelled=f"2020-0{month}-01") for month in (7, 8, 9)])
+    assert export.export_lines(sources, output, PINNED).count() == 24
+    assert len(list(Path(output).rglob("*.parquet"))) == 3

@@ -1,5 +1,7 @@
 """Each named query against its SQL statement: on sample data, awkward rows and no rows at all."""
 
+from pathlib import Path
+
 import pytest
 
 from orderlapse.plans.catalog import named_queries
@@ -23,16 +25,25 @@ FIXED_ROWS = {
     "daily_cost_forecast": 140,
     "cancellation_level_shifts": 30,
 }
+DECLARED = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8")
+COLUMNS = dict(line.split(": ") for line in DECLARED.splitlines() if ": " in line)
+
+
+def result_of(name, spark, folder):
+    result = QUERIES[name](spark, folder)
+    if name in COLUMNS:
+        assert ", ".join(f"{column} {kind}" for column, kind in result.dtypes) == COLUMNS[name]
+    return result
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_statement(spark, sample_folder, awkward_folder, empty_folder, name):
     def check(folder):
-        assert_matches_sql(QUERIES[name](spark, folder), folder, statement(STATEMENTS[name]))
+        assert_matches_sql(result_of(name, spark, folder), folder, statement(STATEMENTS[name]))
 
     run_together(spark, check, [sample_folder, awkward_folder, empty_folder])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_other_queries_keep_their_fixed_rows_on_empty_tables(spark, empty_folder, name):
-    assert len(QUERIES[name](spark, empty_folder).collect()) == FIXED_ROWS.get(name, 0)
+    assert len(result_of(name, spark, empty_folder).collect()) == FIXED_ROWS.get(name, 0)
