@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlapse.llm.alignment import GAP, MATCH, align
@@ -28,7 +28,9 @@ RARE_COUNT = 8
 STOCK_SHARE = 0.25
 ALIGNED_CELLS = 1 << 15
 # Spaces and punctuation beyond ASCII: Latin-1, general punctuation, and that of East Asian text.
-WIDE_PUNCTUATION = "[ -¿ -⁯　-〿！-／]"
+WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}]"
+# Scripts that are written without spaces; each of their characters counts as a word.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
 
 def find_leaks(
@@ -84,9 +86,13 @@ def drop_contaminated(
     return documents.alias("documents").join(leaked.hint("shuffle_hash"), same, "left_anti")
 
 
+def _text() -> Column:
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+
+
 def _words_and_seeds(batch: pa.RecordBatch, width: int) -> Iterator[tuple[slice, Hashes, Hashes]]:
-    lowered = pc.utf8_lower(batch["text"].fill_null(""))
-    texts = pc.replace_substring_regex(lowered, WIDE_PUNCTUATION, " ").cast(pa.binary()).to_pylist()
+    plain = pc.replace_substring_regex(pc.utf8_lower(batch["text"]), WIDE_PUNCTUATION, " ")
+    texts = pc.replace_substring_regex(plain, UNSPACED, r" \0 ").cast(pa.binary()).to_pylist()
     for slab in slabs([len(text) for text in texts], SLAB_BYTES):
         words = hash_words(texts[slab], SPLIT_AT_PUNCTUATION)
         yield slab, words, hash_ngrams(words, width)
@@ -100,7 +106,7 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
                 yield pa.record_batch(columns, names=["item_id", "item_words", "seeds"])
 
     schema = f"{_ddl(benchmark, 'item_id')}, item_words array<long>, seeds array<long>"
-    hashed = benchmark.select("item_id", "text").mapInArrow(hash_items, schema)
+    hashed = benchmark.select("item_id", _text()).mapInArrow(hash_items, schema)
     return hashed.withColumn("item", F.monotonically_increasing_id())
 
 
@@ -126,7 +132,7 @@ def _count_seeds(documents: DataFrame, sieve: np.ndarray, width: int) -> DataFra
                 hits = seeds.values[_passing(seeds.values, sieve)].view(np.int64)
                 yield pa.record_batch([*np.unique(hits, return_counts=True)], names=["seed", "n"])
 
-    counted = documents.select("text").mapInArrow(count_seeds, "seed long, n long")
+    counted = documents.select(_text()).mapInArrow(count_seeds, "seed long, n long")
     return counted.groupBy("seed").agg(F.sum("n").alias("n"))
 
 
@@ -164,7 +170,7 @@ def _passages(documents: DataFrame, sieve: np.ndarray, width: int, reach: int) -
                 yield pa.record_batch(columns)
 
     schema = f"{_ddl(documents, 'doc_id')}, offset long, words array<long>, seeds array<long>"
-    passages = documents.select("doc_id", "text").mapInArrow(cut_passages, schema)
+    passages = documents.select("doc_id", _text()).mapInArrow(cut_passages, schema)
     return passages.withColumn("passage", F.monotonically_increasing_id())
 
 

@@ -170,4 +170,6 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _decode(text: str) -> str:
-    return unescape(OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    if "&" not in text:
+        return text
+    return unescape(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))

@@ -82,6 +82,14 @@ def test_an_item_is_found_however_often_it_leaked_and_however_far_in(spark):
     assert rows[-1] == (80, 1, 70_000, 70_040)
 
 
+def test_items_without_spaces_are_found_even_beside_invalid_bytes(spark):
+    item = "".join(map(chr, range(0x4E00, 0x4E14)))
+    # The invalid byte is put there on purpose.
+    data = b"\xff " + f"前{item[:9]}改{item[10:]}後".encode()
+    table = documents(spark, [""]).withColumn("text", F.lit(data).cast("string"))
+    assert values(find_leaks(table, benchmark(spark, [item])), "score") == [37 / 40]
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = [(1, ITEMS[0]), (1, ITEMS[0]), (None, ITEMS[0]), (2, None), (3, ""), (4, "two words")]
     clashing = {name: F.lit(name) for name in ("score", "item_id", "seeds", "leaked")}

@@ -79,13 +79,13 @@ def test_any_string_can_be_rendered(page):
 
 def test_hostile_pages_neither_fail_nor_swell():
     assert render(parse("<div><b>" * 20_000 + "deep")) == "deep"
-    assert render(parse("a &#" + "9" * 9000 + "; <a b='" * 9000)) == "a �"
+    assert render(parse("a &#" + "9" * 9000 + "; <a b='" * 9000)) == "a \N{REPLACEMENT CHARACTER}"
     assert len(render(parse("<ul><li>x" * 3000))) < 3000 * 50
     assert len(render(parse("<table><td>" + "x" * 9999 + "<tr><td><td>y" * 999))) < 100_000
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, None), (2, ""), (None, "﻿<p>é"), (3, "<p>x" * 30_000), (4, "a"), (4, "a")]
+    rows = [(1, None), (2, ""), (None, "\N{BOM}<p>é"), (3, "<p>x" * 30_000), (4, "a"), (4, "a")]
     pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("text", F.lit(0))
     result = extract_text(pages)
     assert values(result, "page_id", "text") == [
