@@ -3,10 +3,15 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and
 works on all that the stage before it kept. All but the last return the columns that they were
 given, whatever these are called. Texts may be of any length, and no rows give no rows.
+
+    python corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlapse.llm.decontamination import drop_contaminated
@@ -15,7 +20,8 @@ from orderlapse.llm.jaccard import drop_near_duplicates
 from orderlapse.llm.language import fit_language_model, keep_languages
 from orderlapse.llm.mixing import MIX_COLUMNS, MixTarget, mix_sources
 from orderlapse.llm.queries import SHARDS, read_table
-from orderlapse.llm.sharding import assign_shards
+from orderlapse.llm.sharding import assign_shards, write_shards
+from orderlapse.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write a folder for each shard."""
+    parser = ArgumentParser(description="Clean, balance and shard a corpus.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session(), args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()
