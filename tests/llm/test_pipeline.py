@@ -55,8 +55,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert sizes["hot"] / 60 < sizes["small0"] / 20
 
 
-def test_a_run_ends_in_equal_shards_of_distinct_documents(spark, data_root):
-    result = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
+def test_a_run_ends_in_equal_shards_of_distinct_documents(spark, data_root, output):
+    corpus_pipeline.main([str(data_root / "sf0.001"), output])
+    result = spark.read.parquet(output)
     rows = result.collect()
     assert len(rows) == len({row.text for row in rows}) > 100
     assert values(result, "shard", "slot") == sorted((n % 16, n // 16) for n in range(len(rows)))
