@@ -120,10 +120,17 @@ class JaccardJoin:
         return self._meet(outsiders, postings, once, "left_group", "right_group")
 
     def _meet(self, left: DataFrame, right: DataFrame, wanted: Column, *carried: str) -> DataFrame:
-        """Pairs that share a shingle with enough of both sets left from there to be similar."""
+        """Pairs that share a shingle with enough of both sets left from there to be similar.
+
+        A posting first picks the sizes that it could match among those on its shingle, and meets
+        only the sets of these sizes. So pages of one template that are just too unlike never meet.
+        """
+        left, right = _side(left, "left"), _side(right, "right")
         possible = self._enough(F.least("left_rest", "right_rest"))
-        same = F.col("left_shingle") == F.col("right_shingle")
-        pairs = _side(left, "left").join(_side(right, "right"), same & wanted & possible)
+        keys = ["right_shingle", "right_size"]
+        sizes = right.groupBy(*keys).agg(F.max("right_rest").alias("right_rest"))
+        seeking = left.join(sizes, F.col("left_shingle") == F.col("right_shingle")).where(possible)
+        pairs = seeking.drop("right_rest").join(right, keys).where(wanted & possible)
         return pairs.select("left_id", "right_id", *carried).distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from orderlapse.llm import queries
+from orderlapse.llm import jaccard, queries
 from orderlapse.llm.components import connected_components
 from orderlapse.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tests.compare import values
@@ -103,6 +103,21 @@ def test_a_large_group_of_near_copies_is_connected_without_trying_its_pairs(spar
     assert sum(tried) < 5 * len(texts)
 
 
+def test_further_orders_filter_out_candidates_that_the_first_lets_through(spark, monkeypatch):
+    reaching, with_both = [], jaccard._with_both
+
+    def counting(pairs, details):
+        reaching.append(pairs.count())
+        return with_both(pairs, details)
+
+    monkeypatch.setattr(jaccard, "_with_both", counting)
+    vocabulary = words(11, 400)
+    texts = [" ".join(random.Random(seed).sample(vocabulary, 40)) for seed in range(120)]
+    assert JaccardJoin(documents(spark, texts), width=1, orders=4).links().count() == 0
+    candidates, compared = reaching
+    assert compared < 0.8 * candidates
+
+
 def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     text = prose(9, 200)
     rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (None, "lost"), (8, None), (9, "")]
