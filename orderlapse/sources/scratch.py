@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ from orderlapse.sources.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STEPS: ContextVar[list[NewFolder]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for working data. Only a single-machine session may do without the setting."""
@@ -44,5 +49,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = NewFolder(spark, shared_folder(spark), "work")
     folder.remove_at_exit()
+    _STEPS.get([]).append(folder)
     frame.write.parquet(folder.path, mode="append")
     return spark.read.schema(frame.schema).parquet(folder.path)
+
+
+@contextmanager
+def passing_steps() -> Iterator[Callable[[], None]]:
+    """Of all that this thread materializes inside the block, only the last frame outlives it.
+
+    The block gets a function that removes the earlier frames at once, for use in loops.
+    """
+    made: list[NewFolder] = []
+
+    def keep_last() -> None:
+        while len(made) > 1:
+            made.pop(0).remove()
+
+    outer = _STEPS.set(made)
+    try:
+        yield keep_last
+    finally:
+        _STEPS.reset(outer)
+        keep_last()
+        _STEPS.get([]).extend(made)

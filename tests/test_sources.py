@@ -11,7 +11,7 @@ from orderlapse.plans.catalog import named_queries
 from orderlapse.reporting import REPORT_NAMES
 from orderlapse.sources.buckets import BucketedTable
 from orderlapse.sources.schemas import CALENDAR, HEADERS, ITEMS, SourceError
-from orderlapse.sources.scratch import materialize, shared_folder
+from orderlapse.sources.scratch import materialize, passing_steps, shared_folder
 from orderlapse.sources.stored import AppendedTable, PartitionedTable, ReplacedTable
 from orderlapse.sources.tables import Sources
 from tests.compare import assert_same_frames, values
@@ -123,6 +123,20 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert str(Path(shared_folder(spark).removeprefix("file:"))) in file
 
 
+def test_of_passing_steps_only_the_last_is_kept(spark):
+    def is_kept(frame):
+        return all(Path(file.removeprefix("file:")).exists() for file in frame.inputFiles())
+
+    earlier = materialize(spark.range(3))
+    with passing_steps():
+        with passing_steps():
+            first = materialize(earlier)
+            second = materialize(first)
+        assert (is_kept(first), is_kept(second)) == (False, True)
+        last = materialize(second)
+    assert [is_kept(frame) for frame in (earlier, second, last)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
