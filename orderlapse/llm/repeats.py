@@ -80,8 +80,10 @@ def _repeated_windows(
     grouped = routed.where(~is_hot).withColumns(
         {"group": F.pmod("route", F.lit(n_groups)), "stretch": quotient(F.col("start"), STRETCH)}
     )
+    # Only periodic text has longer runs than this. Cut up, they reduce to a few distinct pieces.
+    deferred = _cut_ranges(routed.where(is_hot), length - anchors[0] + 1)
     wanted = _merge_ranges(grouped, ["id", "group", "stretch"], gap=length).unionByName(
-        routed.where(is_hot).select("id", "start", "stop").distinct(), allowMissingColumns=True
+        deferred, allowMissingColumns=True
     )
     piece = _slice(F.col("data"), F.col("start"), F.col("stop") + length - 1)
     pieces = settle(
@@ -96,10 +98,11 @@ def _repeated_windows(
     hot = pieces.where(F.col("group").isNull()).withColumn("piece", F.unhex(F.sha2("data", 256)))
     inner = _repeated_windows(settle(_at_most_twice(hot)), length, anchors[1:], group_bytes)
     placed = hot.select("piece", "id", F.col("start").alias("shift")).join(
-        inner.withColumnRenamed("id", "piece"), "piece"
+        _merge_ranges(inner, ["id"], gap=0).withColumnRenamed("id", "piece").hint("rebalance"),
+        "piece",
     )
     shifted = [(F.col(end) + F.col("shift")).alias(end) for end in ("start", "stop")]
-    return found.unionByName(placed.select("id", *shifted).distinct())
+    return found.unionByName(placed.select("id", *shifted))
 
 
 def _route(runs: DataFrame, length: int, group_bytes: int, may_defer: bool) -> DataFrame:
@@ -200,6 +203,13 @@ def _merge_ranges(ranges: DataFrame, keys: Sequence[str], gap: int) -> DataFrame
     )
 
 
+def _cut_ranges(ranges: DataFrame, size: int) -> DataFrame:
+    """The distinct ranges (id, start, stop), cut into parts of ``size`` at most."""
+    starts = F.explode(F.sequence("start", F.col("stop") - 1, F.lit(size).cast("long")))
+    parts = ranges.select("id", starts.alias("start"), "stop")
+    return parts.withColumn("stop", F.least(F.col("start") + size, "stop")).distinct()
+
+
 def _slice(data: Column, start: Column, stop: Column) -> Column:
     return F.substring(data, (start + 1).cast("int"), (stop - start).cast("int"))
 
