@@ -10,13 +10,13 @@ goes: what counts as repeated is decided on the bytes.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from orderlapse.llm.anchors import MAX_WINDOW, STRETCH, anchor_runs
 from orderlapse.llm.arrays import offsets_of, places_in_runs, slabs
@@ -141,26 +141,22 @@ def _transform_shards(pieces: DataFrame) -> DataFrame:
     """A row per shard. Equal pieces are one string of it, with several ``owners`` (id, start)."""
 
     def transform_shards(group: pa.Table) -> pa.Table:
-        holders = defaultdict(list)
-        for row, data in enumerate(group["data"].to_pylist()):
-            holders[data].append(row)
-        strings, rows = list(holders), list(holders.values())
+        strings = group["data"].to_pylist()
         parts = list(slabs([len(string) + 1 for string in strings], SHARD_SYMBOLS))
-        places = group.select(["id", "start"]).take(np.concatenate(rows)).to_struct_array()
-        counts = [len(own) for own in rows]
-        owners = pa.ListArray.from_arrays(offsets_of(counts), places.combine_chunks())
         bounds = [0, *(part.stop for part in parts)]
-        return (
-            pa.Table.from_pylist([transform(strings[part])._asdict() for part in parts])
-            .append_column("owners", pa.ListArray.from_arrays(bounds, owners))
-            .append_column("group", pa.repeat(group["group"][0], len(parts)))
-        )
-
-    owner = pieces.select("id", "start").schema.simpleString()
-    schema = "symbols binary, openings array<long>, lengths array<long>"
-    return pieces.groupBy("group", F.pmod(F.xxhash64("data"), F.lit(TASKS_PER_GROUP))).applyInArrow(
-        transform_shards, f"{schema}, owners array<array<{owner}>>, group long"
+        owners = pa.ListArray.from_arrays(bounds, group["owners"].combine_chunks())
+        shards = pa.Table.from_pylist([transform(strings[part])._asdict() for part in parts])
+        numbers = group["group"].take(bounds[:-1])
+        return shards.append_column("owners", owners).append_column("group", numbers)
+
+    # No list of owners outgrows a group, because the pieces of hot anchors never come here.
+    strings = pieces.groupBy("group", "data").agg(
+        F.collect_list(F.struct("id", "start")).alias("owners")
     )
+    schema = StructType.fromDDL("symbols binary, openings array<long>, lengths array<long>")
+    schema.add("owners", ArrayType(strings.schema["owners"].dataType)).add("group", "long")
+    task = F.pmod(F.xxhash64("data"), F.lit(TASKS_PER_GROUP))
+    return strings.groupBy("group", task).applyInArrow(transform_shards, schema)
 
 
 def _merge_groups(shards: DataFrame, length: int) -> DataFrame:
