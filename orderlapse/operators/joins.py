@@ -27,15 +27,6 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return keys.hint("broadcast") if keys.count() <= max_rows else keys
 
 
-def distinct_keys(frame: DataFrame, key: str) -> DataFrame:
-    """The values of ``key``, for a semi or anti join whose other side may have a hot key.
-
-    Spark splits a skewed join partition only if both sides come straight from a shuffle. An
-    aggregate that is already partitioned by the key would get none, hence the rebalance.
-    """
-    return frame.select(key).distinct().hint("rebalance")
-
-
 def unseen_rows(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame | None:
     """The ``rows`` whose ``key`` is not in ``seen``, or None if there are none.
 

@@ -28,16 +28,22 @@ def audit_sources(items: DataFrame, headers: DataFrame, calendar: DataFrame) ->
         "items_cancelled_before_created": cancelled < created,
         "items_off_calendar": cancelled.isNotNull() & F.col("year").isNull(),
     }
-    copies = items.groupBy("line_id", *fingerprint(items.columns)).count()
+    # From rows to distinct rows to lines: one scan feeds all checks of the line table alone.
+    distinct_rows = (
+        with_fiscal(items.select("*", cancelled_date()), calendar)
+        .groupBy("line_id", *fingerprint(items.columns))
+        .agg(F.count("*").alias("items"), *(F.count_if(t).alias(n) for n, t in item_tests.items()))
+    )
+    sums = [F.sum(name).alias(name) for name in ("items", *item_tests)]
+    lines = distinct_rows.groupBy("line_id").agg(*sums, _surplus("items", "copies"))
     orphans = F.sum(F.when(F.col("headers") == 0, F.col("lines")))
     counts = _stack(
         [
-            with_fiscal(items.select("*", cancelled_date()), calendar).agg(
-                F.count("*").alias("items"),
-                *(F.count_if(test).alias(name) for name, test in item_tests.items()),
+            lines.agg(
+                *sums,
+                F.sum("copies").alias("items_repeated_row"),
+                _surplus("items", "items_repeated_key"),
             ),
-            copies.agg(_surplus("count", "items_repeated_row")),
-            items.groupBy("line_id").count().agg(_surplus("count", "items_repeated_key")),
             _rows_per_key(items, headers, "external_order_id").agg(
                 orphans.alias("items_unknown_order")
             ),

@@ -36,6 +36,7 @@ SCANS = {
     "store_reroute_flows": (0, 1),
     "daily_packing_backlog": (0, 1),
     "daily_cost_forecast": (1, 0),
+    "audit_source_tables": (3, 3),
 }
 
 
@@ -52,7 +53,7 @@ def final_plan(capsys, configure):
 
 
 @pytest.mark.parametrize("name", SCANS)
-def test_each_large_table_is_scanned_once_and_stays_in_the_jvm(
+def test_large_tables_are_scanned_no_more_than_needed_and_stay_in_the_jvm(
     spark, sample_folder, final_plan, name
 ):
     plan = final_plan(QUERIES[name](spark, sample_folder))
