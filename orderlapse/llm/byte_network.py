@@ -27,11 +27,11 @@ DECAYS = (0.9, 0.99)
 
 
 def cut_windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All of ``texts`` as rows of ``WINDOW`` bytes, and how many rows each has: one at least."""
+    """All of ``texts``, A-Z lower-cased, as rows of ``WINDOW`` bytes, and how many each has."""
     counts = [max(1, -(-len(text) // WINDOW_TEXT)) for text in texts]
     data = b"".join(text.ljust(count * WINDOW_TEXT) for text, count in zip(texts, counts))
     windows = np.full((sum(counts), WINDOW), SPACE, np.uint8)
-    windows[:, MARGIN:] = np.frombuffer(data, np.uint8).reshape(-1, WINDOW_TEXT)
+    windows[:, MARGIN:] = np.frombuffer(data.lower(), np.uint8).reshape(-1, WINDOW_TEXT)
     return windows, np.array(counts, np.int64)
 
 
