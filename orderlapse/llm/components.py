@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlapse.llm.frames import settle
+from orderlapse.sources.scratch import passing_steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,15 +21,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = ("left_id", "right_id")
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = settle(edges.where(F.col("high") != F.col("low")))
-    while True:
-        nodes = settle(_neighbour_bounds(edges))
-        # In a forest of stars, a node with a smaller neighbour has no other.
-        inner = (F.col("smallest") < F.col("id")) & (F.col("smallest") < F.col("largest"))
-        roots = nodes.select("id", F.least("id", "smallest").alias("component"))
-        if nodes.where(inner).isEmpty():
-            return roots
-        edges = settle(_small_star(_large_star(edges, roots)))
+    # In a forest of stars, a node with a smaller neighbour has no other.
+    inner = (F.col("smallest") < F.col("id")) & (F.col("smallest") < F.col("largest"))
+    edges = edges.where(F.col("high") != F.col("low"))
+    with passing_steps() as keep_last:
+        while True:
+            edges = settle(edges)
+            keep_last()
+            nodes = settle(_neighbour_bounds(edges))
+            roots = nodes.select("id", F.least("id", "smallest").alias("component"))
+            if nodes.where(inner).isEmpty():
+                return roots
+            edges = _small_star(_large_star(edges, roots))
 
 
 def _neighbour_bounds(edges: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from orderlapse.llm.alignment import GAP, MATCH, align
 from orderlapse.llm.arrays import changes, offsets_of, padded_rows, places_in_runs, slabs
-from orderlapse.llm.frames import settle
+from orderlapse.llm.frames import settle, without_ids
 from orderlapse.llm.words import SLAB_BYTES, SPLIT_AT_PUNCTUATION, Hashes, hash_ngrams, hash_words
+from orderlapse.sources.scratch import passing_steps
 
 # A bit table of 8 MB, whatever the benchmark's size. What it lets through wrongly, the join drops.
 SIEVE_BITS = 1 << 26
@@ -51,6 +52,25 @@ def find_leaks(
     """
     if not 0 < min_score <= 1 or seed_words < 1:
         raise ValueError("min_score must be above 0 and up to 1, and seed_words positive")
+    alignment = F.struct("score", "start_word", "stop_word")
+    best = F.min_by(alignment, F.struct(-F.col("score"), "start_word", "stop_word")).alias("best")
+    with passing_steps():
+        aligned = _aligned(_seeded_pairs(documents, benchmark, min_score, seed_words), min_score)
+        leaks = aligned.groupBy("doc_id", "item_id").agg(best)
+        return settle(leaks.select("doc_id", "item_id", "best.*"))
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5
+) -> DataFrame:
+    """``documents`` without the rows whose doc_id :func:`find_leaks` reports, with all columns."""
+    return without_ids(documents, find_leaks(documents, benchmark, min_score))
+
+
+def _seeded_pairs(
+    documents: DataFrame, benchmark: DataFrame, min_score: float, seed_words: int
+) -> DataFrame:
+    """Each passage with each item with which it shares a rare seed, and the words of both."""
     items = settle(_items(benchmark, seed_words))
     seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
     rare = settle(_rare(seeds, _count_seeds(documents, _sieve(seeds), seed_words)))
@@ -59,7 +79,7 @@ def find_leaks(
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 1
     reach = math.ceil(longest * (1 + (1 - min_score) * MATCH / -GAP))
     passages = settle(_passages(documents, _sieve(rare), seed_words, reach))
-    pairs = (
+    return (
         passages.select("passage", F.explode("seeds").alias("seed"))
         .join(rare, "seed")
         .select("passage", "item")
@@ -67,23 +87,6 @@ def find_leaks(
         .join(passages.drop("seeds"), "passage")
         .join(items.drop("seeds"), "item")
     )
-    alignment = F.struct("score", "start_word", "stop_word")
-    best = F.min_by(alignment, F.struct(-F.col("score"), "start_word", "stop_word"))
-    return (
-        _aligned(pairs, min_score)
-        .groupBy("doc_id", "item_id")
-        .agg(best.alias("best"))
-        .select("doc_id", "item_id", "best.*")
-    )
-
-
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5
-) -> DataFrame:
-    """``documents`` without the rows whose doc_id :func:`find_leaks` reports, with all columns."""
-    leaked = find_leaks(documents, benchmark, min_score).select("doc_id").alias("leaked")
-    same = F.col("documents.doc_id").eqNullSafe(F.col("leaked.doc_id"))
-    return documents.alias("documents").join(leaked.hint("shuffle_hash"), same, "left_anti")
 
 
 def _text() -> Column:

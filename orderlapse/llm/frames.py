@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlapse.operators.joins import broadcast_if_small
 from orderlapse.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -25,6 +26,11 @@ def settle(frame: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Into how many parts the session's shuffles are cut."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def utf8(text: str) -> Column:
     """The bytes of a text column; a null text has none."""
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
@@ -42,3 +48,13 @@ def spare_names(frame: DataFrame, *names: str) -> list[str]:
 def quotient(dividend: Column, divisor: int) -> Column:
     """Integer division that stays exact for all 64-bit values."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``documents`` whose doc_id, null or not, is not a doc_id of the settled frame ``ids``.
+
+    The texts are shuffled only if a count shows too many ids to broadcast.
+    """
+    (key,) = spare_names(documents, "id")
+    unwanted = broadcast_if_small(ids.select(F.col("doc_id").alias(key)))
+    return documents.join(unwanted, F.col("doc_id").eqNullSafe(F.col(key)), "left_anti")

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlapse.llm.components import connected_components
-from orderlapse.llm.frames import settle, spare_names
+from orderlapse.llm.frames import settle, spare_names, without_ids
 from orderlapse.llm.numbering import row_hash
 from orderlapse.llm.shingle_sets import profile_documents
+from orderlapse.sources.scratch import passing_steps
 
 
 class JaccardJoin:
@@ -156,17 +157,19 @@ class JaccardJoin:
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """``documents`` with one row for each component of a :class:`JaccardJoin`: its smallest doc_id.
 
-    Of several rows with that doc_id, the one with the smallest hash stays. Rows with a null doc_id
-    go; documents without words stay, as they are linked with nothing. All columns are kept.
+    Of several rows with that doc_id, the one with the smallest hash stays. Documents without words
+    and rows with a null doc_id stay, as they are linked with nothing. All columns are kept.
     """
-    components = JaccardJoin(documents, width, threshold).components()
-    firsts = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    with passing_steps():
+        components = JaccardJoin(documents, width, threshold).components()
+        later = settle(components.where(F.col("doc_id") != F.col("component_id")))
+    kept = without_ids(documents, later)
+    if documents.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where("rows > 1").isEmpty():
+        return kept
     (copy,) = spare_names(documents, "copy")
     same_id = Window.partitionBy("doc_id").orderBy(row_hash(documents))
-    kept = documents.join(
-        firsts.hint("shuffle_hash"), documents["doc_id"] == firsts["doc_id"], "left_semi"
-    )
-    return kept.withColumn(copy, F.row_number().over(same_id)).where(F.col(copy) == 1).drop(copy)
+    numbered = kept.withColumn(copy, F.row_number().over(same_id))
+    return numbered.where((F.col(copy) == 1) | F.col("doc_id").isNull()).drop(copy)
 
 
 def _side(frame: DataFrame, side: str) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlapse.llm.frames import spare_names
+from orderlapse.llm.frames import shuffle_partitions, spare_names
 
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 1 << 15
@@ -55,8 +55,7 @@ def row_hash(frame: DataFrame) -> Column:
 
 
 def _cuts(frame: DataFrame, place: Column, count: int) -> list[tuple[int, ...]]:
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = SAMPLES_PER_RANGE * min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
+    wanted = SAMPLES_PER_RANGE * min(RANGES_PER_PARTITION * shuffle_partitions(frame), MAX_RANGES)
     sample = frame.select(place).sample(min(1.0, wanted / max(count, 1)), seed=0)
     return sorted(tuple(row[0]) for row in sample.collect())[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderlapse.llm.arrays import changes, mix, offsets_of, pack, slabs, unpack
-from orderlapse.llm.frames import utf8
+from orderlapse.llm.frames import shuffle_partitions, utf8
 from orderlapse.llm.words import SLAB_BYTES, SPLIT_AT_WHITESPACE, Hashes, hash_ngrams, hash_words
 
 BLOCK_BYTES = 8 << 20
@@ -55,8 +55,7 @@ def profile_documents(
         F.col("doc_id").cast("long").alias("id"), utf8("text").alias("data")
     )
     total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(math.ceil(total / BLOCK_BYTES), partitions)
+    n_blocks = max(math.ceil(total / BLOCK_BYTES), shuffle_partitions(documents))
 
     def blocks() -> GroupedData:
         return texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks))).groupBy("block")

@@ -120,12 +120,12 @@ def test_further_orders_filter_out_candidates_that_the_first_lets_through(spark,
 
 def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     text = prose(9, 200)
-    rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (None, "lost"), (8, None), (9, "")]
+    rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (None, "no id"), (8, None), (9, "")]
     clashing = {name: F.lit(name) for name in ("component_id", "id", "_copy", "a.b")}
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumns(clashing)
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
-    assert values(kept, "doc_id", "_copy") == [(5, "_copy"), (8, "_copy"), (9, "_copy")]
+    assert values(kept, "doc_id", "_copy") == [(doc, "_copy") for doc in (None, 5, 8, 9)]
 
 
 def test_no_documents_give_no_rows(spark):

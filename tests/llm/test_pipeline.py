@@ -20,11 +20,10 @@ PLANTED = {
         CLEAN[0],
         (210, CLEAN[3][1].upper(), "en", "hot"),
         (211, edited(CLEAN[6][1], 1, 2), "en", "hot"),
-        (None, prose(300, 50), "en", "hot"),
     ],
     "decontamination": [(220, f"{prose(301, 30_000)} {edited(ITEM, 2, 4)}", "en", "hot")],
 }
-UNLABELLED = (230, prose(302, 80, "de"), None, None)
+UNLABELLED = (None, prose(302, 80, "de"), None, None)
 
 
 @pytest.fixture(scope="module")
