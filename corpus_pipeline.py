@@ -22,6 +22,7 @@ from orderlapse.llm.mixing import MIX_COLUMNS, MixTarget, mix_sources
 from orderlapse.llm.queries import SHARDS, read_table
 from orderlapse.llm.sharding import assign_shards, write_shards
 from orderlapse.session import build_session
+from orderlapse.sources.scratch import passing_steps
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest doc_id, of each group linked at 0.8 on 5-word shingles.
 
-    Documents without words are linked with nothing and stay; rows with a null doc_id go.
+    Documents without words and rows with a null doc_id are linked with nothing, and stay.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
@@ -72,10 +73,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, keeping each one's result as Parquet."""
+    """Apply all stages to the table ``documents``, passing each one's result on as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    with passing_steps() as keep_last:
+        for _, stage in STAGES:
+            docs = settle(stage(spark, docs, sf_dir))
+            keep_last()
     return docs
 
 
