@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlapse.llm.components import connected_components
 from orderlapse.llm.frames import settle, spare_names, without_ids
 from orderlapse.llm.numbering import row_hash
-from orderlapse.llm.shingle_sets import profile_documents
+from orderlapse.llm.shingle_sets import PARITY_WORDS, profile_documents
 from orderlapse.sources.scratch import passing_steps
 
 
@@ -29,17 +29,26 @@ class JaccardJoin:
     and no link. Rows with the same doc_id are one document with the shingles of them all, rows
     with a null doc_id take no part, other columns are ignored, and no rows give no rows.
 
-    Documents with equal sets form a class, and only its smallest doc_id enters the join.
+    Documents with equal sets form a class, and only its smallest doc_id enters the join. Shingles
+    are counted in blocks of ``block_bytes`` of text, for which a task needs some 15 times that
+    memory; beyond a terabyte, larger blocks keep the messages between them from getting tiny.
     """
 
     def __init__(
-        self, documents: DataFrame, width: int = 5, threshold: float = 0.8, orders: int = 3
+        self,
+        documents: DataFrame,
+        width: int = 5,
+        threshold: float = 0.8,
+        orders: int = 3,
+        block_bytes: int = 8 << 20,
     ) -> None:
         if width < 1 or orders < 1 or not 0 < threshold <= 1:
             raise ValueError("width and orders must be positive, and threshold above 0 and up to 1")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._orders = orders
-        self._profiles = settle(profile_documents(documents, width, self._threshold, orders))
+        self._profiles = settle(
+            profile_documents(documents, width, self._threshold, orders, block_bytes)
+        )
         self._linkable = self._profiles.where(F.col("digest").isNotNull())
         firsts = self._linkable.groupBy("digest").agg(F.min("id").alias("class_id"))
         self._classes = settle(
@@ -61,7 +70,7 @@ class JaccardJoin:
         A group of n different near copies has up to n * (n - 1) / 2 links. Where only the groups
         matter, :meth:`components` finds them without looking at most of these.
         """
-        postings = self._postings()
+        postings = self._with_parity(_postings(self._leaders))
         pairs = self._meet(postings, postings, F.col("left_id") < F.col("right_id"))
         return self._verified(pairs)
 
@@ -82,17 +91,12 @@ class JaccardJoin:
             members = _relabel(members, "component_id", merged)
         return members.select("doc_id", "n_shingles", "component_id", "class_id")
 
-    def _postings(self) -> DataFrame:
-        """The prefix shingles of the first order; ``rest`` counts the set from each one on."""
-        spread = self._leaders.select(
-            "*", F.posexplode(F.col("prefixes")[0]).alias("place", "shingle")
-        )
-        rest = F.col("n_shared") - F.col("place")
-        return spread.select("shingle", "id", "size", "commonness", rest.alias("rest"))
+    def _with_parity(self, postings: DataFrame) -> DataFrame:
+        return postings.join(self._leaders.select("id", "n_shared", "parity"), "id")
 
     def _hub_pairs(self) -> DataFrame:
         """Each posting with its shingle's most common set, the likeliest original of the rest."""
-        postings = self._postings()
+        postings = _postings(self._leaders, "commonness")
         hub = F.min_by("id", F.struct(-F.col("commonness"), "id"))
         hubs = postings.groupBy("shingle").agg(hub.alias("right_id")).hint("rebalance")
         pairs = postings.join(hubs, "shingle").select(F.col("id").alias("left_id"), "right_id")
@@ -103,7 +107,8 @@ class JaccardJoin:
 
         A shingle's largest group stands on one side of the join only, so it never meets itself.
         """
-        postings = _relabel(self._postings().withColumn("group", F.col("id")), "group", groups)
+        grouped = _relabel(self._leaders.withColumn("group", F.col("id")), "group", groups)
+        postings = _postings(grouped, "group")
         contested = (
             postings.groupBy("shingle", "group")
             .count()
@@ -114,7 +119,7 @@ class JaccardJoin:
             )
             .where(F.col("groups") > 1)
         )
-        postings = settle(postings.join(contested.hint("rebalance"), "shingle"))
+        postings = settle(self._with_parity(postings.join(contested.hint("rebalance"), "shingle")))
         outsiders = postings.where(F.col("group") != F.col("largest"))
         left, right = F.col("left_group"), F.col("right_group")
         once = (right == F.col("right_largest")) | (left < right)
@@ -124,14 +129,16 @@ class JaccardJoin:
         """Pairs that share a shingle with enough of both sets left from there to be similar.
 
         A posting first picks the sizes that it could match among those on its shingle, and meets
-        only the sets of these sizes. So pages of one template that are just too unlike never meet.
+        only the sets of these sizes. So pages of one template that are just too unlike never meet,
+        and of those that do, the parities stop most before they are shuffled as pairs.
         """
         left, right = _side(left, "left"), _side(right, "right")
         possible = self._enough(F.least("left_rest", "right_rest"))
         keys = ["right_shingle", "right_size"]
         sizes = right.groupBy(*keys).agg(F.max("right_rest").alias("right_rest"))
         seeking = left.join(sizes, F.col("left_shingle") == F.col("right_shingle")).where(possible)
-        pairs = seeking.drop("right_rest").join(right, keys).where(wanted & possible)
+        pairs = seeking.drop("right_rest").join(right, keys)
+        pairs = pairs.where(wanted & possible & self._enough(_most_common_by_parity()))
         return pairs.select("left_id", "right_id", *carried).distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
@@ -172,6 +179,19 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return numbered.where((F.col(copy) == 1) | F.col("doc_id").isNull()).drop(copy)
 
 
+def _postings(sets: DataFrame, *carried: str) -> DataFrame:
+    """The prefix shingles of the first order; ``rest`` counts the set from each one on."""
+    spread = sets.select("*", F.posexplode(F.col("prefixes")[0]).alias("place", "shingle"))
+    rest = F.col("n_shared") - F.col("place")
+    return spread.select("shingle", "id", "size", rest.alias("rest"), *carried)
+
+
+def _most_common_by_parity() -> Column:
+    left, right = F.col("left_parity"), F.col("right_parity")
+    differing = sum(F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(PARITY_WORDS))
+    return F.shiftright(F.col("left_n_shared") + F.col("right_n_shared") - differing, 1)
+
+
 def _side(frame: DataFrame, side: str) -> DataFrame:
     return frame.toDF(*(f"{side}_{column}" for column in frame.columns))
 

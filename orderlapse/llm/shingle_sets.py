@@ -23,9 +23,9 @@ from orderlapse.llm.arrays import changes, mix, offsets_of, pack, slabs, unpack
 from orderlapse.llm.frames import shuffle_partitions, utf8
 from orderlapse.llm.words import SLAB_BYTES, SPLIT_AT_WHITESPACE, Hashes, hash_ngrams, hash_words
 
-BLOCK_BYTES = 8 << 20
 HALF = np.uint64(32)
 TIER_BITS = np.uint64(6)
+PARITY_WORDS = 8
 
 PROFILE = pa.schema(
     {
@@ -35,13 +35,14 @@ PROFILE = pa.schema(
         "commonness": pa.float64(),
         "shared": pa.list_(pa.int64()),
         "n_shared": pa.int64(),
+        "parity": pa.list_(pa.int64()),
         "prefixes": pa.list_(pa.list_(pa.int64())),
     }
 )
 
 
 def profile_documents(
-    documents: DataFrame, width: int, threshold: Fraction, orders: int
+    documents: DataFrame, width: int, threshold: Fraction, orders: int, block_bytes: int
 ) -> DataFrame:
     """A row per doc_id with its ``id`` and the ``size`` of its set.
 
@@ -49,13 +50,14 @@ def profile_documents(
     ``threshold`` with any document. If not, ``shared`` has the ``n_shared`` shingles that may
     occur elsewhere, and ``prefixes`` has, for each order, those of them that lie in the prefix of
     which every similar set must share one. ``digest`` stands for the whole set, and ``commonness``
-    is the higher the more documents have its shingles.
+    is the higher the more documents have its shingles. Each shared shingle flips one bit of
+    ``parity``, so two sets differ in at least as many shingles as their parities do in bits.
     """
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("id"), utf8("text").alias("data")
     )
     total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    n_blocks = max(math.ceil(total / BLOCK_BYTES), shuffle_partitions(documents))
+    n_blocks = max(math.ceil(total / block_bytes), shuffle_partitions(documents))
 
     def blocks() -> GroupedData:
         return texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks))).groupBy("block")
@@ -139,11 +141,13 @@ def _profile(shingles: np.ndarray, tiers: np.ndarray, threshold: Fraction, order
     shared = shingles[tiers > 0]
     tier_first = tiers[tiers > 0].astype(np.uint64) << (np.uint64(64) - TIER_BITS)
     ranks = (tier_first | mix(shared, order) >> TIER_BITS for order in range(orders))
+    flips = np.bincount(shared.view(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
     return {
         "size": len(shingles),
         "digest": hashlib.sha256(shingles).digest(),
         "commonness": float(tiers.mean()),
         "shared": shared.view(np.int64),
         "n_shared": len(shared),
+        "parity": np.packbits(flips % 2).view(np.int64),
         "prefixes": [shared.view(np.int64)[rank.argsort(kind="stable")[:prefix]] for rank in ranks],
     }

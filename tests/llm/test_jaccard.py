@@ -88,21 +88,37 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert values(components, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
 
 
-def test_a_large_group_of_near_copies_is_connected_without_trying_its_pairs(spark, monkeypatch):
-    original, tried = prose(8, 300), []
-    verify = JaccardJoin._verified
+@pytest.fixture
+def tried(monkeypatch):
+    """The number of candidate pairs in each round."""
+    counts, verify = [], JaccardJoin._verified
 
     def counting(join, pairs):
-        tried.append(pairs.count())
+        counts.append(pairs.count())
         return verify(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
-    texts = [edited(original, seed, 1) for seed in range(400)]
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_connected_without_trying_its_pairs(spark, tried):
+    texts = [edited(prose(8, 300), seed, 1) for seed in range(400)]
     components = JaccardJoin(documents(spark, texts)).components()
     assert values(components, "component_id") == [0] * 400
     assert sum(tried) < 5 * len(texts)
 
 
+def test_near_misses_of_one_template_are_not_tried_pair_by_pair(spark, tried):
+    draw, texts = random.Random(0), []
+    for _ in range(200):
+        gaps = {30 * n + draw.randrange(24) for n in range(10)}
+        texts.append(" ".join(word for n, word in enumerate(words(8, 300)) if n not in gaps))
+    components = JaccardJoin(documents(spark, texts)).components()
+    found = values(components, "doc_id", "n_shingles", "component_id")
+    assert found == expected_rows(dict(enumerate(texts)), 5, 80)
+    assert tried[-1] < len(texts)
+
+
 def test_further_orders_filter_out_candidates_that_the_first_lets_through(spark, monkeypatch):
     reaching, with_both = [], jaccard._with_both
 
@@ -113,8 +129,9 @@ def test_further_orders_filter_out_candidates_that_the_first_lets_through(spark,
     monkeypatch.setattr(jaccard, "_with_both", counting)
     vocabulary = words(11, 400)
     texts = [" ".join(random.Random(seed).sample(vocabulary, 40)) for seed in range(120)]
-    assert JaccardJoin(documents(spark, texts), width=1, orders=4).links().count() == 0
-    candidates, compared = reaching
+    components = JaccardJoin(documents(spark, texts), width=1, orders=4).components()
+    assert values(components, "component_id") == list(range(120))
+    candidates, compared, *_ = reaching
     assert compared < 0.8 * candidates
 
 
