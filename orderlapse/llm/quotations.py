@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from orderlapse.llm.frames import quotient, settle
 from orderlapse.llm.numbering import number_rows, row_hash
+from orderlapse.sources.scratch import passing_steps
 
 QUOTE_MARKS = r"^[ \t>]*"
 # A line such as "On Monday, Sam wrote:" that is followed by a deeper quote.
-ATTRIBUTION = r"(?md)^([ \t>]*+).*\b(?:wrote|writes|said):[ \t]*\n(?=(?:[ \t>]*\n)?\1[ \t]*>)"
+ATTRIBUTION = r"(?md)^([ \t>]*+).*+(?<=(?:wrote|writes|said): {0,4})\n(?=(?:[ \t>]*\n)?\1[ \t]*>)"
 QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 # A single line of a paragraph is evidence only from so many letters and digits on.
 MIN_LINE_LETTERS = 16
@@ -157,18 +158,21 @@ def _chain_places(links: DataFrame) -> DataFrame:
     are even however long a chain is.
     """
     start = {"turn": F.lit(1).cast("long"), "done": F.lit(False)}
-    pointers = settle(links.select("number", "head").withColumns(start))
-    while not pointers.where(~F.col("done")).isEmpty():
-        ahead = pointers.toDF("head", "next_head", "next_turn", "next_done")
-        jumped = (
-            pointers.where(~F.col("done"))
-            .join(ahead, "head", "left")
-            .select(
-                "number",
-                F.coalesce("next_head", "head").alias("head"),
-                (F.col("turn") + F.coalesce("next_turn", F.lit(0))).alias("turn"),
-                F.coalesce("next_done", F.lit(True)).alias("done"),
-            )
-        )
-        pointers = settle(pointers.where("done").unionByName(jumped))
+    with passing_steps() as keep_last:
+        pointers = settle(links.select("number", "head").withColumns(start))
+        while not pointers.where(~F.col("done")).isEmpty():
+            pointers = settle(pointers.where("done").unionByName(_jump(pointers)))
+            keep_last()
     return pointers.drop("done")
+
+
+def _jump(pointers: DataFrame) -> DataFrame:
+    """Each open pointer moved on to where its target points; done if that points nowhere."""
+    ahead = pointers.toDF("head", "next_head", "next_turn", "next_done")
+    joined = pointers.where(~F.col("done")).join(ahead, "head", "left")
+    return joined.select(
+        "number",
+        F.coalesce("next_head", "head").alias("head"),
+        (F.col("turn") + F.coalesce("next_turn", F.lit(0))).alias("turn"),
+        F.coalesce("next_done", F.lit(True)).alias("done"),
+    )
