@@ -13,13 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderlapse.llm.arrays import GOLDEN, changes, offsets_of, slabs
+from orderlapse.llm.arrays import GOLDEN, changes, offsets_of, slabs, text_slabs
 
 # Texts are handled in stretches of so many windows, which no run of windows crosses.
 STRETCH = 8192
 PLACE_BITS = 16
-SLAB_BYTES = 1 << PLACE_BITS
-MAX_WINDOW = SLAB_BYTES - STRETCH
+SCAN_BYTES = 1 << PLACE_BITS
+MAX_WINDOW = SCAN_BYTES - STRETCH
 
 
 def anchor_runs(texts: DataFrame, window: int, anchor: int) -> DataFrame:
@@ -32,7 +32,8 @@ def anchor_runs(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _Scanner(window, anchor)
         for batch in batches:
-            yield from scanner.scan(batch["id"], batch["data"].to_pylist())
+            for slab in text_slabs(batch["data"]):
+                yield from scanner.scan(batch["id"][slab], batch["data"][slab].to_pylist())
 
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, key long, start long, stop long, occurrences long"
@@ -42,8 +43,8 @@ def anchor_runs(texts: DataFrame, window: int, anchor: int) -> DataFrame:
 class _Scanner:
     def __init__(self, window: int, anchor: int) -> None:
         self.window, self.anchor = window, anchor
-        self.powers = np.cumprod(np.full(SLAB_BYTES, GOLDEN))
-        self.places = np.arange(SLAB_BYTES, dtype=np.uint64)
+        self.powers = np.cumprod(np.full(SCAN_BYTES, GOLDEN))
+        self.places = np.arange(SCAN_BYTES, dtype=np.uint64)
 
     def scan(self, ids: pa.Array, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         origins = [
@@ -53,7 +54,7 @@ class _Scanner:
         ]
         reach = STRETCH + self.window - 1
         stretches = [memoryview(texts[row])[start : start + reach] for row, start in origins]
-        for slab in slabs([len(stretch) for stretch in stretches], SLAB_BYTES):
+        for slab in slabs([len(stretch) for stretch in stretches], SCAN_BYTES):
             stretch, keys, starts, stops, occurrences = self._runs(stretches[slab])
             rows, shifts = np.array(origins[slab])[stretch].T
             yield pa.record_batch(
@@ -92,7 +93,7 @@ class _Scanner:
 
     def _smallest(self, hashes: np.ndarray) -> np.ndarray:
         """For each window, the place of its smallest hash; the first place of equal ones."""
-        low_bits = np.uint64(SLAB_BYTES - 1)
+        low_bits = np.uint64(SCAN_BYTES - 1)
         best = hashes & ~low_bits | self.places[: len(hashes)]
         covered, choices = 1, self.window - self.anchor + 1
         while covered < choices:

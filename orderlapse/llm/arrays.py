@@ -6,7 +6,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+# So much text is handled at a time that the arrays made from it stay in the processor's cache.
+SLAB_BYTES = 1 << 18
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -52,6 +55,11 @@ def slabs(sizes: Sequence[int] | np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def text_slabs(texts: pa.Array | pa.ChunkedArray, overhead: int = 1) -> Iterator[slice]:
+    """Slices of ``texts`` to work on one by one, so that no step copies a whole batch."""
+    return slabs(pc.binary_length(texts).to_numpy() + overhead, SLAB_BYTES)
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary cell for each run of ``values``; Spark moves those without looking inside."""
     bounds = (offsets * values.itemsize).astype(np.int32)

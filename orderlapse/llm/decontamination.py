@@ -17,9 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlapse.llm.alignment import GAP, MATCH, align
-from orderlapse.llm.arrays import changes, offsets_of, padded_rows, places_in_runs, slabs
+from orderlapse.llm.arrays import (
+    changes,
+    offsets_of,
+    padded_rows,
+    places_in_runs,
+    slabs,
+    text_slabs,
+)
 from orderlapse.llm.frames import settle, without_ids
-from orderlapse.llm.words import SLAB_BYTES, SPLIT_AT_PUNCTUATION, Hashes, hash_ngrams, hash_words
+from orderlapse.llm.words import SPLIT_AT_PUNCTUATION, Hashes, hash_ngrams, hash_words
 from orderlapse.sources.scratch import passing_steps
 
 # A bit table of 8 MB, whatever the benchmark's size. What it lets through wrongly, the join drops.
@@ -94,10 +101,10 @@ def _text() -> Column:
 
 
 def _words_and_seeds(batch: pa.RecordBatch, width: int) -> Iterator[tuple[slice, Hashes, Hashes]]:
-    plain = pc.replace_substring_regex(pc.utf8_lower(batch["text"]), WIDE_PUNCTUATION, " ")
-    texts = pc.replace_substring_regex(plain, UNSPACED, r" \0 ").cast(pa.binary()).to_pylist()
-    for slab in slabs([len(text) for text in texts], SLAB_BYTES):
-        words = hash_words(texts[slab], SPLIT_AT_PUNCTUATION)
+    for slab in text_slabs(batch["text"]):
+        plain = pc.replace_substring_regex(batch["text"][slab], WIDE_PUNCTUATION, " ")
+        spaced = pc.replace_substring_regex(pc.utf8_lower(plain), UNSPACED, r" \0 ")
+        words = hash_words(spaced.cast(pa.binary()).to_pylist(), SPLIT_AT_PUNCTUATION)
         yield slab, words, hash_ngrams(words, width)
 
 

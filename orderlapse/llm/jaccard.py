@@ -30,7 +30,7 @@ class JaccardJoin:
     with a null doc_id take no part, other columns are ignored, and no rows give no rows.
 
     Documents with equal sets form a class, and only its smallest doc_id enters the join. Shingles
-    are counted in blocks of ``block_bytes`` of text, for which a task needs some 15 times that
+    are counted in blocks of ``block_bytes`` of text, for which a task needs some ten times that
     memory; beyond a terabyte, larger blocks keep the messages between them from getting tiny.
     """
 

@@ -10,14 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlapse.llm.arrays import offsets_of, slabs
+from orderlapse.llm.arrays import offsets_of, text_slabs
 from orderlapse.llm.byte_network import WINDOW_TEXT, ByteNetwork, cut_windows, train
 from orderlapse.llm.frames import spare_names, utf8
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 WINDOWS_PER_SAMPLE = 8
-SLAB_BYTES = 1 << 20
 # ASCII letters, and all bytes of characters beyond ASCII.
 LETTER_BYTES = np.array([chr(byte).isalpha() or byte >= 0x80 for byte in range(256)])
 
@@ -29,11 +28,11 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: ByteNetwork | None
 
-    def probabilities(self, texts: list[bytes]) -> np.ndarray:
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the mean over all its windows, weighted by the letters in them."""
         result = np.zeros((len(texts), len(self.languages)))
-        for slab in slabs([len(text) + WINDOW_TEXT for text in texts], SLAB_BYTES):
-            windows, counts = cut_windows(texts[slab])
+        for slab in text_slabs(texts, overhead=WINDOW_TEXT):
+            windows, counts = cut_windows(texts[slab].to_pylist())
             letters = np.count_nonzero(LETTER_BYTES.take(windows), axis=1, keepdims=True)
             weighted = self.network.predict(windows) * letters
             votes = np.add.reduceat(weighted, offsets_of(counts)[:-1])
@@ -77,7 +76,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("language string, score double")
     def likeliest_language(texts: pa.Array) -> pa.Array:
-        probabilities = model.probabilities(texts.to_pylist())
+        probabilities = model.probabilities(texts)
         best = pa.array(model.languages).take(probabilities.argmax(axis=1))
         scores = pa.array(probabilities.max(axis=1).round(4))
         return pa.StructArray.from_arrays([best, scores], ["language", "score"])

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderlapse.llm.arrays import text_slabs
 from orderlapse.llm.frames import settle, spare_names, utf8
 from orderlapse.llm.words import count_words
 from orderlapse.operators.joins import join_null_safe
@@ -164,6 +165,7 @@ def _sum_before(column: str, order: WindowSpec) -> Column:
 def _word_count(text: Column) -> Column:
     @F.arrow_udf("long")
     def word_count(texts: pa.Array) -> pa.Array:
-        return pa.array(count_words(texts.to_pylist()))
+        counts = [count_words(texts[slab].to_pylist()) for slab in text_slabs(texts)]
+        return pa.array(np.concatenate(counts))
 
     return word_count(text)

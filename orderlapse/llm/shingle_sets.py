@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from orderlapse.llm.arrays import changes, mix, offsets_of, pack, slabs, unpack
+from orderlapse.llm.arrays import changes, mix, offsets_of, pack, text_slabs, unpack
 from orderlapse.llm.frames import shuffle_partitions, utf8
-from orderlapse.llm.words import SLAB_BYTES, SPLIT_AT_WHITESPACE, Hashes, hash_ngrams, hash_words
+from orderlapse.llm.words import SPLIT_AT_WHITESPACE, Hashes, hash_ngrams, hash_words
 
 HALF = np.uint64(32)
 TIER_BITS = np.uint64(6)
@@ -80,11 +80,11 @@ def profile_documents(
 
 def _sets(block: pa.Table, width: int) -> tuple[list[int], Hashes]:
     """The distinct ids of a block, and the sorted shingles of all the texts of each."""
-    ids, texts = block["id"].to_pylist(), block["data"].to_pylist()
     sets: dict[int, np.ndarray] = {}
-    for slab in slabs([len(text) for text in texts], SLAB_BYTES):
-        shingles = hash_ngrams(hash_words(texts[slab], SPLIT_AT_WHITESPACE), width, keep_short=True)
-        for n, doc in enumerate(ids[slab]):
+    for slab in text_slabs(block["data"]):
+        words = hash_words(block["data"][slab].to_pylist(), SPLIT_AT_WHITESPACE)
+        shingles = hash_ngrams(words, width, keep_short=True)
+        for n, doc in enumerate(block["id"][slab].to_pylist()):
             found = np.sort(np.append(sets[doc], shingles.of(n)) if doc in sets else shingles.of(n))
             sets[doc] = found[changes(found)]
     members = list(sets.values())
@@ -114,7 +114,7 @@ def _count_in_block(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
 def _answer_bucket(cells: pa.Table) -> pa.Table:
     """A shingle's tier is the logarithm of its number of documents: 0 for one, 1 for two, ..."""
     marks, offsets = unpack(cells["marks"], np.uint32)
-    which = np.unique(marks, return_inverse=True)[1]
+    which = _dense_ranks(marks)
     totals = np.bincount(which, unpack(cells["counts"], np.uint32)[0])
     tiers = np.ceil(np.log2(totals)).astype(np.uint8)[which]
     return cells.select(["block", "bucket"]).append_column("tiers", pack(tiers, offsets))
@@ -125,7 +125,7 @@ def _profile_block(
 ) -> pa.Table:
     ids, sets = _sets(block, width)
     answered = unpack(answers.sort_by("bucket")["tiers"], np.uint8)[0]
-    tiers = Hashes(answered[np.unique(sets.values, return_inverse=True)[1]], sets.offsets)
+    tiers = Hashes(answered[_dense_ranks(sets.values)], sets.offsets)
     rows = [
         {"id": doc} | _profile(sets.of(n), tiers.of(n), threshold, orders)
         for n, doc in enumerate(ids)
@@ -133,6 +133,13 @@ def _profile_block(
     return pa.Table.from_pylist(rows, PROFILE)
 
 
+def _dense_ranks(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct ones, in a third of the memory of ``np.unique``."""
+    order, ranks = values.argsort(), np.empty(len(values), np.int32)
+    ranks[order] = np.cumsum(changes(values[order]), dtype=np.int32) - 1
+    return ranks
+
+
 def _profile(shingles: np.ndarray, tiers: np.ndarray, threshold: Fraction, orders: int) -> dict:
     # Shingles of tier 0 come first in every order; they use up the prefix but match nothing.
     prefix = int(np.count_nonzero(tiers)) - math.ceil(threshold * len(shingles)) + 1

@@ -8,12 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from orderlapse.llm.arrays import GOLDEN, mix, offsets_of, places_in_runs, slabs
+from orderlapse.llm.arrays import GOLDEN, mix, offsets_of, places_in_runs
 
 SPACE = ord(" ")
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-# So much text is hashed at a time that the arrays stay in the processor's cache.
-SLAB_BYTES = 1 << 18
 
 
 def _folding(separators: str) -> bytes:
@@ -38,14 +36,10 @@ class Hashes(NamedTuple):
 
 def count_words(texts: Sequence[bytes]) -> np.ndarray:
     """How many runs of bytes other than ASCII white space each text has."""
-    sizes = [len(text) + 1 for text in texts]
-    counts = np.zeros(len(texts), np.int64)
-    for slab in slabs(sizes, SLAB_BYTES):
-        data = b" ".join([b"", *texts[slab], b""]).translate(SPLIT_AT_WHITESPACE)
-        in_word = np.frombuffer(data, np.uint8) != SPACE
-        starts = np.flatnonzero(in_word[1:] > in_word[:-1])
-        counts[slab] = np.diff(np.searchsorted(starts, offsets_of(sizes[slab])))
-    return counts
+    data = b" ".join([b"", *texts, b""]).translate(SPLIT_AT_WHITESPACE)
+    in_word = np.frombuffer(data, np.uint8) != SPACE
+    starts = np.flatnonzero(in_word[1:] > in_word[:-1])
+    return np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))
 
 
 def hash_words(texts: Sequence[bytes], folding: bytes) -> Hashes:
