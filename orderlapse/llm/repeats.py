@@ -21,7 +21,8 @@ from pyspark.sql.types import ArrayType, StructType
 from orderlapse.llm.anchors import MAX_WINDOW, STRETCH, anchor_runs
 from orderlapse.llm.arrays import offsets_of, places_in_runs, slabs
 from orderlapse.llm.bwt import SHARD_SYMBOLS, MergedShards, Shard, transform
-from orderlapse.llm.frames import quotient, settle, spare_names, utf8
+from orderlapse.llm.frames import quotient, settle, shuffle_partitions, spare_names, utf8
+from orderlapse.sources.scratch import passing_steps
 
 GROUP_BYTES = 1 << 19
 TASKS_PER_GROUP = 4
@@ -39,23 +40,23 @@ def remove_repeats(
     a character. They replace columns of those names; all other columns and all rows stay.
 
     A null text is empty, and a text of any size is used whole. Repeated rows are copies of each
-    other. doc_id may be null or repeat. ``group_bytes`` sizes the tasks and changes no result.
+    other, doc_id may be null or repeat, and no rows give no rows. ``group_bytes`` is about how
+    much text one merge holds; it changes no result.
     """
     if not 1 <= length <= MAX_WINDOW:
         raise ValueError(f"length must be between 1 and {MAX_WINDOW}")
     identity = F.struct("doc_id", F.xxhash64("text").alias("hash"))
     texts = documents.select(identity.alias("id"), utf8("text").alias("data"))
     anchors = (length - length // 2, length - length // 25, length, length)
-    windows = _repeated_windows(texts, length, anchors, group_bytes)
-
     key, found = spare_names(documents, "id", "spans")
-    covered = _merge_ranges(windows.withColumn("stop", F.col("stop") + length - 1), ["id"], gap=0)
-    spans = covered.groupBy(F.col("id").alias(key)).agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(found)
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(found)
+    with passing_steps():
+        windows = _repeated_windows(texts, length, anchors, group_bytes)
+        covered = _merge_ranges(windows.withColumn("stop", F.col("stop") + length - 1), ["id"])
+        spans = settle(covered.groupBy(F.col("id").alias(key)).agg(in_order))
     return (
         documents.withColumn(key, identity)
-        .join(settle(spans).hint("shuffle_hash"), key, "left")
+        .join(spans.hint("shuffle_hash"), key, "left")
         .withColumn("removed", F.coalesce(found, F.array().cast(SPANS)))
         .withColumn("kept", _without(utf8("text"), F.col("removed")))
         .drop(key, found)
@@ -91,15 +92,15 @@ def _repeated_windows(
             "id", "start", "group", piece.alias("data")
         )
     )
-    found = _merge_groups(_transform_shards(pieces.where(F.col("group").isNotNull())), length)
+    shards = _transform_shards(pieces.where(F.col("group").isNotNull()))
+    found = settle(_merge_groups(shards, length))
     if not n_hot:
         return found
 
     hot = pieces.where(F.col("group").isNull()).withColumn("piece", F.unhex(F.sha2("data", 256)))
     inner = _repeated_windows(settle(_at_most_twice(hot)), length, anchors[1:], group_bytes)
     placed = hot.select("piece", "id", F.col("start").alias("shift")).join(
-        _merge_ranges(inner, ["id"], gap=0).withColumnRenamed("id", "piece").hint("rebalance"),
-        "piece",
+        _merge_ranges(inner, ["id"]).withColumnRenamed("id", "piece").hint("rebalance"), "piece"
     )
     shifted = [(F.col(end) + F.col("shift")).alias(end) for end in ("start", "stop")]
     return found.unionByName(placed.select("id", *shifted))
@@ -183,10 +184,12 @@ def _merge_groups(shards: DataFrame, length: int) -> DataFrame:
 
     id_type = shards.schema["owners"].dataType.elementType.elementType["id"].dataType
     schema = f"id {id_type.simpleString()}, start long, stop long"
-    return shards.groupBy("group").applyInArrow(merge_shards, schema)
+    # A merge costs far more than its bytes suggest, so its tasks are not to be combined by size.
+    dealt = shards.repartition(shuffle_partitions(shards), "group")
+    return dealt.groupBy("group").applyInArrow(merge_shards, schema)
 
 
-def _merge_ranges(ranges: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+def _merge_ranges(ranges: DataFrame, keys: Sequence[str], gap: int = 0) -> DataFrame:
     """Join the ranges (start, stop) of each key that overlap or lie up to ``gap`` apart."""
     in_order = Window.partitionBy(*keys).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
