@@ -22,7 +22,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Broken markup is mended and never an error; pages may be of any length and depth. A null or
     empty page has the empty text. A column ``text`` is replaced; all other columns and all rows,
-    repeated or not, stay. Nothing is shuffled.
+    repeated or not, stay, and no rows give no rows. Nothing is shuffled.
     """
 
     @F.arrow_udf("string")

@@ -69,7 +69,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Every byte of a text is read, however long it is, and nothing is shuffled. A text that is null
     or has no letter is ``und`` with score 0, as is every text if the model has learned nothing.
     Ties go to the language that sorts first. Columns of the two names are replaced; all other
-    columns and all rows, repeated or not, stay.
+    columns and all rows, repeated or not, stay, and no rows give no rows.
     """
     if model.network is None:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -74,8 +74,9 @@ def mix_sources(
     The rows keep their columns and get ``n_tokens``, ``epoch`` (from 0) and ``progress`` (0 to 1),
     which replace columns of those names. Sorted by ``progress``, every stretch of the mix has the
     target weights. ``tokens`` is by default the number of words. A document counts as one token
-    at least, so null and empty texts take part; a null source is a source of its own; repeated
-    rows are separate documents. No rows give no rows and the exponent 1.
+    at least, so null and empty texts take part, and a very long one is taken whole or not at all.
+    A null source is a source of its own, doc_id may be null, and repeated rows are separate,
+    interchangeable documents. No rows, or sources all of one size, give the exponent 1.
     """
     counted = _word_count(utf8("text")) if tokens is None else tokens
     sized = documents.withColumn("n_tokens", F.greatest(counted.cast("long"), F.lit(1)))

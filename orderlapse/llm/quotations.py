@@ -38,7 +38,8 @@ def link_quotations(messages: DataFrame, stretch: int = STRETCH_MESSAGES) -> Dat
     one quoted most, and then the latest. A message that quotes nothing known has no parent.
 
     A null text is empty, and texts may be of any length. Null ``sent`` comes first, and ties are
-    broken by a hash. Every row is a message, even a repeated one; other columns are ignored.
+    broken by a hash. Every row is a message, even a repeated one or one with a null message_id or
+    role. Other columns are ignored, and no rows give no rows.
     """
     plain = messages.select("message_id", "sent", "role", "text")
     unix_lines = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")

@@ -66,9 +66,9 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     position ``p`` is slot ``p // shards`` of shard ``p % shards``. So shards differ by one row at
     most, their slots have no gaps, and nothing depends on how the input is partitioned.
 
-    Every row gets a slot of its own, whatever it holds. Null keys are numbered first; rows with
-    the same key are ordered by a hash of their values, and repeated rows are interchangeable. No
-    rows give no rows. Input columns with the four names are replaced.
+    Every row gets a slot of its own, be its text null, empty or very long. Null keys are numbered
+    first; rows with the same key are ordered by a hash of their values, and repeated rows are
+    interchangeable. No rows give no rows. Input columns with the four names are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
