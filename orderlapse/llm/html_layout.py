@@ -27,6 +27,7 @@ MAX_COLUMN_WIDTH = 80
 MAX_PADDING = 240
 MAX_SPAN = 64
 MAX_INDENT = 40
+MAX_TABLE_DEPTH = 16
 
 STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
@@ -38,7 +39,7 @@ Styles = dict[str, dict[str, str]]
 def render(page: Page) -> str:
     """The visible text of a page. The walk keeps its own stack, so nesting may be of any depth."""
     styles = _simple_rules(page.style_sheets)
-    top = _Box(_Flow(), None, None, visible=True, preformatted=False)
+    top = _Box(_Flow())
     walk = [_visit(page.root, top, styles)]
     while walk:
         child = next(walk[-1], None)
@@ -103,10 +104,11 @@ class _Box(NamedTuple):
     """What an element inherits: where its text goes, and the list and table that it is in."""
 
     flow: _Flow
-    numbering: _Numbering | None
-    table: list[list[_Cell]] | None
-    visible: bool
-    preformatted: bool
+    numbering: _Numbering | None = None
+    table: list[list[_Cell]] | None = None
+    table_depth: int = 0
+    visible: bool = True
+    preformatted: bool = False
 
 
 class _Numbering:
@@ -152,7 +154,9 @@ def _visit(element: Element, outer: _Box, styles: Styles) -> Iterator[tuple[Elem
         elif box.visible:
             box.flow.write(child, box.preformatted)
 
-    if tag == "table":
+    if tag in CELLS and box.table is None:
+        flow.write(" ", preformatted=False)
+    if tag == "table" and box.table:
         flow.end_block()
         flow.write("\n".join(_table_lines(box.table)), preformatted=True)
     if is_block:
@@ -176,7 +180,10 @@ def _inherit(element: Element, style: dict[str, str], box: _Box) -> _Box:
     if tag in LISTS:
         return box._replace(numbering=_Numbering(element))
     if tag == "table":
-        return box._replace(table=[])
+        aligned = box.table_depth < MAX_TABLE_DEPTH
+        return box._replace(table=[] if aligned else None, table_depth=box.table_depth + 1)
+    if box.table is None:
+        return box
     if tag == "tr":
         box.table.append([])
     if tag in CELLS:

@@ -80,6 +80,7 @@ def test_any_string_can_be_rendered(page):
 def test_hostile_pages_neither_fail_nor_swell():
     assert render(parse("<div><b>" * 20_000 + "deep")) == "deep"
     assert render(parse("a &#" + "9" * 9000 + "; <a b='" * 9000)) == "a \N{REPLACEMENT CHARACTER}"
+    assert render(parse("<table><td>a<td>b" * 9000)).split() == ["a", "b"] * 9000
     assert len(render(parse("<ul><li>x" * 3000))) < 3000 * 50
     assert len(render(parse("<table><td>" + "x" * 9999 + "<tr><td><td>y" * 999))) < 100_000
 
