@@ -43,23 +43,14 @@ def link_quotations(messages: DataFrame, stretch: int = STRETCH_MESSAGES) -> Dat
     """
     plain = messages.select("message_id", "sent", "role", "text")
     unix_lines = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
-    numbered = settle(
-        number_rows(plain, [F.col("sent"), row_hash(plain)], "number").rows.withColumn(
-            "text", F.regexp_replace(unix_lines, ATTRIBUTION, "")
-        )
-    )
-    votes = _trace_quotes(settle(_passages(numbered)), stretch).groupBy("number", "source", "level")
-    choice = F.struct(F.col("source").alias("parent"), F.col("level").alias("quote_level"))
-    parents = (
-        votes.agg(F.sum("letters").alias("letters"))
-        .groupBy("number")
-        .agg(F.min_by(choice, F.struct("level", -F.col("letters"), -F.col("source"))).alias("best"))
-        .select("number", "best.*")
-    )
+    numbered = number_rows(plain, [F.col("sent"), row_hash(plain)], "number").rows
     unquoted = F.regexp_replace(F.regexp_replace("text", QUOTED_LINE, "\n"), r"\n{3,}", "\n\n")
     own_words = F.btrim(unquoted, F.lit(" \t\n")).alias("text")
-    cleaned = numbered.select("number", "message_id", "role", own_words)
-    return cleaned.join(parents, "number", "left")
+    with passing_steps():
+        bare = settle(numbered.withColumn("text", F.regexp_replace(unix_lines, ATTRIBUTION, "")))
+        parents = _choose_parents(_trace_quotes(settle(_passages(bare)), stretch))
+        cleaned = bare.select("number", "message_id", "role", own_words)
+        return settle(cleaned.join(parents, "number", "left"))
 
 
 def build_conversations(linked: DataFrame, part_turns: int = 256) -> DataFrame:
@@ -71,7 +62,6 @@ def build_conversations(linked: DataFrame, part_turns: int = 256) -> DataFrame:
     reply order. A long conversation goes on in further parts of ``part_turns`` messages, so that no
     row grows without bound.
     """
-    linked = settle(linked)
     first_replies = (
         linked.where(F.col("parent").isNotNull())
         .groupBy(F.col("parent").alias("head"))
@@ -152,6 +142,14 @@ def _trace_quotes(passages: DataFrame, stretch: int) -> DataFrame:
     )
 
 
+def _choose_parents(quotes: DataFrame) -> DataFrame:
+    """Each quoting message's parent and quote_level: the lowest level, then the most letters."""
+    votes = quotes.groupBy("number", "source", "level").agg(F.sum("letters").alias("letters"))
+    choice = F.struct(F.col("source").alias("parent"), F.col("level").alias("quote_level"))
+    best = F.min_by(choice, F.struct("level", -F.col("letters"), -F.col("source")))
+    return votes.groupBy("number").agg(best.alias("best")).select("number", "best.*")
+
+
 def _chain_places(links: DataFrame) -> DataFrame:
     """For links (number, head) that form chains, each number's first message and ``turn``.
 
