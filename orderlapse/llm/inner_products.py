@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orderlapse.llm.arrays import padded_rows, places_in_runs
 from orderlapse.llm.frames import quotient, settle
 from orderlapse.llm.numbering import number_rows
+from orderlapse.sources.scratch import passing_steps
 
 BLOCK_ROWS = 4096
 STEP_ROWS = 256
@@ -60,6 +61,13 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    with passing_steps():
+        return settle(_search_blocks(queries, vectors, k, skip_own_id, block_rows))
+
+
+def _search_blocks(
+    queries: DataFrame, vectors: DataFrame, k: int, skip_own_id: bool, block_rows: int
+) -> DataFrame:
     ranked = number_rows(settle(_usable(vectors)), [-F.col("squared"), F.col("id")], "place")
     stored = settle(ranked.rows.withColumn("block", quotient(F.col("place"), block_rows)))
     asked = settle(_usable(queries))
