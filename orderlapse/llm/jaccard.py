@@ -74,6 +74,21 @@ class JaccardJoin:
         pairs = self._meet(postings, postings, F.col("left_id") < F.col("right_id"))
         return self._verified(pairs)
 
+    def link_counts(self) -> DataFrame:
+        """Every document as doc_id, n_shingles, class_id and ``n_links`` to other documents.
+
+        Copies are counted from the sizes of their classes and never paired, so this costs no more
+        than :meth:`links`.
+        """
+        sizes = self._classes.groupBy("class_id").count()
+        ends = F.stack(F.lit(2), "left_id", "right_id", "right_id", "left_id")
+        neighbours = self.links().select(ends.alias("own", "class_id")).join(sizes, "class_id")
+        own_copies = sizes.withColumn("count", F.col("count") - 1)
+        reached = own_copies.union(neighbours.select("own", "count"))
+        counts = reached.groupBy("class_id").agg(F.sum("count").alias("n_links"))
+        counted = self.members().join(counts.hint("rebalance"), "class_id", "left")
+        return counted.select("doc_id", "n_shingles", "class_id", "n_links").fillna(0, "n_links")
+
     def components(self) -> DataFrame:
         """Every document as doc_id, n_shingles, component_id and class_id.
 
@@ -175,8 +190,9 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
         return kept
     (copy,) = spare_names(documents, "copy")
     same_id = Window.partitionBy("doc_id").orderBy(row_hash(documents))
-    numbered = kept.withColumn(copy, F.row_number().over(same_id))
-    return numbered.where((F.col(copy) == 1) | F.col("doc_id").isNull()).drop(copy)
+    # With this plain filter on the rank, each task passes on only one row of a repeated id.
+    numbered = kept.where("doc_id IS NOT NULL").withColumn(copy, F.row_number().over(same_id))
+    return numbered.where(F.col(copy) == 1).drop(copy).union(kept.where("doc_id IS NULL"))
 
 
 def _postings(sets: DataFrame, *carried: str) -> DataFrame:

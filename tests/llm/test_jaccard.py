@@ -11,7 +11,7 @@ from orderlapse.llm import jaccard, queries
 from orderlapse.llm.components import connected_components
 from orderlapse.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tests.compare import values
-from tests.llm.corpus import documents, edited, prose, table_rows, words
+from tests.llm.corpus import documents, edited, plan_of, prose, table_rows, words
 
 
 def shingles(text, width):
@@ -74,6 +74,14 @@ def test_components_and_links_equal_brute_force(spark, width, percent, orders):
     assert found == sorted((*pair, common) for pair, common in links.items())
 
 
+def test_link_counts_equal_brute_force(spark):
+    texts = tangled_texts()
+    links = brute_links({doc: shingles(text, 5) for doc, text in enumerate(texts)}, 80)
+    degrees = Counter(doc for pair in links for doc in pair)
+    counted = JaccardJoin(documents(spark, texts)).link_counts()
+    assert values(counted, "doc_id", "n_links") == [(n, degrees[n]) for n in range(len(texts))]
+
+
 def test_the_named_query_equals_brute_force(spark, sample_folder):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_folder, "documents")}
     result = queries.near_duplicate_components(spark, sample_folder)
@@ -145,6 +153,14 @@ def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     assert values(kept, "doc_id", "_copy") == [(doc, "_copy") for doc in (None, 5, 8, 9)]
 
 
+def test_dropping_thins_out_repeated_ids_before_it_shuffles_them(spark):
+    rows = [(7, "again")] * 50 + [(None, "no id")] * 50
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert values(kept, "doc_id") == [None] * 50 + [7]
+    steps = plan_of(kept).splitlines()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
+
+
 def test_no_documents_give_no_rows(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().count() == join.links().count() == 0
