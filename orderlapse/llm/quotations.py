@@ -15,13 +15,14 @@ from orderlapse.llm.numbering import number_rows, row_hash
 from orderlapse.sources.scratch import passing_steps
 
 QUOTE_MARKS = r"^[ \t>]*"
-# A line such as "On Monday, Sam wrote:" that is followed by a deeper quote.
-ATTRIBUTION = r"(?md)^([ \t>]*+).*+(?<=(?:wrote|writes|said): {0,4})\n(?=(?:[ \t>]*\n)?\1[ \t]*>)"
-QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
+# The end of a line such as "On Monday, Sam wrote:", which goes if a deeper quote follows it.
+ATTRIBUTION = r"(?:wrote|writes|said): {0,4}\z"
+NO_LETTERS = r"[^\p{L}\p{N}]"
 # A single line of a paragraph is evidence only from so many letters and digits on.
 MIN_LINE_LETTERS = 16
 # Windows over one passage hold so many consecutive messages at most, however common it is.
 STRETCH_MESSAGES = 1024
+LINKED_COLUMNS = ("number", "message_id", "role", "text", "parent", "quote_level")
 
 
 def link_quotations(messages: DataFrame, stretch: int = STRETCH_MESSAGES) -> DataFrame:
@@ -40,17 +41,17 @@ def link_quotations(messages: DataFrame, stretch: int = STRETCH_MESSAGES) -> Dat
     A null text is empty, and texts may be of any length. Null ``sent`` comes first, and ties are
     broken by a hash. Every row is a message, even a repeated one or one with a null message_id or
     role. Other columns are ignored, and no rows give no rows.
+
+    ``messages`` is read once. Quoted text is never shuffled or stored, only its hashes are.
     """
-    plain = messages.select("message_id", "sent", "role", "text")
-    unix_lines = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
-    numbered = number_rows(plain, [F.col("sent"), row_hash(plain)], "number").rows
-    unquoted = F.regexp_replace(F.regexp_replace("text", QUOTED_LINE, "\n"), r"\n{3,}", "\n\n")
-    own_words = F.btrim(unquoted, F.lit(" \t\n")).alias("text")
     with passing_steps():
-        bare = settle(numbered.withColumn("text", F.regexp_replace(unix_lines, ATTRIBUTION, "")))
-        parents = _choose_parents(_trace_quotes(settle(_passages(bare)), stretch))
-        cleaned = bare.select("number", "message_id", "role", own_words)
-        return settle(cleaned.join(parents, "number", "left"))
+        parsed = settle(_parse(messages))
+        outlines = parsed.select("row", "sent", "tie", "passages")
+        ordered = number_rows(outlines, [F.col("sent"), F.col("tie")], "number").rows
+        numbered = settle(ordered.select("row", "number", "passages"))
+        quotes = _trace_quotes(numbered.select("number", F.inline("passages")), stretch)
+        links = numbered.select("row", "number").join(_choose_parents(quotes), "number", "left")
+        return settle(parsed.join(links, "row").select(*LINKED_COLUMNS))
 
 
 def build_conversations(linked: DataFrame, part_turns: int = 256) -> DataFrame:
@@ -77,41 +78,73 @@ def build_conversations(linked: DataFrame, part_turns: int = 256) -> DataFrame:
     )
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """The paragraphs and long lines of each message: number, level, digest and letters."""
+def _parse(messages: DataFrame) -> DataFrame:
+    """Each message with its own ``text``, its ``passages``, a ``tie`` hash and a unique ``row``."""
+    plain, lines = messages.select("message_id", "sent", "role", "text"), F.col("lines")
+    return (
+        plain.withColumns({"tie": row_hash(plain), "lines": _lines(F.coalesce("text", F.lit("")))})
+        .withColumn("lines", _without_attributions(lines))
+        .withColumns({"text": _own_words(lines), "passages": _passages(lines)})
+        .withColumn("row", F.monotonically_increasing_id())
+        .drop("lines")
+    )
+
+
+def _lines(text: Column) -> Column:
+    """Each line as ``written``, with its quote ``level`` and its normalised ``content``."""
 
     def parse(line: Column) -> Column:
         marks = F.translate(F.regexp_extract(line, QUOTE_MARKS, 0), " \t", "")
-        return _passage(F.length(marks), F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", "")))
+        # Most of what goes is spaces, and a plain replacement removes these far more cheaply.
+        letters = F.regexp_replace(F.replace(line, F.lit(" ")), NO_LETTERS, "")
+        return F.struct(
+            line.alias("written"), F.length(marks).alias("level"), F.lower(letters).alias("content")
+        )
 
-    def opening(line: Column, before: Column) -> Column:
-        goes_on = (line["level"] == before["level"]) & (before["content"] != "")
-        mark = F.when(goes_on, "").otherwise(F.format_string("\n%d ", line["level"]))
-        return F.concat(mark, line["content"])
+    lines = F.when(text.contains("\r"), F.split(text, r"\r\n?|\n")).otherwise(F.split(text, "\n"))
+    return F.transform(lines, parse)
 
-    def paragraph(marked: Column) -> Column:
-        level = F.substring_index(marked, " ", 1).try_cast("int")
-        return _passage(level, F.substring_index(marked, " ", -1))
 
-    lines = F.col("lines")
-    marked = F.array_join(F.zip_with(lines, F.array_prepend(lines, F.lit(None)), opening), "")
-    paragraphs = F.transform(F.split(marked, "\n"), paragraph)
-    long_lines = F.filter(lines, lambda line: F.length(line["content"]) >= MIN_LINE_LETTERS)
-    return (
-        messages.select("number", F.transform(F.split("text", "\n"), parse).alias("lines"))
-        .select("number", F.inline_outer(F.concat(paragraphs, long_lines)))
-        .where(F.col("content") != "")
-        .select(
-            "number",
-            "level",
-            F.unhex(F.md5("content")).alias("digest"),
-            F.length("content").alias("letters"),
-        )
+def _without_attributions(lines: Column) -> Column:
+    """``lines`` without those that announce a deeper quote, at once or after a blank line."""
+
+    def stays(line: Column, n: Column) -> Column:
+        first, second = F.get(lines, n + 1), F.get(lines, n + 2)
+        blank = first["written"].rlike(QUOTE_MARKS + r"\z")
+        deeper = (first["level"] > line["level"]) | ((second["level"] > line["level"]) & blank)
+        return ~(deeper.eqNullSafe(True) & line["written"].rlike(ATTRIBUTION))
+
+    return F.filter(lines, stays)
+
+
+def _own_words(lines: Column) -> Column:
+    """The unquoted lines, with one blank line wherever a quote stood between them."""
+    own = F.transform(lines, lambda line: F.when(line["level"] == 0, line["written"]).otherwise(""))
+    return F.btrim(F.regexp_replace(F.array_join(own, "\n"), "\n\n\n+", "\n\n"), F.lit(" \t\n"))
+
+
+def _passages(lines: Column) -> Column:
+    """The paragraphs and the long lines, each as level, digest and its number of letters."""
+
+    def opens(line: Column, n: Column) -> Column:
+        before = F.get(lines, n - 1)
+        return (n == 0) | (line["level"] != before["level"]) | (before["content"] == "")
+
+    def parted(line: Column, n: Column) -> Column:
+        return F.concat(F.when((n > 0) & opens(line, n), "\n").otherwise(""), line["content"])
+
+    contents = F.split(F.array_join(F.transform(lines, parted), ""), "\n")
+    paragraphs = F.zip_with(F.filter(lines, opens)["level"], contents, _passage)
+    single = F.transform(lines, lambda line: _passage(line["level"], line["content"]))
+    return F.concat(
+        F.filter(paragraphs, lambda passage: passage["letters"] > 0),
+        F.filter(single, lambda passage: passage["letters"] >= MIN_LINE_LETTERS),
     )
 
 
 def _passage(level: Column, content: Column) -> Column:
-    return F.struct(level.alias("level"), content.alias("content"))
+    digest, letters = F.xxhash64(content), F.length(content)
+    return F.struct(level.alias("level"), digest.alias("digest"), letters.alias("letters"))
 
 
 def _trace_quotes(passages: DataFrame, stretch: int) -> DataFrame:
@@ -121,10 +154,11 @@ def _trace_quotes(passages: DataFrame, stretch: int) -> DataFrame:
     writers of the stretches before.
     """
     writer = F.max(F.when(F.col("level") == 0, F.col("number")))
-    keys = ["digest", "stretch"]
+    passage = ["digest", "letters"]
+    keys = [*passage, "stretch"]
     nearby = Window.partitionBy(*keys).orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
     earlier = (
-        Window.partitionBy("digest").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*passage).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     )
     passages = passages.withColumn("stretch", quotient(F.col("number"), stretch))
     carried = (

@@ -96,13 +96,32 @@ def test_odd_rows_are_all_messages(spark):
     assert build_conversations(link_quotations(messages.limit(0))).count() == 0
 
 
-def test_no_step_runs_python(spark, monkeypatch):
-    plans, settle = [], quotations.settle
+def test_an_attribution_goes_only_if_a_deeper_quote_follows(spark):
+    cases = {
+        "Sam wrote:\n> a\nb": "b",
+        "Sam said:  \r\r> a\rb": "b",
+        "Sam wrote:\n\n\n> a": "Sam wrote:",
+        "Sam wrote:\nb\n> a": "Sam wrote:\nb",
+        "Sam wrote: no\n> a": "Sam wrote: no",
+        "b\nSam wrote:": "b\nSam wrote:",
+    }
+    linked = link_quotations(archive(spark, [*cases, "yes", "> yes\n> Kim wrote:\n>> lost\nno"]))
+    *rows, _, reply = linked.orderBy("number").collect()
+    assert [row.text for row in rows] == list(cases.values())
+    assert reply.parent == len(cases)
+
+
+def test_no_step_runs_python_or_stores_quoted_text(spark, monkeypatch):
+    plans, stored, settle = [], [], quotations.settle
 
     def recording(step):
         plans.append(plan_of(step))
-        return settle(step)
+        settled = settle(step)
+        stored.extend(settled.collect())
+        return settled
 
     monkeypatch.setattr(quotations, "settle", recording)
-    plans.append(plan_of(build_conversations(link_quotations(archive(spark, ["a", "> a\nb"])))))
+    linked = link_quotations(archive(spark, ["a", "> a\n>> hearsay\nb"]))
+    plans.append(plan_of(build_conversations(linked)))
     assert not any(word in plan for plan in plans for word in ("Python", "Pandas", "Arrow"))
+    assert stored and "hearsay" not in str(stored)
