@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -30,10 +30,26 @@ MAX_INDENT = 40
 MAX_TABLE_DEPTH = 16
 
 STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
+DECLARATION = re.compile(
+    r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)(\s*!\s*important)?"
+)
+SIMPLE_SELECTOR = re.compile(r"([\w-]*)(?:([.#])([\w-]+))?")
+# A tag adds 1 to these, and an element's own style outranks every selector.
+SPECIFICITY = {"": 0, ".": 10, "#": 100}
+OWN_SPECIFICITY = 1000
 LOOSE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 
-Styles = dict[str, dict[str, str]]
+
+class _Declared(NamedTuple):
+    """A value for a style property. Of several, the one that sorts last wins."""
+
+    important: bool
+    specificity: int
+    place: int
+    value: str
+
+
+Styles = dict[str, dict[str, _Declared]]
 
 
 def render(page: Page) -> str:
@@ -251,29 +267,56 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 
 def _simple_rules(sheets: list[str]) -> Styles:
-    """What a page's style sheets declare for each selector, outside ``@media`` and its like."""
+    """What wins for each tag, class or id selector of a page's style sheets."""
     rules: Styles = {}
+    for place, (selectors, body) in enumerate(_top_rules(sheets)):
+        declared = _declarations(body)
+        for selector in selectors.split(",") if declared else ():
+            if simple := SIMPLE_SELECTOR.fullmatch(selector.strip()):
+                tag, kind, name = simple.groups("")
+                ranked = _ranked(declared, SPECIFICITY[kind] + bool(tag), place)
+                _cascade(rules.setdefault(tag.lower() + kind + name, {}), ranked)
+    return rules
+
+
+def _top_rules(sheets: list[str]) -> Iterator[tuple[str, str]]:
+    """The selectors and body of each rule outside ``@media`` and its like."""
     for sheet in sheets:
         depth, selectors = 0, ""
         for text, brace in re.findall(r"([^{}]*)([{}]|\Z)", STYLE_COMMENT.sub("", sheet)):
             if brace == "{" and not depth:
                 selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 1 and (declared := DECLARATION.findall(text.lower())):
-                for selector in selectors.split(","):
-                    rules.setdefault(selector.strip(), {}).update(declared)
+            elif brace == "}" and depth == 1:
+                yield selectors, text
             depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
+
+
+def _declarations(body: str) -> dict[tuple[str, bool], str]:
+    """The last value for each property and importance."""
+    return {(name, bool(mark)): value for name, value, mark in DECLARATION.findall(body.lower())}
+
+
+def _ranked(
+    declared: dict[tuple[str, bool], str], specificity: int, place: int
+) -> Iterator[tuple[str, _Declared]]:
+    for (name, important), value in declared.items():
+        yield name, _Declared(important, specificity, place, value)
+
+
+def _cascade(style: dict[str, _Declared], offered: Iterable[tuple[str, _Declared]]) -> None:
+    for name, declared in offered:
+        style[name] = max(style.get(name, declared), declared)
 
 
 def _style(element: Element, rules: Styles) -> dict[str, str]:
-    """The declarations for an element's tag, classes and id and its own, the later winning."""
-    style: dict[str, str] = {}
-    attributes = element.attributes
+    """The values that win among those for an element's tag, classes and id, and its own."""
+    style: dict[str, _Declared] = {}
+    tag, attributes = element.tag, element.attributes
     if rules:
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        qualified = [element.tag + name for name in classes]
-        for selector in (element.tag, *classes, *qualified, f"#{attributes.get('id', '')}"):
-            style.update(rules.get(selector, ()))
+        names = [f".{name}" for name in attributes.get("class", "").split()]
+        names.append(f"#{attributes.get('id', '')}")
+        for selector in rules.keys() & {tag, *names, *(tag + name for name in names)}:
+            _cascade(style, rules[selector].items())
     if "style" in attributes:
-        style.update(DECLARATION.findall(attributes["style"].lower()))
-    return style
+        _cascade(style, _ranked(_declarations(attributes["style"]), OWN_SPECIFICITY, 0))
+    return {name: declared.value for name, declared in style.items()}

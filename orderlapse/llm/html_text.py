@@ -18,7 +18,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     List items keep their markers and nesting, table cells are aligned in columns, and preformatted
     text keeps its spaces. Nothing is judged as boilerplate. What is left out is what is not shown:
     the head, scripts, comments, closed details and dialogs, and whatever is hidden by attribute,
-    by inline style, or by a tag, class or id rule of the page's own style sheets.
+    by inline style, or by a tag, class or id rule of the page's own style sheets for the screen.
+    Where styles conflict, ``!important`` wins, then the more specific, then the later.
 
     Broken markup is mended and never an error; pages may be of any length and depth. A null or
     empty page has the empty text. A column ``text`` is replaced; all other columns and all rows,

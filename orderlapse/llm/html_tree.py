@@ -91,7 +91,7 @@ def parse(html: str) -> Page:
             content = html[at : RAW_TEXT_ENDS[tag].search(html, at).start()]
             builder.text(_decode(content) if tag in ("title", "textarea") else content)
             at += len(content)
-            if tag == "style":
+            if tag == "style" and not builder.depths["template"] and _on_screen(builder.stack[-1]):
                 sheets.append(content)
     builder.text(_decode(html[at:]))
     return Page(builder.stack[0], sheets)
@@ -164,6 +164,11 @@ def _keys(tag: str) -> tuple[str, ...]:
     return (tag, ANY_BLOCK) if tag in BLOCKS else (tag,)
 
 
+def _on_screen(sheet: Element) -> bool:
+    media = sheet.attributes.get("media", "").lower().split(",")
+    return any(medium.strip() in ("", "all", "screen", "only screen") for medium in media)
+
+
 def _attributes(source: str) -> dict[str, str]:
     found = reversed(ATTRIBUTE.findall(source))
     return {name.lower(): double or single or bare for name, double, single, bare in found}

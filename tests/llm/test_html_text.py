@@ -49,6 +49,17 @@ HIDDEN = [
     "@media print{u{display:none}}</style>",
     "<svg><title/><desc>x</desc></svg><video><p>x</video>a",
 ]
+CASCADES = {
+    "later rule": "<style>.on{display:block}.off{display:none}</style><p class='off on'>x<p>a",
+    "later rule shows": "<style>.off{display:none}.on{display:block}</style><p class='on off'>a",
+    "specific rule": "<style>p#n{display:block}#n,.off{display:none}</style><p id=n class=off>a",
+    "important rule": "<style>i{display:none !important}</style><i style='display:inline'>x</i>a",
+    "important own": "<b style='display:none!important;display:inline'>x</b>a",
+    "capital tag": "<style>I.Off{display:none}</style><i class=Off>x</i><i class=off>a</i>",
+    "print sheet": "<style media=print>p{display:none}</style><p>a",
+    "screen sheet": "<style media='print, Screen'>i{display:none}</style><i>x</i>a",
+    "inert sheet": "<template><style>p{display:none}</style></template><p>a",
+}
 SOUP = "p div b a ul ol li dl dd table tr td th tbody caption pre h1 br select option body".split()
 TOKENS = st.sampled_from([*(f"<{t}>" for t in SOUP), *(f"</{t}>" for t in SOUP), *[None] * 15])
 
@@ -64,6 +75,11 @@ def test_what_a_browser_hides_is_left_out(page):
     assert render(parse(page)) == "a"
 
 
+@pytest.mark.parametrize("name", CASCADES)
+def test_conflicting_styles_are_settled_as_in_a_browser(name):
+    assert render(parse(CASCADES[name])) == "a"
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(TOKENS, max_size=50))
 def test_no_tag_soup_loses_or_repeats_a_word(tokens):
