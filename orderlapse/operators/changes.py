@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlapse.operators.joins import broadcast_if_small
+from orderlapse.operators.joins import rows_without_keys
 from orderlapse.sources.schemas import LINE_COLUMNS
 
 DELETE = "D"
@@ -48,10 +48,10 @@ def apply_changes(items: DataFrame, changes: DataFrame, max_broadcast: int = 0)
     """The order lines after each line's winning change; a changed line counts as loaded then.
 
     Any change but a delete leaves its line exactly one row, however many it had before. If there
-    are no more than ``max_broadcast`` changes, the lines are not shuffled.
+    are no more than ``max_broadcast`` changes, the lines are not shuffled; if there are more, only
+    the lines that may have a change are. With 0 nothing is broadcast and all lines are shuffled.
     """
-    changed = broadcast_if_small(changes.select("line_id"), max_broadcast)
     survivors = winning_changes(changes).where(~is_deleted())
     loaded_at = F.col("changed_at").alias("loaded_at")
-    untouched = items.join(changed, "line_id", "left_anti")
+    untouched = rows_without_keys(items, changes, "line_id", max_broadcast)
     return untouched.unionByName(survivors.select(*LINE_COLUMNS, loaded_at))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlapse.sources.scratch import materialize
 
 # For rows of one or two short columns, a hash table of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+# A key filter has at most 2**19 blocks of four 64-bit words, however many keys go into it.
+FILTER_BLOCK_BITS = 19
+FILTER_WORDS = 4
 
 
 def join_null_safe(
@@ -27,6 +30,38 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return keys.hint("broadcast") if keys.count() <= max_rows else keys
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be in ``keys``, and the others, whose key certainly is not.
+
+    A broadcast Bloom filter tells them apart, so no row is shuffled and only the first part needs
+    an exact join. That part also gets about 1% of the others at 12 million distinct keys, and a
+    larger share beyond, which costs time and changes no result.
+    """
+    block, bits = _filter_place(F.col(key).try_cast(rows.schema[key].dataType))
+    one = F.lit(1).cast("long")
+    words = [F.bit_or(F.call_function("shiftleft", one, bit)).alias(w) for w, bit in bits.items()]
+    blocks = keys.groupBy(block.alias("filter_block")).agg(*words).hint("broadcast")
+    passes = [block == F.col("filter_block"), *(F.bit_get(w, bit) == 1 for w, bit in bits.items())]
+    return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
+
+
+def rows_without_keys(
+    rows: DataFrame, keys: DataFrame, key: str, max_broadcast: int = BROADCAST_ROWS
+) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in ``keys``.
+
+    Up to ``max_broadcast`` keys no row is shuffled, and beyond that only those that may match.
+    With 0 nothing is broadcast, not the filter either, so all rows are shuffled.
+    """
+    keys = keys.select(key)
+    if not max_broadcast:
+        return rows.join(keys, key, "left_anti")
+    if keys.count() <= max_broadcast:
+        return rows.join(keys.hint("broadcast"), key, "left_anti")
+    candidates, others = split_by_keys(rows, keys, key)
+    return candidates.join(keys, key, "left_anti").unionByName(others)
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame | None:
     """The ``rows`` whose ``key`` is not in ``seen``, or None if there are none.
 
@@ -46,3 +81,13 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame | No
         return None
     in_range = rows.where(F.col(key).between(lowest, highest))
     return in_range.join(broadcast_if_small(keys), key, "left_semi").select(*rows.columns)
+
+
+def _filter_place(key: Column) -> tuple[Column, dict[str, Column]]:
+    """A key's block in the filter, and its bit in each word of that block."""
+    hashed = F.xxhash64(key)
+    bits = {
+        f"filter_word_{n}": F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int")
+        for n in range(FILTER_WORDS)
+    }
+    return F.shiftrightunsigned(hashed, 64 - FILTER_BLOCK_BITS), bits

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlapse.jobs.views import register_views
 from orderlapse.operators.changes import apply_changes
@@ -112,6 +113,9 @@ def test_only_a_side_counted_as_small_is_broadcast(spark, final_plan, configure)
 
 HOT_JOINS = {
     "merge": lambda tables: apply_changes(tables.items, tables.changes),
+    "merge of a long log": lambda tables: apply_changes(
+        tables.items, tables.changes.withColumn("line_id", F.explode(F.lit([1, 2]))), 1
+    ),
     "counted once": lambda tables: cost_counted_once(tables.items, PINNED),
     "origin store": lambda tables: cost_by_origin_store(
         cancelled_lines(tables.items, PINNED), reroute_chains(tables.headers)
