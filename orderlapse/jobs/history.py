@@ -8,10 +8,10 @@ from orderlapse.operators.history import (
     RECORD_COLUMNS,
     VERSION_COLUMNS,
     change_records,
+    line_history,
     line_versions,
-    table_records,
 )
-from orderlapse.operators.joins import broadcast_if_small, unseen_rows
+from orderlapse.operators.joins import broadcast_if_small, split_by_keys, unseen_rows
 from orderlapse.sources.buckets import BucketedTable, line_bucket
 from orderlapse.sources.scratch import materialize
 from orderlapse.sources.tables import Sources
@@ -25,7 +25,7 @@ def update_history(sources: Sources, output: str) -> DataFrame:
     them. It replaces only the buckets of those lines, all at once, so a stop leaves no trace. If
     nothing is new, nothing is written.
     """
-    whole = line_versions(table_records(sources.items).union(change_records(sources.changes)))
+    whole = line_history(sources.items, sources.changes)
     path = f"{output}/order_line_history"
     history = BucketedTable(sources.spark, path, line_bucket(), whole.schema)
     if history.versions():
@@ -41,7 +41,8 @@ def _add_changes(history: BucketedTable, changes: DataFrame) -> None:
         return
     records = materialize(change_records(unseen))
     touched, lines = history.touched(records), broadcast_if_small(records.select("line_id"))
-    stored = history.read(touched)
-    earlier = stored.join(lines, "line_id", "left_semi").select(*RECORD_COLUMNS)
+    candidates, others = split_by_keys(history.read(touched), records, "line_id")
+    earlier = candidates.join(lines, "line_id", "left_semi").select(*RECORD_COLUMNS)
     redone = line_versions(earlier.union(records))
-    history.write(stored.join(lines, "line_id", "left_anti").unionByName(redone), touched)
+    kept = candidates.join(lines, "line_id", "left_anti").unionByName(others)
+    history.write(kept.unionByName(redone), touched)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlapse.operators.changes import is_deleted, last_per_key
+from orderlapse.operators.joins import split_by_keys
 from orderlapse.sources.schemas import LINE_COLUMNS
 
 RECORD_COLUMNS = (*LINE_COLUMNS, "change_id", "is_deleted", "recorded_at")
@@ -26,6 +27,16 @@ def change_records(changes: DataFrame) -> DataFrame:
     return once.select(*LINE_COLUMNS, "change_id", is_deleted(), "changed_at").toDF(*RECORD_COLUMNS)
 
 
+def line_history(items: DataFrame, changes: DataFrame) -> DataFrame:
+    """The versions of all lines, from the line table and its change log.
+
+    The rows of a line without a change are its only version, so they are not shuffled.
+    """
+    candidates, unchanged = split_by_keys(table_records(items), changes, "line_id")
+    lasting = unchanged.withColumn("valid_to", F.lit(None))
+    return line_versions(candidates.union(change_records(changes))).union(_first_versions(lasting))
+
+
 def line_versions(records: DataFrame, stretch_bits: int = STRETCH_BITS) -> DataFrame:
     """All ``records`` of some lines with their ``version``, ``valid_from`` and ``valid_to``.
 
@@ -74,6 +85,10 @@ def line_versions(records: DataFrame, stretch_bits: int = STRETCH_BITS) -> DataF
         "line_id", F.greatest("latest_before", "opening").alias("valid_to")
     )
     first = records.where(~is_change).join(first_changes.hint("rebalance"), "line_id", "left")
-    first = first.withColumns({"version": F.lit(0), "valid_from": F.col("recorded_at")})
-    columns = (*VERSION_COLUMNS, "recorded_at")
-    return first.select(*columns).union(later.select(*columns))
+    return _first_versions(first).union(later.select(*VERSION_COLUMNS, "recorded_at"))
+
+
+def _first_versions(records: DataFrame) -> DataFrame:
+    """Table records that have their ``valid_to``, as version 0."""
+    first = records.withColumns({"version": F.lit(0), "valid_from": F.col("recorded_at")})
+    return first.select(*VERSION_COLUMNS, "recorded_at")

@@ -30,6 +30,7 @@ from orderlapse.sources.stored import PartitionedTable
 from orderlapse.sources.tables import Sources
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_frames, values
+from tests.metrics import shuffled_rows, task_metrics
 from tests.rows import add_rows, calendar, change, item, landing
 from tests.stops import stopped_at, unreadable
 
@@ -155,6 +156,20 @@ def test_the_history_takes_late_changes_across_stops(make_sources, awkward_folde
     assert_matches_sql(stored, awkward_folder, statement("order_line_history"))
 
 
+def test_the_history_shuffles_an_unchanged_line_only_to_its_bucket(
+    spark, make_sources, configure, output
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sources = make_sources(
+        store_order_items=[item(line_id=n) for n in range(2000)],
+        order_item_changes=[change(n, "U", item(line_id=n)) for n in range(20)],
+    )
+    with task_metrics(spark) as tasks:
+        stored = history.update_history(sources, output)
+    assert values(stored, "version") == [0] * 2000 + [1] * 20
+    assert shuffled_rows(tasks) < 2500
+
+
 def test_an_update_takes_deliveries_in_any_order_and_shows_only_finished_runs(
     spark, make_sources, output
 ):
