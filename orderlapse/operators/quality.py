@@ -12,12 +12,16 @@ from orderlapse.functions.fingerprint import fingerprint
 from orderlapse.functions.money import or_zero, total_or_zero
 from orderlapse.operators.classify import cancelled_date
 from orderlapse.operators.fiscal import FISCAL_WEEK, with_fiscal
+from orderlapse.operators.grouping import ROWS_PER_TASK, in_bounded_tasks
 
 
-def audit_sources(items: DataFrame, headers: DataFrame, calendar: DataFrame) -> DataFrame:
+def audit_sources(
+    items: DataFrame, headers: DataFrame, calendar: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """One row per check, with the rows of its table and how many of them fail it.
 
     Each group of checks scans only the columns it needs and ends in a single row of counts.
+    ``rows_per_task`` is about how many rows one task groups by key; it changes no result.
     """
     price, quantity = F.col("unit_price"), F.col("quantity")
     created, cancelled = F.col("do_created"), F.col("do_cancelled")
@@ -28,14 +32,19 @@ def audit_sources(items: DataFrame, headers: DataFrame, calendar: DataFrame) ->
         "items_cancelled_before_created": cancelled < created,
         "items_off_calendar": cancelled.isNotNull() & F.col("year").isNull(),
     }
-    # From rows to distinct rows to lines: one scan feeds all checks of the line table alone.
-    distinct_rows = (
-        with_fiscal(items.select("*", cancelled_date()), calendar)
-        .groupBy("line_id", *fingerprint(items.columns))
-        .agg(F.count("*").alias("items"), *(F.count_if(t).alias(n) for n, t in item_tests.items()))
+    judged = with_fiscal(items.select("*", cancelled_date()), calendar).select(
+        "line_id", *fingerprint(items.columns), *(t.alias(n) for n, t in item_tests.items())
     )
     sums = [F.sum(name).alias(name) for name in ("items", *item_tests)]
-    lines = distinct_rows.groupBy("line_id").agg(*sums, _surplus("items", "copies"))
+
+    # From rows to distinct rows to lines: one scan feeds all checks of the line table alone.
+    def per_line(rows: DataFrame) -> DataFrame:
+        distinct_rows = rows.groupBy(*rows.drop(*item_tests).columns).agg(
+            F.count("*").alias("items"), *(F.count_if(name).alias(name) for name in item_tests)
+        )
+        return distinct_rows.groupBy("line_id").agg(*sums, _surplus("items", "copies"))
+
+    lines = in_bounded_tasks(per_line, judged, "line_id", rows_per_task)
     orphans = F.sum(F.when(F.col("headers") == 0, F.col("lines")))
     counts = _stack(
         [
@@ -44,10 +53,10 @@ def audit_sources(items: DataFrame, headers: DataFrame, calendar: DataFrame) ->
                 F.sum("copies").alias("items_repeated_row"),
                 _surplus("items", "items_repeated_key"),
             ),
-            _rows_per_key(items, headers, "external_order_id").agg(
+            _rows_per_key(items, headers, "external_order_id", rows_per_task).agg(
                 orphans.alias("items_unknown_order")
             ),
-            _rows_per_key(items, headers, "shipment_id").agg(
+            _rows_per_key(items, headers, "shipment_id", rows_per_task).agg(
                 orphans.alias("items_unknown_shipment"), _surplus("headers", "orders_repeated_key")
             ),
             headers.agg(
@@ -100,12 +109,13 @@ def reconcile(
     )
 
 
-def _rows_per_key(items: DataFrame, headers: DataFrame, key: str) -> DataFrame:
+def _rows_per_key(items: DataFrame, headers: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """How many lines and headers each key has. Unlike a join, this shrinks a hot key map-side."""
     rows = _stack(
         [items.select(key, F.lit(1).alias("line")), headers.select(key, F.lit(1).alias("header"))]
     )
-    return rows.groupBy(key).agg(F.count("line").alias("lines"), F.count("header").alias("headers"))
+    counts = F.count("line").alias("lines"), F.count("header").alias("headers")
+    return in_bounded_tasks(lambda part: part.groupBy(key).agg(*counts), rows, key, rows_per_task)
 
 
 def _surplus(count: str, name: str) -> Column:
