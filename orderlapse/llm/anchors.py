@@ -1,13 +1,14 @@
 """Anchors that send equal stretches of text to the same place.
 
-A window is a string of a fixed length, named by where it starts. Its anchor is the substring of a
-shorter fixed length that has the smallest hash (a minimizer). Equal windows have equal anchors
+A window is a string of a fixed extent, named by where it starts. Its anchor is the substring of a
+shorter fixed extent that has the smallest hash (a minimizer). Equal windows have equal anchors
 wherever they stand, and neighbouring windows mostly share theirs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,51 +23,94 @@ SCAN_BYTES = 1 << PLACE_BITS
 MAX_WINDOW = SCAN_BYTES - STRETCH
 
 
-def anchor_runs(texts: DataFrame, window: int, anchor: int) -> DataFrame:
-    """For ``texts`` (id, data), the runs of consecutive windows that have the same anchor.
+class Extent(NamedTuple):
+    """A string ends after ``size`` bytes, or sooner with the first byte of its ``words``-th word.
 
-    A row holds the text's ``id``, the anchor's hash as ``key``, the windows from ``start`` up to
-    ``stop``, and how many ``occurrences`` of the anchor they lean on. Every window is in one run.
+    Words are runs of bytes other than ASCII white space. So a string's own bytes decide its end.
+    """
+
+    size: int
+    words: int | None = None
+
+    def shortened(self, percent: int) -> Extent:
+        return Extent(*(limit and limit - limit * percent // 100 for limit in self))
+
+
+def string_ends(data: np.ndarray, extents: Sequence[Extent]) -> Iterator[np.ndarray]:
+    """For each extent, where the string from each byte ends; beyond ``data`` if that runs out."""
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    firsts = np.append(edges[::2], len(data) + MAX_WINDOW)
+    # White space counts with the word after it.
+    sizes = np.diff(edges[1::2], prepend=0, append=len(data))
+    for size, words in extents:
+        ends = np.arange(size, size + len(data))
+        if words:
+            lasts = firsts.take(np.arange(len(firsts)) + words - 1, mode="clip")
+            np.minimum(ends, np.repeat(lasts + 1, sizes), out=ends)
+        yield np.maximum(ends, np.arange(len(data)) + 1) if words == 1 else ends
+
+
+def anchor_runs(texts: DataFrame, window: Extent, anchor: Extent) -> DataFrame:
+    """For ``texts`` (id, data, n_starts), the runs of consecutive windows with the same anchor.
+
+    Windows start in a text's first ``n_starts`` bytes, and every window is in one run. A row holds
+    the text's ``id``, the anchor's hash as ``key``, the windows from ``start`` up to ``stop``, how
+    far they ``reach``, and how many ``occurrences`` of the anchor they lean on.
     """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _Scanner(window, anchor)
         for batch in batches:
             for slab in text_slabs(batch["data"]):
-                yield from scanner.scan(batch["id"][slab], batch["data"][slab].to_pylist())
+                ids, data, n_starts = (batch[name][slab] for name in ("id", "data", "n_starts"))
+                yield from scanner.scan(ids, data.to_pylist(), n_starts.to_pylist())
 
     id_type = texts.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, key long, start long, stop long, occurrences long"
+    schema = f"id {id_type}, key long, start long, stop long, reach long, occurrences long"
     return texts.mapInArrow(find_anchors, schema)
 
 
 class _Scanner:
-    def __init__(self, window: int, anchor: int) -> None:
+    def __init__(self, window: Extent, anchor: Extent) -> None:
         self.window, self.anchor = window, anchor
+        # An anchor that starts within this extent of a window also ends within the window.
+        self.choices = Extent(*(whole and whole - part + 1 for whole, part in zip(window, anchor)))
         self.powers = np.cumprod(np.full(SCAN_BYTES, GOLDEN))
-        self.places = np.arange(SCAN_BYTES, dtype=np.uint64)
-
-    def scan(self, ids: pa.Array, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        self.places = np.arange(SCAN_BYTES)
+        # Row k of minima is for ranges of 2**k hashes, two of which cover a range of any width.
+        widths = np.arange(self.choices.size + 1)
+        levels = np.log2(widths.clip(1)).astype(np.int64)
+        self.minima = np.zeros((levels[-1] + 1, SCAN_BYTES), np.uint64)
+        self.covers = levels * SCAN_BYTES, levels * SCAN_BYTES + widths - (1 << levels)
+
+    def scan(
+        self, ids: pa.Array, texts: list[bytes], n_starts: list[int]
+    ) -> Iterator[pa.RecordBatch]:
         origins = [
-            (row, start)
-            for row, text in enumerate(texts)
-            for start in range(0, len(text) - self.window + 1, STRETCH)
+            (row, start, min(count - start, STRETCH))
+            for row, count in enumerate(n_starts)
+            for start in range(0, count, STRETCH)
         ]
-        reach = STRETCH + self.window - 1
-        stretches = [memoryview(texts[row])[start : start + reach] for row, start in origins]
+        reach = STRETCH + self.window.size - 1
+        stretches = [memoryview(texts[row])[start : start + reach] for row, start, _ in origins]
         for slab in slabs([len(stretch) for stretch in stretches], SCAN_BYTES):
-            stretch, keys, starts, stops, occurrences = self._runs(stretches[slab])
-            rows, shifts = np.array(origins[slab])[stretch].T
+            rows, shifts, counts = np.array(origins[slab]).T
+            stretch, keys, occurrences, *bounds = self._runs(stretches[slab], counts)
+            shifted = [bound + shifts[stretch] for bound in bounds]
             yield pa.record_batch(
-                [ids.take(rows), keys.view(np.int64), starts + shifts, stops + shifts, occurrences],
-                names=["id", "key", "start", "stop", "occurrences"],
+                [ids.take(rows[stretch]), keys.view(np.int64), *shifted, occurrences],
+                names=["id", "key", "start", "stop", "reach", "occurrences"],
             )
 
-    def _runs(self, stretches: list[memoryview]) -> tuple[np.ndarray, ...]:
+    def _runs(self, stretches: list[memoryview], n_starts: np.ndarray) -> tuple[np.ndarray, ...]:
         offsets = offsets_of([len(stretch) for stretch in stretches])
-        ends = offsets[1:] - self.window + 1
-        hashes = self._hashes(np.frombuffer(b"".join(stretches), np.uint8))
-        chosen = self._smallest(hashes)
+        data = np.frombuffer(b"".join(stretches), np.uint8)
+        extents = self.window, self.anchor, self.choices
+        window_ends, anchor_ends, choice_ends = string_ends(data, extents)
+        ends = np.minimum(window_ends.searchsorted(offsets[1:], "right"), offsets[:-1] + n_starts)
+        hashes = self._hashes(data, anchor_ends)
+        chosen = self._smallest(hashes, choice_ends)
 
         begins = changes(chosen)
         begins[offsets[:-1]] = True
@@ -81,23 +125,23 @@ class _Scanner:
         occurrences = np.diff(firsts, append=len(keys))
         starts, stretch = starts[firsts], stretch[firsts]
         stops = np.minimum(np.append(starts[1:], len(chosen)), ends[stretch])
-        shift = offsets[stretch]
-        return stretch, keys[firsts], starts - shift, stops - shift, occurrences
+        bounds = np.array([starts, stops, window_ends[stops - 1]]) - offsets[stretch]
+        return stretch, keys[firsts], occurrences, *bounds
 
-    def _hashes(self, data: np.ndarray) -> np.ndarray:
-        """A polynomial hash of every substring of the anchor's length, from prefix sums."""
+    def _hashes(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A polynomial hash of the substring from each byte up to its end, from prefix sums."""
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.powers[::-1][: len(data)] * data, out=sums[1:])
-        spans = sums[self.anchor :] - sums[: -self.anchor]
-        return spans * self.powers[: len(spans)]
-
-    def _smallest(self, hashes: np.ndarray) -> np.ndarray:
-        """For each window, the place of its smallest hash; the first place of equal ones."""
-        low_bits = np.uint64(SCAN_BYTES - 1)
-        best = hashes & ~low_bits | self.places[: len(hashes)]
-        covered, choices = 1, self.window - self.anchor + 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            best = np.minimum(best[:-step], best[step:])
-            covered += step
-        return (best & low_bits).view(np.int64)
+        return (sums.take(ends, mode="clip") - sums[:-1]) * self.powers[: len(data)]
+
+    def _smallest(self, hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """From each place up to its end, the first place of the smallest hash."""
+        size, low_bits = len(hashes), np.uint64(SCAN_BYTES - 1)
+        places = self.places[:size]
+        best = np.bitwise_or(hashes & ~low_bits, places.view(np.uint64), out=self.minima[0, :size])
+        for level, row in enumerate(self.minima[1:]):
+            onward = best[1 << level :]
+            best = np.minimum(best[: len(onward)], onward, out=row[: len(onward)])
+        widths = np.minimum(ends, size) - places
+        left, right = (self.minima.take(cover.take(widths) + places) for cover in self.covers)
+        return (np.minimum(left, right) & low_bits).view(np.int64)

@@ -77,8 +77,9 @@ class MergedShards:
         firsts, onward = zip(*(_first_column(shard, base) for shard, base in zip(shards, bases)))
         self._openings = np.concatenate([np.add(s.openings, b) for s, b in zip(shards, bases)])
         self._lengths = np.concatenate([shard.lengths for shard in shards])
+        self._rows: np.ndarray | None = None
 
-        first = np.concatenate(firsts)
+        first = self._first = np.concatenate(firsts)
         self.interleave = np.argsort(first, kind="stable")
         # At level k: for each row the row 2**k bytes on, and the block by its first 2**k bytes.
         self._onward = [np.concatenate(onward).astype(np.int32)]
@@ -110,21 +111,42 @@ class MergedShards:
         lengths[pairs] = shared * (shared >= at_least)
         return lengths
 
-    def repeated_starts(self, length: int) -> np.ndarray:
+    def repeated_starts(self, length: int | np.ndarray, copies: int | np.ndarray = 1) -> np.ndarray:
         """For each byte of the strings, end to end: do its ``length`` bytes start elsewhere too?
 
         The starts of one repeated string are an interval of the merged order, within which all
-        neighbours share ``length`` bytes.
+        neighbours share ``length`` bytes. The length may be given for each byte, if the bytes from
+        there decide it; several rows of lengths give as many rows of answers. ``copies`` says how
+        often a start counts, which may be not at all.
         """
-        inside = np.flatnonzero(self.common_prefixes(length))
-        repeated = np.zeros(len(self.interleave), bool)
-        repeated[self.interleave[inside]] = repeated[self.interleave[inside + 1]] = True
-        return repeated[self.rows_by_position()]
+        rows = self.rows_by_position()
+        positions = np.empty(len(self.interleave), np.int32)
+        positions[rows] = np.arange(len(rows))
+        shared = self.common_prefixes(int(np.min(length)))
+        pairs = np.flatnonzero(shared)
+        uppers, lowers = positions[self.interleave[pairs]], positions[self.interleave[pairs + 1]]
+
+        lengths, copies = np.broadcast_arrays(length, rows)[0], np.broadcast_to(copies, len(rows))
+        repeated = np.broadcast_to(copies > 1, lengths.shape).copy()
+        for needed, found in zip(np.atleast_2d(lengths), np.atleast_2d(repeated)):
+            inside = np.flatnonzero(shared[pairs] >= needed[uppers])
+            upper, lower = uppers[inside], lowers[inside]
+            begins = changes(pairs[inside] - np.arange(len(inside)))
+            interval = np.cumsum(begins) - 1
+            several = (np.bincount(interval, copies[lower]) + copies[upper[begins]] > 1)[interval]
+            found[upper[several]] = found[lower[several]] = True
+        return repeated & (copies > 0)
+
+    def text(self) -> np.ndarray:
+        """The bytes of the strings, end to end."""
+        return (self._first[self.rows_by_position()] - 1).astype(np.uint8)
 
     def rows_by_position(self) -> np.ndarray:
         """The row of the suffix at each byte of the strings, end to end."""
+        if self._rows is not None:
+            return self._rows
         offsets = offsets_of(self._lengths)
-        rows = np.empty(offsets[-1], np.int32)
+        rows = self._rows = np.empty(offsets[-1], np.int32)
         rows[offsets[:-1][self._lengths > 0]] = self._openings[self._lengths > 0]
         for level in range(int(self._lengths.max()).bit_length()):
             counts = np.clip(self._lengths - (1 << level), 0, 1 << level)

@@ -82,14 +82,21 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed."""
+    """What each document loses when all repeated strings of 400 bytes are removed.
+
+    A repeated passage of over 50 words can be shorter than that, and then stays. ``n_repeated``
+    counts its bytes too, up to the first of its last word, beside the removed ones.
+    """
+    documents = read_table(spark, folder, "documents")
     size = F.length(utf8("text")).cast("long")
-    return remove_repeats(read_table(spark, folder, "documents"), length=400).select(
+    repeated = F.aggregate("repeated", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
+    return remove_repeats(documents, length=400, report_words=51).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        repeated.alias("n_repeated"),
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from orderlapse.llm.anchors import MAX_WINDOW, STRETCH, anchor_runs
+from orderlapse.llm.anchors import MAX_WINDOW, STRETCH, Extent, anchor_runs, string_ends
 from orderlapse.llm.arrays import offsets_of, places_in_runs, slabs
 from orderlapse.llm.bwt import SHARD_SYMBOLS, MergedShards, Shard, transform
 from orderlapse.llm.frames import quotient, settle, shuffle_partitions, spare_names, utf8
@@ -26,11 +27,16 @@ from orderlapse.sources.scratch import passing_steps
 
 GROUP_BYTES = 1 << 19
 TASKS_PER_GROUP = 4
+# By how many percent the anchor is shorter than the window, pass by pass.
+SLACKS = (50, 4, 0, 0)
 SPANS = "array<struct<start:bigint,stop:bigint>>"
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, group_bytes: int = GROUP_BYTES
+    documents: DataFrame,
+    length: int = 400,
+    group_bytes: int = GROUP_BYTES,
+    report_words: int | None = None,
 ) -> DataFrame:
     """``documents`` (doc_id, text) with what is left of each text once its repeats are gone.
 
@@ -39,41 +45,65 @@ def remove_repeats(
     bytes as (start, stop) from 0, and ``kept`` is the rest, as binary since a cut may fall inside
     a character. They replace columns of those names; all other columns and all rows stay.
 
+    With ``report_words``, one more such column, ``repeated``, also shows passages too short to go.
+    Its runs cover the removed bytes and every shorter repeated string that ends with the first
+    byte of its ``report_words``-th word. Words are parted by ASCII white space.
+
     A null text is empty, and a text of any size is used whole. Repeated rows are copies of each
     other, doc_id may be null or repeat, and no rows give no rows. ``group_bytes`` is about how
     much text one merge holds; it changes no result.
     """
     if not 1 <= length <= MAX_WINDOW:
         raise ValueError(f"length must be between 1 and {MAX_WINDOW}")
-    identity = F.struct("doc_id", F.xxhash64("text").alias("hash"))
-    texts = documents.select(identity.alias("id"), utf8("text").alias("data"))
-    anchors = (length - length // 2, length - length // 25, length, length)
+    if report_words is not None and report_words < 1:
+        raise ValueError("report_words must be at least 1")
+    windows = {"removed": Extent(length)}
+    if report_words:
+        windows["repeated"] = Extent(length, report_words)
+    identity, data = F.struct("doc_id", F.xxhash64("text").alias("hash")), utf8("text")
+    texts = documents.select(
+        identity.alias("id"), data.alias("data"), F.length(data).alias("n_starts")
+    )
     key, found = spare_names(documents, "id", "spans")
-    in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(found)
+    span = F.struct("start", "stop")
+    in_order = [
+        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, span))).alias(kind)
+        for kind in windows
+    ]
     with passing_steps():
-        windows = _repeated_windows(texts, length, anchors, group_bytes)
-        covered = _merge_ranges(windows.withColumn("stop", F.col("stop") + length - 1), ["id"])
-        spans = settle(covered.groupBy(F.col("id").alias(key)).agg(in_order))
+        ranges = _repeated_windows(texts, windows, SLACKS, group_bytes)
+        if report_words:
+            kinds = F.array_distinct(F.array("kind", F.lit("repeated")))
+            ranges = ranges.withColumn("kind", F.explode(kinds))
+        covered = _merge_ranges(ranges, ["id", "kind"]).groupBy(F.col("id").alias(key))
+        spans = settle(covered.agg(F.struct(*in_order).alias(found)))
+    lists = {kind: F.coalesce(F.col(found)[kind], F.array().cast(SPANS)) for kind in windows}
     return (
         documents.withColumn(key, identity)
         .join(spans.hint("shuffle_hash"), key, "left")
-        .withColumn("removed", F.coalesce(found, F.array().cast(SPANS)))
-        .withColumn("kept", _without(utf8("text"), F.col("removed")))
+        .withColumns(lists)
+        .withColumn("kept", _without(data, F.col("removed")))
         .drop(key, found)
     )
 
 
 def _repeated_windows(
-    texts: DataFrame, length: int, anchors: Sequence[int], group_bytes: int
+    texts: DataFrame, windows: dict[str, Extent], slacks: Sequence[int], group_bytes: int
 ) -> DataFrame:
-    """For ``texts`` (id, data), the ranges (id, start, stop) in which repeated windows start.
+    """For ``texts`` (id, data, n_starts), the ranges (id, kind, start, stop) of repeated windows.
+
+    ``windows`` has the extent of each kind. They are of one size, and the last is a prefix of the
+    others, so that its anchors serve them all.
 
     An anchor with more text than a group holds is hot. Its pieces are reduced to the distinct ones
-    and become the texts of another pass, with a longer anchor that tells more of them apart. Once
-    the anchor is the whole window, its pieces are all alike and nothing stays hot.
+    and become the texts of another pass for each kind, with a longer anchor that tells more of them
+    apart. Once the anchor is the whole window, its pieces are all alike and nothing stays hot.
     """
-    runs = settle(anchor_runs(texts, length, anchors[0]))
-    routed = settle(_route(runs, length, group_bytes, may_defer=len(anchors) > 1))
+    *longer, window = windows.values()
+    length, anchor = window.size, window.shortened(slacks[0])
+    runs = anchor_runs(texts, window, anchor)
+    runs = settle(runs.withColumn("reach", F.lit(None).cast("long")) if longer else runs)
+    routed = settle(_route(runs, length, group_bytes, may_defer=len(slacks) > 1))
     is_hot = F.col("route").isNull()
     volume, n_hot = routed.agg(F.sum(F.when(~is_hot, F.col("bytes"))), F.count_if(is_hot)).first()
 
@@ -82,28 +112,36 @@ def _repeated_windows(
         {"group": F.pmod("route", F.lit(n_groups)), "stretch": quotient(F.col("start"), STRETCH)}
     )
     # Only periodic text has longer runs than this. Cut up, they reduce to a few distinct pieces.
-    deferred = _cut_ranges(routed.where(is_hot), length - anchors[0] + 1)
+    deferred = _cut_ranges(routed.where(is_hot), length - anchor.size + 1)
     wanted = _merge_ranges(grouped, ["id", "group", "stretch"], gap=length).unionByName(
         deferred, allowMissingColumns=True
     )
-    piece = _slice(F.col("data"), F.col("start"), F.col("stop") + length - 1)
+    piece = _slice(F.col("data"), F.col("start"), F.least(F.col("stop") + length - 1, "reach"))
+    # Pieces overlap, and a short window within the overlap must count for only one of them.
+    n_starts = F.col("stop") - F.col("start")
     pieces = settle(
         texts.join(wanted.hint("shuffle_hash"), "id").select(
-            "id", "start", "group", piece.alias("data")
+            "id", "start", "group", piece.alias("data"), n_starts.alias("n_starts")
         )
     )
     shards = _transform_shards(pieces.where(F.col("group").isNotNull()))
-    found = settle(_merge_groups(shards, length))
+    found = settle(_merge_groups(shards, windows))
     if not n_hot:
         return found
 
-    hot = pieces.where(F.col("group").isNull()).withColumn("piece", F.unhex(F.sha2("data", 256)))
-    inner = _repeated_windows(settle(_at_most_twice(hot)), length, anchors[1:], group_bytes)
+    content = F.struct(F.unhex(F.sha2("data", 256)).alias("hash"), "n_starts")
+    hot = pieces.where(F.col("group").isNull()).withColumn("piece", content)
+    distinct = settle(_at_most_twice(hot))
+    passes = [
+        _repeated_windows(distinct, {kind: extent}, slacks[1:], group_bytes)
+        for kind, extent in windows.items()
+    ]
+    inner = _merge_ranges(reduce(DataFrame.unionByName, passes), ["id", "kind"])
     placed = hot.select("piece", "id", F.col("start").alias("shift")).join(
-        _merge_ranges(inner, ["id"]).withColumnRenamed("id", "piece").hint("rebalance"), "piece"
+        inner.withColumnRenamed("id", "piece").hint("rebalance"), "piece"
     )
     shifted = [(F.col(end) + F.col("shift")).alias(end) for end in ("start", "stop")]
-    return found.unionByName(placed.select("id", *shifted))
+    return found.unionByName(placed.select("id", "kind", *shifted))
 
 
 def _route(runs: DataFrame, length: int, group_bytes: int, may_defer: bool) -> DataFrame:
@@ -127,7 +165,7 @@ def _route(runs: DataFrame, length: int, group_bytes: int, may_defer: bool) -> D
     )
     size = windows + F.when(F.col("few"), length // 4).otherwise(length)
     joined = runs.join(routes.hint("rebalance").hint("shuffle_hash"), "key")
-    return joined.select("id", "start", "stop", "route", size.alias("bytes"))
+    return joined.select("id", "start", "stop", "reach", "route", size.alias("bytes"))
 
 
 def _at_most_twice(pieces: DataFrame) -> DataFrame:
@@ -135,7 +173,8 @@ def _at_most_twice(pieces: DataFrame) -> DataFrame:
     distinct = pieces.groupBy(F.col("piece").alias("id")).agg(
         F.first("data").alias("data"), F.least(F.count("*"), F.lit(2)).cast("int").alias("copies")
     )
-    return distinct.select("id", F.explode(F.array_repeat("data", "copies")).alias("data"))
+    data = F.explode(F.array_repeat("data", "copies"))
+    return distinct.select("id", data.alias("data"), "id.n_starts")
 
 
 def _transform_shards(pieces: DataFrame) -> DataFrame:
@@ -147,43 +186,53 @@ def _transform_shards(pieces: DataFrame) -> DataFrame:
         bounds = [0, *(part.stop for part in parts)]
         owners = pa.ListArray.from_arrays(bounds, group["owners"].combine_chunks())
         shards = pa.Table.from_pylist([transform(strings[part])._asdict() for part in parts])
+        n_starts = pa.ListArray.from_arrays(bounds, group["n_starts"].combine_chunks())
+        shards = shards.append_column("n_starts", n_starts)
         numbers = group["group"].take(bounds[:-1])
         return shards.append_column("owners", owners).append_column("group", numbers)
 
     # No list of owners outgrows a group, because the pieces of hot anchors never come here.
-    strings = pieces.groupBy("group", "data").agg(
+    strings = pieces.groupBy("group", "data", "n_starts").agg(
         F.collect_list(F.struct("id", "start")).alias("owners")
     )
-    schema = StructType.fromDDL("symbols binary, openings array<long>, lengths array<long>")
+    schema = StructType.fromDDL(
+        "symbols binary, openings array<long>, lengths array<long>, n_starts array<long>"
+    )
     schema.add("owners", ArrayType(strings.schema["owners"].dataType)).add("group", "long")
     task = F.pmod(F.xxhash64("data"), F.lit(TASKS_PER_GROUP))
     return strings.groupBy("group", task).applyInArrow(transform_shards, schema)
 
 
-def _merge_groups(shards: DataFrame, length: int) -> DataFrame:
-    """The ranges (id, start, stop) of the windows that repeat within each group of shards."""
+def _merge_groups(shards: DataFrame, windows: dict[str, Extent]) -> DataFrame:
+    """The ranges (id, kind, start, stop) of the windows that repeat within each group of shards."""
+    kinds, extents = zip(*windows.items())
 
     def merge_shards(group: pa.Table) -> pa.Table:
         parts = [Shard(**shard) for shard in group.select(Shard._fields).to_pylist()]
         lengths = np.concatenate([part.lengths for part in parts])
         owners = group["owners"].combine_chunks().flatten()
         n_owners = owners.value_lengths().to_numpy()
-
-        places = places_in_runs(lengths)
-        repeated = MergedShards(parts, length).repeated_starts(length)
-        repeated |= places <= np.repeat(np.where(n_owners > 1, lengths - length, -1), lengths)
-        continues = repeated & np.roll(repeated, 1) & (places > 0)
-        firsts = np.flatnonzero(repeated & ~continues)
-        lasts = np.flatnonzero(repeated & ~np.roll(continues, -1))
-
-        string = np.searchsorted(offsets_of(lengths), firsts, "right") - 1
+        n_starts = group["n_starts"].combine_chunks().flatten().to_numpy()
+
+        merged = MergedShards(parts, extents[0].size)
+        offsets, places = offsets_of(lengths), places_in_runs(lengths)
+        sizes = np.array([*string_ends(merged.text(), extents)]) - np.arange(len(places))
+        copies = np.repeat(n_owners, lengths) * (places < np.repeat(n_starts, lengths))
+        repeated = merged.repeated_starts(sizes, copies)
+        repeated &= sizes <= np.repeat(lengths, lengths) - places
+        continues = repeated & np.roll(repeated, 1, axis=1) & (places > 0)
+        kind, firsts = np.nonzero(repeated & ~continues)
+        _, lasts = np.nonzero(repeated & ~np.roll(continues, -1, axis=1))
+
+        string = np.searchsorted(offsets, firsts, "right") - 1
         ids, shifts = owners.take(string).flatten().flatten()
+        names = pa.array(kinds).take(np.repeat(kind, n_owners[string]))
         starts = np.repeat(places[firsts], n_owners[string]) + shifts.to_numpy()
-        stops = np.repeat(places[lasts] + 1, n_owners[string]) + shifts.to_numpy()
-        return pa.table({"id": ids, "start": starts, "stop": stops})
+        stops = np.repeat(places[lasts] + sizes[kind, lasts], n_owners[string]) + shifts.to_numpy()
+        return pa.table({"id": ids, "kind": names, "start": starts, "stop": stops})
 
     id_type = shards.schema["owners"].dataType.elementType.elementType["id"].dataType
-    schema = f"id {id_type.simpleString()}, start long, stop long"
+    schema = f"id {id_type.simpleString()}, kind string, start long, stop long"
     # A merge costs far more than its bytes suggest, so its tasks are not to be combined by size.
     dealt = shards.repartition(shuffle_partitions(shards), "group")
     return dealt.groupBy("group").applyInArrow(merge_shards, schema)
@@ -203,9 +252,9 @@ def _merge_ranges(ranges: DataFrame, keys: Sequence[str], gap: int = 0) -> DataF
 
 
 def _cut_ranges(ranges: DataFrame, size: int) -> DataFrame:
-    """The distinct ranges (id, start, stop), cut into parts of ``size`` at most."""
+    """The distinct ranges (id, start, stop, reach), cut into parts of ``size`` at most."""
     starts = F.explode(F.sequence("start", F.col("stop") - 1, F.lit(size).cast("long")))
-    parts = ranges.select("id", starts.alias("start"), "stop")
+    parts = ranges.select("id", starts.alias("start"), "stop", "reach")
     return parts.withColumn("stop", F.least(F.col("start") + size, "stop")).distinct()
 
 

@@ -36,6 +36,33 @@ def brute_force(texts, length):
         yield spans, bytes(byte for byte, out in zip(data, gone) if not out)
 
 
+def brute_force_report(texts, length, words):
+    """For each text, the spans of repeated strings that have ``length`` bytes or so many words."""
+    passage = re.compile(rb"\s*(?:\S+\s+){%d}\S" % (words - 1))
+
+    def windows_of(data):
+        for at in range(len(data)):
+            if match := passage.match(data, at, at + length - 1):
+                yield at, match.group()
+            if at + length <= len(data):
+                yield at, data[at : at + length]
+
+    encoded = [(text or "").encode() for text in texts]
+    windows = [list(windows_of(data)) for data in encoded]
+    seen = Counter(window for own in windows for _, window in own)
+    for data, own in zip(encoded, windows):
+        covered = bytearray(len(data))
+        for at, window in own:
+            if seen[window] > 1:
+                covered[at : at + len(window)] = b"\1" * len(window)
+        yield [match.span() for match in re.finditer(b"\1+", covered)]
+
+
+def short_words(seed, count):
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("abcdefghijklmnop", k=4)) for _ in range(count))
+
+
 def outcome(frame):
     rows = frame.orderBy("doc_id").collect()
     return [([tuple(span) for span in row.removed], bytes(row.kept)) for row in rows]
@@ -83,6 +110,37 @@ def test_removal_equals_brute_force_also_where_anchors_are_hot(spark, length, gr
     assert outcome(result) == list(brute_force(texts, length))
 
 
+@pytest.mark.parametrize(
+    ("length", "words", "group_bytes"), [(400, 51, 1 << 19), (150, 26, 3000), (9, 2, 20_000)]
+)
+def test_the_report_equals_brute_force_and_changes_no_removal(spark, length, words, group_bytes):
+    passage, long, draw = short_words(1, words + 2), short_words(2, 5000), random.Random(0)
+    texts = [f"{prose(10 + n, n, 'fr')} {passage} {prose(90 + n, n % 20)}" for n in range(40)]
+    texts += [edited(short_words(3, 300), seed, seed % 7) for seed in range(30)]
+    texts += [long, long[8100:8400], short_words(4, 4000), passage, None, "", "short", " " * 900]
+    texts += [f"{short_words(5, words)}|{short_words(5, words)}", prose(6, 90), prose(6, 90)]
+    texts += ["z" * 9000, "ab " * 500, "c " * words, "d\n" * (words + 1)]
+    texts += ["".join(draw.choices("01 \t\r\x1f", k=600)) for _ in range(3)]
+    result = remove_repeats(documents(spark, texts), length, group_bytes, report_words=words)
+    reported = [list(map(tuple, row.repeated)) for row in result.orderBy("doc_id").collect()]
+    assert reported == list(brute_force_report(texts, length, words))
+    assert outcome(result) == list(brute_force(texts, length))
+
+
+def test_a_short_passage_of_over_fifty_words_is_counted_but_stays(spark, tmp_path):
+    over, under = short_words(1, 51), short_words(2, 50)
+    texts = [f"one\n{over}\ntwo", over, f"three\n{under}\nfour", under, short_words(3, 200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_passages(spark, str(tmp_path))
+    assert values(result, "doc_id", "n_removed", "n_repeated") == [
+        (0, 0, 251),
+        (1, 0, 251),
+        (2, 0, 0),
+        (3, 0, 0),
+        (4, 0, 0),
+    ]
+
+
 def test_matches_do_not_cross_documents_and_may_cut_a_character(spark):
     texts = ["ab", "cd", "abcd", "xyzé", "xyzè"]
     assert outcome(remove_repeats(documents(spark, texts), 4)) == [
@@ -113,10 +171,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 def test_the_named_query_equals_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = table_rows(folder, "documents")
-    expected = []
-    for row, (spans, kept) in zip(rows, brute_force([row["text"] for row in rows], 400)):
+    texts, expected = [row["text"] for row in rows], []
+    reports = brute_force_report(texts, 400, 51)
+    for row, (spans, kept), report in zip(rows, brute_force(texts, 400), reports):
         size, digest = len(row["text"].encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((row["doc_id"], size, size - len(kept), len(spans), digest))
+        repeated = sum(stop - start for start, stop in report)
+        expected.append((row["doc_id"], size, size - len(kept), len(spans), digest, repeated))
     result = queries.repeated_passages(spark, folder)
     assert values(result, *result.columns) == sorted(expected)
-    assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string"]
+    assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string", "bigint"]
