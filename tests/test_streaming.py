@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 
 from orderlapse.plans import PINNED
 from orderlapse.plans.sql import statement
@@ -72,6 +73,21 @@ def test_the_lines_of_a_hot_shipment_are_joined_in_several_tasks(make_sources, o
     assert sum(per_task) == 400 and max(per_task) < 350
 
 
+def test_state_stores_reserve_no_disk_that_they_do_not_fill(make_sources, output):
+    def manifests():
+        return set(Path(SparkFiles.getRootDirectory()).parent.glob("*/workingDir*/MANIFEST-*"))
+
+    earlier = manifests()
+    sources = make_sources(store_order_items=[item()])
+    query = CancelledAfterPackingStream(sources, output).start(every="1 second")
+    try:
+        query.processAllAvailable()
+        reserved = [file.stat().st_blocks * 512 for file in manifests() - earlier]
+    finally:
+        query.stop()
+    assert reserved and max(reserved) < 2**20
+
+
 def test_a_batch_of_bursts_opens_only_its_own_weeks_yet_unites_across_their_border(
     make_sources, output
 ):
