@@ -145,13 +145,18 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     Unlike its batch form, streaming ``dropDuplicates`` combines nothing before its shuffle, and
     all copies of a hot row would meet in one task. So copies are collapsed as they are read.
     """
+    return collapse_copies(stream).dropDuplicates()
+
+
+def collapse_copies(stream: DataFrame) -> DataFrame:
+    """A stream without the copies of a row that are read together; it shuffles nothing."""
 
     def collapse(batches):
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(collapse, stream.schema).dropDuplicates()
+    return stream.mapInArrow(collapse, stream.schema)
 
 
 @contextmanager

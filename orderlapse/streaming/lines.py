@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlapse.functions.clock import minute_number, minutes_between
 from orderlapse.operators.classify import cancelled_lines
 from orderlapse.sources.schemas import HEADERS, ITEMS
-from orderlapse.streaming.base import AppendJob, first_occurrences
+from orderlapse.streaming.base import AppendJob, collapse_copies, first_occurrences
 
 MINUTE = timedelta(minutes=1)
 STRETCH_IN_SPANS = 4
@@ -34,10 +33,12 @@ class CancelledAfterPackingStream(AppendJob):
     Either side may arrive first, however late. Both are made distinct before they are joined,
     which makes each match appear once.
 
-    The join key includes a stretch of time, which keeps rows apart that cannot match; only a line
-    near the start of its stretch is also kept in the one before. Within a stretch, ``salts`` splits
-    the lines of a hot shipment over that many tasks, at the price of keeping every packing that
+    The join key includes a stretch of time, which keeps rows apart that cannot match; only a
+    packing near the end of its stretch is also kept in the next. Within a stretch, ``salts`` splits
+    the lines of a hot shipment over that many tasks, at the price of keeping its packings that
     many times. Like ``within``, it must stay as it was when the stream first started.
+
+    Most shipments never have a cancellation, so a packing is copied only once its shipment has one.
     """
 
     table_name = "cancelled_after_packing"
@@ -50,20 +51,16 @@ class CancelledAfterPackingStream(AppendJob):
         items = self._stream(ITEMS).where(cancelled.isNotNull())
         headers = self._stream(HEADERS).where(packed.isNotNull())
         lines = first_occurrences(items.select("line_id", "shipment_id", cancelled))
-        packings = first_occurrences(headers.select("shipment_id", "str_id", packed))
-        reach = F.array(self._stretch(cancelled), self._stretch(cancelled, back=self.within))
-        lines = lines.select(
-            "*",
-            F.explode(F.array_distinct(reach)).alias("stretch"),
-            F.pmod(F.hash("line_id"), F.lit(self.salts)).alias("salt"),
-        )
-        packings = packings.select(
-            "*",
-            self._stretch(packed).alias("stretch"),
-            F.explode(F.lit(list(range(self.salts)))).alias("salt"),
+        packings = headers.select("shipment_id", "str_id", packed)
+        copies = (
+            first_occurrences(self._with_cancellations(packings, lines))
+            .withColumnRenamed("shipment_id", "shipment")
+            .withColumn("stretch", self._stretches_from(packed))
+            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
         )
+        same_salt = F.pmod(F.hash("line_id"), F.lit(self.salts)) == F.col("salt")
         return (
-            lines.join(packings, ["shipment_id", "stretch", "salt"])
+            lines.join(copies, self._same_shipment_and_stretch(cancelled) & same_salt)
             .where(cancelled.between(packed, packed + F.lit(self.within)))
             .select(
                 "line_id",
@@ -75,6 +72,28 @@ class CancelledAfterPackingStream(AppendJob):
             )
         )
 
-    def _stretch(self, time: Column, back: timedelta = timedelta(0)) -> Column:
+    def _with_cancellations(self, packings: DataFrame, lines: DataFrame) -> DataFrame:
+        """The packings that a line may match; the others wait in the state until one comes.
+
+        A semi join of streams needs a watermark, so this is an inner join with distinct keys.
+        """
+        stretch = self._stretches_from(F.col("do_cancelled") - F.lit(self.within))
+        keys = lines.select(F.col("shipment_id").alias("shipment"), stretch.alias("stretch"))
+        return (
+            collapse_copies(packings)
+            .join(first_occurrences(keys), self._same_shipment_and_stretch(F.col("do_packing")))
+            .select(*packings.columns)
+        )
+
+    def _same_shipment_and_stretch(self, time: Column) -> Column:
+        same_shipment = F.col("shipment_id") == F.col("shipment")
+        return same_shipment & (self._stretch(time) == F.col("stretch"))
+
+    def _stretches_from(self, start: Column) -> Column:
+        """A row for each of the one or two stretches from ``start`` to ``within`` after it."""
+        ends = F.array(self._stretch(start), self._stretch(start + F.lit(self.within)))
+        return F.explode(F.array_distinct(ends))
+
+    def _stretch(self, time: Column) -> Column:
         length = STRETCH_IN_SPANS * (self.within // MINUTE + 1)
-        return F.floor((minute_number(time) - math.ceil(back / MINUTE)) / length)
+        return F.floor(minute_number(time) / length)

@@ -25,3 +25,7 @@ def task_metrics(spark):
 
 def shuffled_rows(metrics):
     return sum(task.shuffleWriteMetrics().recordsWritten() for task in metrics)
+
+
+def rows_read(metrics):
+    return sum(task.inputMetrics().recordsRead() for task in metrics)

@@ -18,6 +18,7 @@ from orderlapse.streaming.monitors import BUCKET_MINUTES, BurstStream, IntradayC
 from orderlapse.streaming.reports import AmountReportStream, MainReportStream, SummaryReportStream
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, values
+from tests.metrics import rows_read, shuffled_rows, task_metrics
 from tests.rows import add_rows, change, header, item
 from tests.stops import stopped_at, unreadable
 
@@ -73,6 +74,47 @@ def test_the_lines_of_a_hot_shipment_are_joined_in_several_tasks(make_sources, o
     assert sum(per_task) == 400 and max(per_task) < 350
 
 
+def test_a_packing_without_a_cancellation_is_shuffled_once(spark, make_sources, output):
+    sources = make_sources(
+        store_order_items=[item(shipment_id=f"S{n}") for n in range(20)],
+        store_orders=[header(shipment_id=f"S{n}") for n in range(2000)],
+    )
+    with task_metrics(spark) as tasks:
+        matches = CancelledAfterPackingStream(sources, output).catch_up()
+    assert matches.count() == 20
+    assert 2000 < shuffled_rows(tasks) < 2500
+    assert rows_read(tasks) == 2020
+
+
+def test_a_waiting_packing_is_matched_once_whatever_comes_again(make_sources, output):
+    packing, line = header(shipment_id="S", str_id=None), item(line_id=1, shipment_id="S")
+    sources = make_sources(
+        store_order_items=[item(shipment_id=None), item(shipment_id="S", do_cancelled=None)],
+        store_orders=[packing, header(shipment_id=None), header(shipment_id="S", do_packing=None)],
+    )
+    stream = CancelledAfterPackingStream(sources, output)
+    assert stream.catch_up().isEmpty()
+    for _ in range(2):
+        add_rows(sources, ITEMS, [line, line, line | {"line_id": None}])
+        assert values(stream.catch_up(), "line_id", "str_id") == [(None, None), (1, None)]
+        add_rows(sources, HEADERS, [packing])
+
+
+def test_both_ends_of_the_time_after_packing_match_on_every_day_of_a_year(make_sources, output):
+    span, tick = CancelledAfterPackingStream.within, timedelta(microseconds=1)
+    times = {f"S{n}": datetime(2021, 1, 1, 2, 30, 59) + timedelta(n) for n in range(365)}
+    sources = make_sources(
+        store_orders=[header(shipment_id=name, do_packing=time) for name, time in times.items()],
+        store_order_items=[
+            item(shipment_id=name, do_cancelled=time + delay)
+            for name, time in times.items()
+            for delay in (-tick, timedelta(0), span, span + tick)
+        ],
+    )
+    matches = CancelledAfterPackingStream(sources, output).catch_up()
+    assert values(matches, "minutes_after_packing") == [0] * 365 + [28 * 24 * 60] * 365
+
+
 def test_state_stores_reserve_no_disk_that_they_do_not_fill(make_sources, output):
     def manifests():
         return set(Path(SparkFiles.getRootDirectory()).parent.glob("*/workingDir*/MANIFEST-*"))
