@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlapse.sources.scratch import materialize
@@ -25,9 +25,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow frame for broadcast if counting shows it small; else the join shuffles."""
-    return keys.hint("broadcast") if keys.count() <= max_rows else keys
+def broadcast_if_small(
+    keys: DataFrame, max_rows: int = BROADCAST_ROWS, count: int | None = None
+) -> DataFrame:
+    """Mark a narrow frame for broadcast if counting shows it small; else the join shuffles.
+
+    A caller that already knows the ``count`` saves a pass by giving it.
+    """
+    if count is None:
+        count = keys.count()
+    return keys.hint("broadcast") if count <= max_rows else keys
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -73,14 +80,18 @@ def unseen_rows(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame | None:
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame | None:
     """The ``rows`` whose ``key`` is in ``keys``, or None if there are no keys.
 
-    The keys' range goes to the scan, which skips old files wherever keys rise with time.
+    The keys' range goes to the scan, which skips old files wherever keys rise with time. Range and
+    count are taken while the keys are written, so only the join reads them back.
     """
-    keys = materialize(keys.select(key))
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
+    written = Observation()
+    measures = F.min(key).alias("lowest"), F.max(key).alias("highest"), F.count("*").alias("count")
+    keys = materialize(keys.select(key).observe(written, *measures))
+    found = written.get
+    if found["lowest"] is None:
         return None
-    in_range = rows.where(F.col(key).between(lowest, highest))
-    return in_range.join(broadcast_if_small(keys), key, "left_semi").select(*rows.columns)
+    in_range = rows.where(F.col(key).between(found["lowest"], found["highest"]))
+    keys = broadcast_if_small(keys, count=found["count"])
+    return in_range.join(keys, key, "left_semi").select(*rows.columns)
 
 
 def _filter_place(key: Column) -> tuple[Column, dict[str, Column]]:

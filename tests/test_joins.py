@@ -8,7 +8,7 @@ from orderlapse.operators.changes import apply_changes
 from orderlapse.plans.sql import statement
 from orderlapse.sources.tables import Sources
 from tests.compare import assert_matches_sql, assert_same_frames, values
-from tests.metrics import shuffled_rows, task_metrics
+from tests.metrics import rows_read, shuffled_rows, task_metrics
 from tests.rows import change, item
 
 
@@ -40,3 +40,19 @@ def test_rows_without_keys_are_exact_however_crowded_the_filter(spark, monkeypat
     keys = spark.range(0, 2000, 3).select(key.cast("int").alias("key"))
     kept = joins.rows_without_keys(rows, keys, "key", max_broadcast=1)
     assert_same_frames(kept, rows.join(keys, "key", "left_anti"))
+
+
+def test_picking_rows_by_key_reads_the_stored_keys_once(spark, make_sources):
+    lines = make_sources(store_order_items=[item(line_id=n) for n in range(1000)]).items
+    with task_metrics(spark) as tasks:
+        picked = joins.rows_with_keys(lines, lines.where("line_id % 2 = 0"), "line_id")
+        assert values(picked, "line_id") == list(range(0, 1000, 2))
+    assert rows_read(tasks) == 2 * 1000 + 500
+
+
+def test_picking_rows_by_key_keeps_repeated_rows_and_matches_no_null(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1), (1), (2), (3), (NULL) AS given(key)")
+    keys = rows.where("key IS DISTINCT FROM 2")
+    assert values(joins.rows_with_keys(rows, keys, "key"), "key") == [1, 1, 3]
+    for nothing in (rows.where("key IS NULL"), rows.limit(0), rows.exceptAll(rows)):
+        assert joins.rows_with_keys(rows, nothing, "key") is None
