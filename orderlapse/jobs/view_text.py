register_report_views: classify the lines once for all views

Symptom: Describing the seven views read 22.7 million rows from tables that hold 4.9 million.
Evidence: Six stages each scanned and classified all 3.2 million order lines, because every view contains the same subquery but groups it differently.
Fix: The subqueries that the views share are kept on disk while the views are described, and released afterwards. The views' SQL is unchanged and they still follow their tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 305 -> 326 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.15 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1039 -> 804 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 19.14 -> 6.96 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 342 -> 297 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.12 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -122,11 +122,13 @@ SELECT cancelled_date, year, week, period, period_week, fy_period_week, period_n
 FROM (SELECT DISTINCT cancelled_date FROM {_LINES})
 {_WITH_FISCAL}"""
 
+_CANCELLED_DAYS = _cancellations("cancelled")
+
 _LABELLED_WEEKS = f"""(
     SELECT year, period, week, date_range, sum(cancelled_orders) AS cancelled_orders,
            sum(packed_orders) AS total_orders, sum(cancelled_amount) AS cancellation_amout,
            fy_period_week, period_week, period_number
-    FROM {_cancellations("cancelled")}
+    FROM {_CANCELLED_DAYS}
     {_with_volume("packed", "do_packing")}
     {_WITH_FISCAL}
     GROUP BY ALL
@@ -154,3 +156,6 @@ VIEW_TEMPLATES = {
     "cancelled_orders_week": _WEEK,
     "cancelled_orders_summary": _SUMMARY,
 }
+
+# Subqueries that several views contain word for word; a later one may build on an earlier one.
+SHARED_TEMPLATES = (_LINES, _CANCELLED_DAYS)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 from string import Template
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlapse.functions.bounds import CUTOFF_MARGIN
 from orderlapse.functions.money import MONEY
-from orderlapse.jobs.view_text import VIEW_TEMPLATES
+from orderlapse.jobs.view_text import SHARED_TEMPLATES, VIEW_TEMPLATES
 from orderlapse.operators.classify import CANCELLED_REMARK, CANCELLED_STATUS, NO_PARENT
 from orderlapse.params import TODAY, ReportParams
 from orderlapse.reasons import SHORT_NAMES
@@ -61,6 +63,27 @@ def describe_views(spark: SparkSession, names: Sequence[str] = REPORT_NAMES) ->
     return reduce(DataFrame.unionByName, run_together(spark, describe, names))
 
 
+def describe_together(
+    sources: Sources, params: ReportParams = TODAY, names: Sequence[str] = REPORT_NAMES
+) -> DataFrame:
+    """:func:`describe_views` as of now, with one scan of the order lines for all the views.
+
+    Spark computes the subqueries that the views share only once while they are persisted. They are
+    kept on disk, as the cancelled lines grow with the table, and are released before this returns,
+    so that the views go on answering from the sources.
+    """
+    spark, values = sources.spark, _template_values(sources, params)
+    with ExitStack() as held:
+        for template in SHARED_TEMPLATES:
+            shared = spark.sql(Template(template).substitute(values))
+            shared.persist(StorageLevel.DISK_ONLY)
+            held.callback(shared.unpersist)
+            # Filled now, or the views would all set about filling it at the same time.
+            shared.write.format("noop").mode("append").save()
+        described = describe_views(spark, names)
+        return spark.createDataFrame(described.toArrow(), described.schema)
+
+
 def _template_values(sources: Sources, params: ReportParams) -> dict[str, object]:
     texts = {name: reason for reason, name in SHORT_NAMES.items()} | {
         "home_delivery_store": params.home_delivery_store,

@@ -74,7 +74,7 @@ def register_report_views(
 ) -> DataFrame:
     """Define all seven views and describe their columns as a reader finds them."""
     tables = Sources.in_folder(spark, folder)
-    return views.describe_views(spark, views.register_views(tables, params))
+    return views.describe_together(tables, params, views.register_views(tables, params))
 
 
 def publish_all_reports(

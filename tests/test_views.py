@@ -9,13 +9,14 @@ from orderlapse.jobs.merge import merge_changes
 from orderlapse.jobs.views import describe_views, register_views
 from orderlapse.params import TODAY, ReportParams
 from orderlapse.plans import PINNED
-from orderlapse.plans.reports import cancelled_orders_main
+from orderlapse.plans.reports import cancelled_orders_main, register_report_views
 from orderlapse.plans.sql import statement
 from orderlapse.reporting import REPORT_NAMES, SharedReports
 from orderlapse.session import run_together
 from orderlapse.sources.schemas import ITEMS, SourceError
 from orderlapse.sources.tables import Sources
 from tests.compare import assert_same_frames, assert_same_rows, run_sql, values
+from tests.metrics import rows_read, shuffled_rows, task_metrics
 from tests.rows import add_rows, item
 
 ALL_CHANGED = ReportParams(
@@ -52,6 +53,23 @@ def test_views_defined_twice_are_described_as_their_reports_are(spark, awkward_f
     assert_same_rows(describe_views(spark).collect(), expected)
 
 
+@pytest.mark.parametrize("params", [PINNED, TODAY], ids=["pinned", "today"])
+def test_describing_all_views_reads_the_lines_once_and_leaves_them_live(
+    spark, make_sources, params
+):
+    odd = [item()] * 2 + [item(external_order_id=None), item(str_id="9996", unit_price=None)]
+    usual = [item() for _ in range(1000)] + [item(do_cancelled=None)] * 9000
+    sources = make_sources(store_order_items=odd + usual)
+    with task_metrics(spark) as tasks:
+        rows = register_report_views(spark, Path(sources.places[ITEMS]).parent, params).collect()
+    with task_metrics(spark) as unshared:
+        assert_same_rows(rows, describe_views(spark).collect())
+    assert rows_read(tasks) < 20_000 < rows_read(unshared)
+    assert shuffled_rows(tasks) < shuffled_rows(unshared) + 100
+    add_rows(sources, ITEMS, [item()])
+    assert values(spark.table("cancelled_orders_main"), "cost") == [None, 10_040]
+
+
 def test_views_see_files_as_they_arrive(spark, make_sources):
     sources = make_sources()
     register_views(sources)
